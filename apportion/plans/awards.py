@@ -177,3 +177,103 @@ def title_headers(spark: SparkSession, base_dir: str) -> DataFrame:
         "raw_header",
         F.when(n == 1, F.col("__clean"))
          .otherwise(F.concat(F.col("__clean"), F.lit("_"), n.cast("string"))).alias("clean_header"))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) -----------------
+
+def _blank_sql(column: str) -> str:
+    return f"CASE WHEN {column} IN ('', 'NA') THEN NULL ELSE {column} END"
+
+
+AMOUNT_SQL = ("TRY_CAST(NULLIF(regexp_extract(regexp_replace({t}, '[$,]', '', 'g'), "
+              r"'-?(\d+\.?\d*|\.\d+)', 0), '') AS DECIMAL(18,2))")
+
+_MONTHS_SQL = ("CASE lower({m}) "
+               "WHEN 'january' THEN 1 WHEN 'february' THEN 2 WHEN 'march' THEN 3 "
+               "WHEN 'april' THEN 4 WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'july' THEN 7 "
+               "WHEN 'august' THEN 8 WHEN 'september' THEN 9 WHEN 'october' THEN 10 "
+               "WHEN 'november' THEN 11 WHEN 'december' THEN 12 END")
+_SHORT_MONTHS_SQL = ("CASE lower({m}) "
+                     "WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 "
+                     "WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 "
+                     "WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 END")
+
+
+def _date_form(t: str, pattern: str, year: str, month: str, day: str) -> str:
+    """One spelling: ``{1}``.. ``{3}`` in the parts stand for the pattern's groups."""
+    groups = ["", *[f"regexp_extract({t}, '{pattern}', {i})" for i in (1, 2, 3)]]
+    y, m, d = (part.format(*groups) for part in (year, month, day))
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN try(make_date(CAST({y} AS BIGINT), CAST({m} AS BIGINT), CAST({d} AS BIGINT))) END")
+
+
+def date_sql(t: str) -> str:
+    """Month-day-year parsing of :func:`date_from_text` as DuckDB SQL."""
+    named = r"([A-Za-z]+) (\d{1,2}), (\d{4})"
+    forms = [
+        _date_form(t, r"(\d{1,2})/(\d{1,2})/(\d{4})", "{3}", "{1}", "{2}"),
+        _date_form(t, r"(\d{1,2})-(\d{1,2})-(\d{4})", "{3}", "{1}", "{2}"),
+        _date_form(t, named, "{3}", _MONTHS_SQL.replace("{m}", "{1}"), "{2}"),
+        _date_form(t, named, "{3}", _SHORT_MONTHS_SQL.replace("{m}", "{1}"), "{2}"),
+        _date_form(t, r"(\d{2})(\d{2})(\d{4})", "{3}", "{1}", "{2}"),
+        _date_form(t, r"(\d{1,2})/(\d{1,2})/(\d{2})",
+                   "(CASE WHEN CAST({3} AS INT) >= 69 THEN 1900 ELSE 2000 END + CAST({3} AS INT))",
+                   "{1}", "{2}"),
+    ]
+    return "COALESCE(" + ", ".join(forms) + ")"
+
+
+CLEANED_AWARDS_SQL = (
+    "SELECT " + ", ".join(f"{_blank_sql(c)} AS {c}" for c in AWARD_COLUMNS[:8])
+    + ", " + AMOUNT_SQL.format(t=_blank_sql("award_amount")) + " AS award_amount"
+    + ", " + date_sql(_blank_sql("action_date")) + " AS action_date FROM awards"
+)
+
+JURISDICTION_ORDER_SQL = """
+SELECT state, state_code, CAST(row_number() OVER (ORDER BY state_code, state) AS INT) AS ordinal
+FROM (SELECT state, min(state_code) AS state_code FROM codes WHERE state IS NOT NULL
+      GROUP BY state ORDER BY state_code, state LIMIT 51)
+"""
+
+SCOPE_CTES_SQL = f"""
+WITH cleaned AS ({CLEANED_AWARDS_SQL}),
+codes51 AS ({JURISDICTION_ORDER_SQL}),
+states AS (SELECT * FROM cleaned WHERE state IN (SELECT state FROM codes51)),
+no_nih AS (SELECT * FROM states WHERE opdiv <> 'NIH'),
+scoped AS (SELECT * FROM no_nih
+           WHERE recipient_name <> 'NATIONAL INDIAN HEALTH BOARD, INC'
+             AND recipient_name <> 'NATIONAL COUNCIL OF URBAN INDIAN HEALTH'
+             AND award_title <> 'National Ebola Training and Education Center')
+"""
+
+CLEAN_AWARDS_SQL = CLEANED_AWARDS_SQL
+SCOPE_AWARDS_SQL = SCOPE_CTES_SQL + "SELECT * FROM scoped"
+AWARDS_DEDUP_SQL = f"SELECT DISTINCT * FROM ({CLEANED_AWARDS_SQL})"
+AWARD_DUPLICATES_SQL = (
+    "SELECT " + ", ".join(AWARD_COLUMNS) + ", count(*) AS copies FROM awards GROUP BY ALL "
+    "HAVING count(*) >= 2")
+AMOUNT_TEXTS_SQL = ("SELECT text, " + AMOUNT_SQL.format(t="text") + " AS amount FROM "
+                    "(SELECT DISTINCT award_amount AS text FROM awards WHERE award_amount IS NOT NULL)")
+DATE_TEXTS_SQL = ("SELECT text, " + date_sql("text") + " AS date FROM "
+                  "(SELECT DISTINCT action_date AS text FROM awards WHERE action_date IS NOT NULL)")
+AWARD_PARSE_AUDIT_SQL = f"""
+SELECT award_number, state, award_amount, action_date, bad_amount, bad_date FROM (
+  SELECT award_number, state, award_amount, action_date,
+         ({_blank_sql('award_amount')} IS NOT NULL AND {AMOUNT_SQL.format(t=_blank_sql('award_amount'))} IS NULL) AS bad_amount,
+         ({_blank_sql('action_date')} IS NOT NULL AND {date_sql(_blank_sql('action_date'))} IS NULL) AS bad_date
+  FROM awards)
+WHERE bad_amount OR bad_date
+"""
+
+TITLE_HEADERS_SQL = r"""
+WITH raw AS (SELECT DISTINCT award_title AS raw_header FROM awards WHERE award_title IS NOT NULL),
+s1 AS (SELECT raw_header,
+              lower(regexp_replace(replace(replace(strip_accents(raw_header), '%', 'percent'), '#', 'number'),
+                                   '([a-z0-9])([A-Z])', '\1_\2', 'g')) AS s FROM raw),
+s2 AS (SELECT raw_header, regexp_replace(regexp_replace(s, '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS s
+       FROM s1),
+s3 AS (SELECT raw_header, CASE WHEN s = '' THEN 'x' WHEN regexp_matches(s, '^[0-9]') THEN 'x' || s
+                               ELSE s END AS c FROM s2)
+SELECT raw_header, CASE WHEN n = 1 THEN c ELSE c || '_' || CAST(n AS VARCHAR) END AS clean_header
+FROM (SELECT *, row_number() OVER (PARTITION BY c ORDER BY raw_header) AS n FROM s3)
+"""

@@ -26,6 +26,7 @@ from apportion.operators.scope import keyword_screen
 from apportion.operators.sketches import approx_distinct_by, approx_quantiles_by
 from apportion.operators.topk import top_k_per_group
 from apportion.plans.awards import (
+    SCOPE_CTES_SQL,
     cleaned_awards,
     no_research_awards,
     scoped_awards,
@@ -238,3 +239,91 @@ def award_amount_quantiles_by_agency(spark: SparkSession, base_dir: str) -> Data
     """Approximate median and 90th percentile of scoped amounts per agency."""
     return approx_quantiles_by(scoped_awards(spark, base_dir), ["opdiv"], "award_amount",
                                {"p50": 0.5, "p90": 0.9})
+
+
+# --- reference SQL (DuckDB, over the input tables as views) -----------------
+
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def breakdown_sql(source: str, keys: list[str], where: str = "TRUE", count: bool = True,
+                  total_sum: str = "CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END",
+                  share: bool = False) -> str:
+    """Count and strict total by keys over one of the scope CTEs."""
+    cols = ", ".join(keys)
+    count_sql = "CAST(count(*) AS BIGINT) AS num_records, " if count else ""
+    inner = (f"SELECT {cols}, {count_sql}CAST({total_sum} AS DECIMAL(28,2)) AS total_dollars "
+             f"FROM {source} WHERE {where} GROUP BY {cols}")
+    if not share:
+        return f"{SCOPE_CTES_SQL} {inner}"
+    return (f"{SCOPE_CTES_SQL}, g AS ({inner}) SELECT g.*, "
+            "100.0 * CAST(total_dollars AS DOUBLE) / CAST((SELECT CASE WHEN count(total_dollars) = count(*) "
+            "THEN sum(total_dollars) END FROM g) AS DOUBLE) AS pct FROM g")
+
+
+AWARDS_BY_AGENCY_SQL = breakdown_sql("cleaned", ["opdiv"])
+AWARDS_BY_AGENCY_PROGRAM_SQL = breakdown_sql("cleaned", ["opdiv", "cfda_program_title"])
+AWARDS_BY_AGENCY_TITLE_SQL = breakdown_sql("cleaned", ["opdiv", "award_title"])
+AWARDS_BY_RECIPIENT_SQL = breakdown_sql("cleaned", ["recipient_name"])
+AWARDS_BY_APPROPRIATION_SQL = breakdown_sql("cleaned", ["approp_code"])
+AWARDS_BY_JURISDICTION_SQL = breakdown_sql("cleaned", ["state"])
+STATE_COUNTS_SQL = SCOPE_CTES_SQL + "SELECT state, count(*) AS n FROM states GROUP BY state"
+AGENCY_COUNTS_SQL = SCOPE_CTES_SQL + "SELECT opdiv, count(*) AS n FROM no_nih GROUP BY opdiv"
+AGENCY_DRILLDOWN_SQL = breakdown_sql("states", ["cfda_program_title", "award_title"],
+                                     f"opdiv = '{RESEARCH_AGENCY}'")
+PROGRAM_DRILLDOWN_SQL = breakdown_sql("no_nih", ["cfda_program_title", "award_title"],
+                                      f"cfda_program_title = '{RESEARCH_PROGRAM}'")
+OTHER_AGENCY_TOTALS_SQL = breakdown_sql(
+    "no_nih", ["cfda_program_title", "opdiv", "award_title", "recipient_name"],
+    f"opdiv <> '{LARGEST_AGENCY}'", count=False)
+RECIPIENT_KEYWORD_SQL = (SCOPE_CTES_SQL + "SELECT award_title, recipient_name, city FROM no_nih "
+                         f"WHERE contains(upper(recipient_name), '{NATIONAL_KEYWORD}')")
+TITLE_KEYWORD_SQL = (SCOPE_CTES_SQL + "SELECT award_title, recipient_name, city FROM no_nih "
+                     f"WHERE contains(upper(award_title), '{NATIONAL_KEYWORD}')")
+JURISDICTION_RECORDS_SQL = SCOPE_CTES_SQL + f"SELECT * FROM no_nih WHERE state = '{CAPITAL}'"
+JURISDICTION_KEYWORD_SQL = (SCOPE_CTES_SQL + "SELECT recipient_name, award_amount FROM no_nih "
+                            f"WHERE state = '{CAPITAL}' AND contains(recipient_name, '{TRIBAL_KEYWORD}')")
+JURISDICTION_FLAG_SHARE_SQL = SCOPE_CTES_SQL + f"""
+, flagged AS (
+  SELECT CASE WHEN contains(recipient_name, '{TRIBAL_KEYWORD}') THEN 'Y'
+              WHEN NOT contains(recipient_name, '{TRIBAL_KEYWORD}') THEN 'N' END AS natlnativeamer,
+         award_amount
+  FROM no_nih WHERE state = '{CAPITAL}'),
+g AS (SELECT natlnativeamer,
+             CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END AS DECIMAL(28,2)) AS sumtotal
+      FROM flagged GROUP BY natlnativeamer)
+SELECT g.*, 100.0 * CAST(sumtotal AS DOUBLE) / CAST((SELECT CASE WHEN count(sumtotal) = count(*)
+       THEN sum(sumtotal) END FROM g) AS DOUBLE) AS pct FROM g
+"""
+SCOPED_BY_APPROPRIATION_SQL = breakdown_sql("scoped", ["approp_code"])
+SCOPED_BY_AGENCY_TITLE_SQL = breakdown_sql("scoped", ["opdiv", "award_title"])
+SCOPED_BY_TITLE_SQL = breakdown_sql("scoped", ["award_title"])
+SCOPED_BY_PROGRAM_SQL = breakdown_sql("scoped", ["cfda_program_title"])
+SCOPED_BY_STATE_SQL = breakdown_sql("scoped", ["state"])
+SCOPED_BY_STATE_AGENCY_SQL = breakdown_sql("scoped", ["state", "opdiv"])
+SCOPED_BY_MONTH_SQL = (SCOPE_CTES_SQL + ", m AS (SELECT date_trunc('month', action_date)::DATE AS action_month, "
+                       "award_amount FROM scoped) "
+                       "SELECT action_month, CAST(count(*) AS BIGINT) AS num_records, "
+                       "CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END "
+                       "AS DECIMAL(28,2)) AS total_dollars FROM m GROUP BY action_month")
+STATE_PROGRAM_SHARE_SQL = breakdown_sql("scoped", ["cfda_program_title"], f"state = '{FOCUS_STATE}'",
+                                        share=True)
+STATE_TITLE_SHARE_SQL = breakdown_sql("scoped", ["award_title"], f"state = '{FOCUS_STATE}'", share=True)
+STATE_RECIPIENT_SHARE_SQL = breakdown_sql("scoped", ["recipient_name"], f"state = '{FOCUS_STATE}'",
+                                          share=True)
+STATE_PROGRAM_TITLES_SQL = breakdown_sql("scoped", ["cfda_program_title", "award_title"],
+                                         f"state = '{FOCUS_STATE}'")
+PROGRAM_SET_STATE_SHARE_SQL = breakdown_sql("scoped", ["state"],
+                                            f"cfda_program_title IN ({_quoted(NATIVE_PROGRAMS)})",
+                                            share=True)
+PROGRAM_SET_BY_STATE_SQL = breakdown_sql("scoped", ["cfda_program_title", "state"],
+                                         f"cfda_program_title IN ({_quoted(NATIVE_PROGRAMS)})")
+TOP_RECIPIENTS_BY_STATE_SQL = SCOPE_CTES_SQL + f"""
+, t AS (SELECT state, recipient_name, CAST(count(*) AS BIGINT) AS num_records,
+               CAST(sum(award_amount) AS DECIMAL(28,2)) AS total_dollars
+        FROM scoped GROUP BY state, recipient_name),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY total_dollars DESC) AS BIGINT) AS rank
+      FROM t WHERE total_dollars IS NOT NULL)
+SELECT * FROM r WHERE rank <= {TOP_RECIPIENTS}
+"""

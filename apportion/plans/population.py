@@ -57,3 +57,17 @@ def prepare_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def code_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     return code_crosswalk_frame(read_table(spark, base_dir, "codes"))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) -----------------
+
+def _population_sql() -> str:
+    from apportion.plans.supplies import key_sql
+
+    return (f"SELECT geoid, name, censuspop2018 FROM (SELECT geoid, {key_sql('name')} AS name, "
+            "estimate AS censuspop2018 FROM indicators WHERE geography = 'state' AND survey = 'acs1' "
+            "AND variable = 'B01003_001' AND year = 2018) WHERE name <> 'puerto rico'")
+
+
+PREPARE_POPULATION_SQL = _population_sql()
+CODE_CROSSWALK_SQL = "SELECT DISTINCT state, lower(state_name) AS state_name FROM codes"

@@ -123,3 +123,56 @@ def grant_scorecard_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("opdiv", "state", "total_dollars", "censuspop2018",
                          "dollars_percapita", "rank")
 
+
+
+# --- reference SQL (DuckDB, over the input tables as views) -----------------
+
+def _scorecard_ctes(totals_sql: str) -> str:
+    from apportion.plans.awards import SCOPE_CTES_SQL
+    from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
+    from apportion.plans.supplies import PREPARE_CASES_SQL, rank_sql, ratio_sql
+
+    return f"""{SCOPE_CTES_SQL},
+totals AS ({totals_sql}),
+xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}), cases AS ({PREPARE_CASES_SQL}),
+j AS (SELECT p.geoid, x.state_name, t.total_dollars, c.term_case_counts AS casecount, p.censuspop2018
+      FROM totals t JOIN xw x ON t.state = x.state JOIN pop p ON x.state_name = p.name
+      JOIN cases c ON x.state_name = c.name),
+r AS (SELECT *, {ratio_sql('total_dollars', 'casecount')} AS dollars_percase,
+                {ratio_sql('total_dollars', 'censuspop2018')} AS dollars_percapita FROM j),
+k AS (SELECT *, {rank_sql('casecount')} AS casecount_rank, {rank_sql('dollars_percase')} AS dollars_percase_rank,
+                {rank_sql('censuspop2018')} AS pop_rank, {rank_sql('dollars_percapita')} AS dollars_percapita_rank
+      FROM r),
+card AS (SELECT geoid, state_name, total_dollars, casecount, dollars_percase, censuspop2018,
+                dollars_percapita, casecount_rank, dollars_percase_rank,
+                abs(casecount_rank - dollars_percase_rank) AS rankspread_casecount_dollarspercase,
+                pop_rank, dollars_percapita_rank,
+                abs(pop_rank - dollars_percapita_rank) AS rankspread_population_dollarsperpop
+         FROM k)"""
+
+
+GRANT_SCORECARD_CTES_SQL = _scorecard_ctes(
+    "SELECT state, CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END "
+    "AS DECIMAL(28,2)) AS total_dollars FROM scoped GROUP BY state")
+FUND_SCORECARD_CTES_SQL = _scorecard_ctes(
+    "SELECT state, total_dollars FROM fund WHERE state IN (SELECT state FROM codes51)")
+GRANT_SCORECARD_SQL = GRANT_SCORECARD_CTES_SQL + " SELECT * FROM card"
+FUND_SCORECARD_SQL = FUND_SCORECARD_CTES_SQL + " SELECT * FROM card"
+
+
+def _by_agency_sql() -> str:
+    from apportion.plans.awards import SCOPE_CTES_SQL
+    from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
+    from apportion.plans.supplies import rank_sql, ratio_sql
+
+    return f"""{SCOPE_CTES_SQL},
+t AS (SELECT state, opdiv, CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END
+             AS DECIMAL(28,2)) AS total_dollars FROM scoped GROUP BY state, opdiv),
+xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}),
+r AS (SELECT t.opdiv, t.state, t.total_dollars, p.censuspop2018,
+             {ratio_sql('t.total_dollars', 'p.censuspop2018')} AS dollars_percapita
+      FROM t JOIN xw x ON t.state = x.state JOIN pop p ON x.state_name = p.name)
+SELECT *, {rank_sql('dollars_percapita', 'opdiv')} AS rank FROM r"""
+
+
+GRANT_SCORECARD_BY_AGENCY_SQL = _by_agency_sql()

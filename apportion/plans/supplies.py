@@ -166,3 +166,91 @@ def name_keys(spark: SparkSession, base_dir: str) -> DataFrame:
            .unionByName(read_table(spark, base_dir, "deliveries").select(F.col("name").alias("raw")))
            .where(F.col("raw").isNotNull()).distinct())
     return raw.withColumn("key", normalize_key("raw"))
+
+
+# --- reference SQL (DuckDB, over the input tables as views) -----------------
+
+# Unicode White_Space characters, as a regular-expression class for DuckDB.
+WHITESPACE_CLASS_SQL = (r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def key_sql(column: str) -> str:
+    """:func:`apportion.functions.text.normalize_key` as DuckDB SQL."""
+    ws = WHITESPACE_CLASS_SQL
+    return f"regexp_replace(lower({column}), '^{ws}+|{ws}+$', '', 'g')"
+
+
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """:func:`apportion.functions.arith.ratio` as DuckDB SQL."""
+    n = f"CAST({numerator} AS DOUBLE)"
+    d = f"CAST({denominator} AS DOUBLE)"
+    return (f"(CASE WHEN {d} = 0 THEN CASE WHEN {n} > 0 THEN 'inf'::DOUBLE "
+            f"WHEN {n} < 0 THEN '-inf'::DOUBLE WHEN {n} = 0 THEN 'nan'::DOUBLE END "
+            f"ELSE {n} / {d} END)")
+
+
+def rank_sql(value: str, partition: str = "") -> str:
+    """Descending rank with gaps; null and NaN unranked."""
+    v = f"(CASE WHEN NOT isnan(CAST({value} AS DOUBLE)) THEN {value} END)"
+    over = f"PARTITION BY {partition} " if partition else ""
+    return (f"CAST(CASE WHEN {v} IS NOT NULL THEN rank() OVER ({over}ORDER BY {v} DESC NULLS LAST) "
+            "END AS BIGINT)")
+
+
+PREPARE_CASES_SQL = (f"SELECT {key_sql('region_2')} AS name, latest AS term_case_counts "
+                     "FROM case_counts")
+
+MERGE_DELIVERIES_SQL = f"""
+WITH cases AS ({PREPARE_CASES_SQL}),
+d AS (SELECT * REPLACE ({key_sql('name')} AS name) FROM deliveries),
+j AS (SELECT d.*, c.term_case_counts AS casecount
+      FROM d LEFT JOIN cases c ON d.name IS NOT DISTINCT FROM c.name)
+SELECT name, state_or_local, casecount, censuspop2010,
+       round({ratio_sql('CAST(casecount AS DOUBLE) * 100000.0', 'censuspop2010')}) AS cases_per_100k,
+       n95_respirators, ventilator, surgical_masks, face_shield, surgical_gowns, coveralls, gloves
+FROM j
+"""
+
+UNMATCHED_CASES_AUDIT_SQL = (f"SELECT name, state_or_local FROM ({MERGE_DELIVERIES_SQL}) "
+                             "WHERE casecount IS NULL")
+
+SUPPLY_SCORECARD_SQL = f"""
+WITH merged AS ({MERGE_DELIVERIES_SQL}),
+r AS (SELECT *,
+        {ratio_sql('n95_respirators', 'censuspop2010')} AS n95_percapita,
+        {ratio_sql('n95_respirators', 'casecount')} AS n95_percase,
+        {ratio_sql('n95_respirators', 'cases_per_100k')} AS n95_bycases100k,
+        {ratio_sql('ventilator', 'censuspop2010')} AS vent_percapita,
+        {ratio_sql('ventilator', 'casecount')} AS vent_percase,
+        {ratio_sql('ventilator', 'cases_per_100k')} AS vent_bycases100K
+      FROM merged)
+SELECT name, casecount, censuspop2010, cases_per_100k, {rank_sql('cases_per_100k')} AS cases_per_100k_rank,
+       n95_respirators AS n95_respirators_DELIVERED,
+       {rank_sql('n95_percapita')} AS n95_percapita_rank, {rank_sql('n95_percase')} AS n95_percase_rank,
+       {rank_sql('n95_bycases100k')} AS n95_bycases100k_rank,
+       n95_percapita, n95_bycases100k, n95_percase,
+       ventilator AS ventilators_DELIVERED,
+       {rank_sql('vent_percapita')} AS vent_percapita_rank, {rank_sql('vent_percase')} AS vent_percase_rank,
+       {rank_sql('vent_bycases100K')} AS vent_bycases100K_rank,
+       vent_percapita, vent_percase, vent_bycases100K
+FROM r
+"""
+
+SUPPLY_RANK_MATRIX_SQL = (
+    f"WITH merged AS ({MERGE_DELIVERIES_SQL}), r AS (SELECT *, "
+    + ", ".join(f"{ratio_sql(col, 'censuspop2010')} AS {item}_pc, {ratio_sql(col, 'casecount')} AS {item}_pk"
+                for item, col in SUPPLY_ITEMS.items())
+    + " FROM merged) SELECT name, casecount, censuspop2010, "
+    + f"{rank_sql('censuspop2010')} AS population_rank, "
+    + ", ".join(f"{rank_sql(item + '_pc')} AS {item}_percapita_rank" for item in SUPPLY_ITEMS)
+    + f", {rank_sql('casecount')} AS totalcases_rank, "
+    + ", ".join(f"{rank_sql(item + '_pk')} AS {item}_percase_rank" for item in SUPPLY_ITEMS)
+    + " FROM r"
+)
+
+DELIVERIES_NAME_COLLISIONS_SQL = (f"SELECT {key_sql('name')} AS name, count(*) AS rows FROM deliveries "
+                                  "GROUP BY 1 HAVING count(*) >= 2")
+
+NAME_KEYS_SQL = (f"SELECT raw, {key_sql('raw')} AS key FROM (SELECT region_2 AS raw FROM case_counts "
+                 "UNION SELECT name FROM deliveries) WHERE raw IS NOT NULL")
