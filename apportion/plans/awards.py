@@ -19,16 +19,16 @@ too, as a ``!=`` filter does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import date_from_text
 from apportion.functions.headers import clean_header_col
 from apportion.functions.money import MONEY_TYPE, amount_from_text
-from apportion.functions.text import blank_to_null
+from apportion.functions.text import MISSING_TOKENS, blank_to_null
 from apportion.operators.columns import clean_names
 from apportion.operators.duplicates import distinct_rows, duplicate_rows
-from apportion.operators.scope import apply_exclusions, first_keys_in_order, keep_keys
+from apportion.operators.scope import first_keys_in_order, keep_keys
 from apportion.session import new_run_dir
 from apportion.sources.tables import read_stage, read_table, write_stage
 
@@ -51,6 +51,11 @@ NATIONAL_AWARD_RULES = (
 
 
 # --- frames ---------------------------------------------------------------
+#
+# Scope predicates are written against the export's text columns, where they
+# mean the same as on the cleaned columns (a value equal to a code or title is
+# never a missing-value token), so that Spark can push them into the Parquet
+# scan; cleaning and parsing then run only on the rows in scope.
 
 def award_text_frame(raw: DataFrame) -> DataFrame:
     """The export with normalised headers and every column as text."""
@@ -58,9 +63,8 @@ def award_text_frame(raw: DataFrame) -> DataFrame:
     return named.select(*[F.col(c).cast("string").alias(c) for c in named.columns])
 
 
-def clean_award_frame(raw: DataFrame) -> DataFrame:
-    """Typed awards: one row per export row, repeats kept."""
-    text = award_text_frame(raw)
+def type_award_frame(text: DataFrame) -> DataFrame:
+    """Missing-value tokens to null; amounts and dates parsed."""
     nulled = text.withColumns({c: blank_to_null(c) for c in text.columns})
     return nulled.withColumns({
         "award_amount": amount_from_text("award_amount"),
@@ -68,6 +72,31 @@ def clean_award_frame(raw: DataFrame) -> DataFrame:
     })
 
 
+def clean_award_frame(raw: DataFrame) -> DataFrame:
+    """Typed awards: one row per export row, repeats kept."""
+    return type_award_frame(award_text_frame(raw))
+
+
+def text_equals(column: str, value: str) -> Column:
+    """``column == value`` on export text; the same on cleaned text."""
+    if value in MISSING_TOKENS:
+        raise ValueError(f"{value!r} is a missing-value token")
+    return F.col(column) == F.lit(value)
+
+
+def text_in(column: str, values) -> Column:
+    """``column`` is one of ``values`` (none of them a missing-value token)."""
+    values = list(values)
+    if any(v in MISSING_TOKENS for v in values):
+        raise ValueError("a missing-value token cannot be selected")
+    return F.col(column).isin(*values)
+
+
+def text_differs(column: str, value: str) -> Column:
+    """``column != value`` with missing values (null or a token) dropped."""
+    return ~F.col(column).isin(*MISSING_TOKENS) & (F.col(column) != F.lit(value))
+
+
 def jurisdiction_order_frame(codes: DataFrame, n: int = STATE_SCOPE_SIZE) -> DataFrame:
     """First ``n`` distinct codes by their smallest numeric code (as text)."""
     return first_keys_in_order(codes, "state", "state_code", n)
@@ -75,31 +104,50 @@ def jurisdiction_order_frame(codes: DataFrame, n: int = STATE_SCOPE_SIZE) -> Dat
 
 def state_award_frame(awards: DataFrame, codes: DataFrame) -> DataFrame:
     """Awards whose state is exactly one of the 50 states and DC."""
-    return keep_keys(awards, jurisdiction_order_frame(codes).select("state"), "state")
+    in_scope = jurisdiction_order_frame(codes).select("state").where(
+        ~F.col("state").isin(*MISSING_TOKENS))
+    return keep_keys(awards, in_scope, "state")
 
 
 def no_research_frame(states: DataFrame) -> DataFrame:
-    return apply_exclusions(states, RESEARCH_AGENCY_RULES)
+    return states.where(_all(text_differs(c, v) for c, v in RESEARCH_AGENCY_RULES))
 
 
 def scoped_frame(no_research: DataFrame) -> DataFrame:
-    return apply_exclusions(no_research, NATIONAL_AWARD_RULES)
+    return no_research.where(_all(text_differs(c, v) for c, v in NATIONAL_AWARD_RULES))
+
+
+def _all(predicates) -> Column:
+    cond = F.lit(True)
+    for p in predicates:
+        cond = cond & p
+    return cond
+
+
+def _awards_text(spark: SparkSession, base_dir: str, where: Column | None) -> DataFrame:
+    text = award_text_frame(read_table(spark, base_dir, "awards"))
+    return text.where(where) if where is not None else text
+
+
+def cleaned_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Cleaned awards, optionally only rows matching a predicate on the text."""
+    return type_award_frame(_awards_text(spark, base_dir, where))
 
 
-def cleaned_awards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_award_frame(read_table(spark, base_dir, "awards"))
+def _state_text(spark: SparkSession, base_dir: str, where: Column | None) -> DataFrame:
+    return state_award_frame(_awards_text(spark, base_dir, where), read_table(spark, base_dir, "codes"))
 
 
-def state_awards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return state_award_frame(cleaned_awards(spark, base_dir), read_table(spark, base_dir, "codes"))
+def state_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    return type_award_frame(_state_text(spark, base_dir, where))
 
 
-def no_research_awards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return no_research_frame(state_awards(spark, base_dir))
+def no_research_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    return type_award_frame(no_research_frame(_state_text(spark, base_dir, where)))
 
 
-def scoped_awards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoped_frame(no_research_awards(spark, base_dir))
+def scoped_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    return type_award_frame(scoped_frame(no_research_frame(_state_text(spark, base_dir, where))))
 
 
 # --- jobs -----------------------------------------------------------------

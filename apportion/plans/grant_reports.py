@@ -31,6 +31,9 @@ from apportion.plans.awards import (
     no_research_awards,
     scoped_awards,
     state_awards,
+    text_differs,
+    text_equals,
+    text_in,
 )
 
 # Literal selections used by the drill-down reports, as they appear in the
@@ -98,19 +101,20 @@ def agency_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Taken from the state scope, before the agency is removed.
     """
-    rows = state_awards(spark, base_dir).where(F.col("opdiv") == RESEARCH_AGENCY)
+    rows = state_awards(spark, base_dir, where=text_equals("opdiv", RESEARCH_AGENCY))
     return breakdown(rows, ["cfda_program_title", "award_title"])
 
 
 def program_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = no_research_awards(spark, base_dir).where(F.col("cfda_program_title") == RESEARCH_PROGRAM)
+    rows = no_research_awards(spark, base_dir,
+                              where=text_equals("cfda_program_title", RESEARCH_PROGRAM))
     return breakdown(rows, ["cfda_program_title", "award_title"])
 
 
 def other_agency_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dollars by program, agency, title and recipient outside the largest agency."""
     keys = ["cfda_program_title", "opdiv", "award_title", "recipient_name"]
-    rows = no_research_awards(spark, base_dir).where(F.col("opdiv") != LARGEST_AGENCY)
+    rows = no_research_awards(spark, base_dir, where=text_differs("opdiv", LARGEST_AGENCY))
     totals = breakdown(rows, keys, count_name=None, sort=False)
     return totals.orderBy(F.col("cfda_program_title").asc_nulls_last(),
                           F.col("total_dollars").desc_nulls_last(),
@@ -128,7 +132,7 @@ def title_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _capital(spark: SparkSession, base_dir: str) -> DataFrame:
-    return no_research_awards(spark, base_dir).where(F.col("state") == CAPITAL)
+    return no_research_awards(spark, base_dir, where=text_equals("state", CAPITAL))
 
 
 def jurisdiction_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +186,7 @@ def scoped_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _focus_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoped_awards(spark, base_dir).where(F.col("state") == FOCUS_STATE)
+    return scoped_awards(spark, base_dir, where=text_equals("state", FOCUS_STATE))
 
 
 def state_program_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,7 +206,7 @@ def state_program_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _native_programs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoped_awards(spark, base_dir).where(F.col("cfda_program_title").isin(*NATIVE_PROGRAMS))
+    return scoped_awards(spark, base_dir, where=text_in("cfda_program_title", NATIVE_PROGRAMS))
 
 
 def program_set_state_share(spark: SparkSession, base_dir: str) -> DataFrame:

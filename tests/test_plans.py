@@ -132,3 +132,9 @@ def test_scope_reads_only_needed_columns(spark, data_dir):
 def test_top_recipients_limits_before_shuffle(spark, data_dir):
     plan = _plan(grant_reports.top_recipients_by_state(spark, os.path.join(data_dir, "sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_scope_filters_reach_the_scan(spark, data_dir):
+    plan = _plan(grant_reports.state_program_share(spark, os.path.join(data_dir, "sf0.01")))
+    assert "EqualTo(state,AK)" in plan
+    assert "Not(EqualTo(opdiv,NIH))" in plan
