@@ -135,6 +135,7 @@ def test_top_recipients_limits_before_shuffle(spark, data_dir):
 
 
 def test_scope_filters_reach_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     plan = _plan(grant_reports.state_program_share(spark, os.path.join(data_dir, "sf0.01")))
     assert "EqualTo(state,AK)" in plan
     assert "Not(EqualTo(opdiv,NIH))" in plan
