@@ -55,10 +55,14 @@ def with_share(df: DataFrame, value: str, share_name: str = "pct") -> DataFrame:
 
     The total is one scalar subquery over ``df`` (missing if any value is),
     evaluated once and inlined as a literal, so no window over the whole
-    table and no join is needed.  Percentages are computed in doubles as
-    ``100 * value / total``.
+    table and no join is needed.  The subquery keeps every column of ``df``
+    referenced, so its plan is identical to the main one and Spark reuses the
+    main aggregation's shuffle instead of computing ``df`` twice.
+    Percentages are computed in doubles as ``100 * value / total``.
     """
-    total = df.select(strict_sum(value)).scalar()
+    kept = [F.max(c).alias(c) for c in df.columns if c != value]
+    summary = df.agg(F.struct(strict_sum(value).alias("total"), *kept).alias("s"))
+    total = summary.scalar().getField("total")
     pct = F.try_divide(F.lit(100.0) * F.col(value).cast("double"), total.cast("double"))
     return df.withColumn(share_name, pct)
 
