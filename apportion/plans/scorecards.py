@@ -125,6 +125,36 @@ def grant_scorecard_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def fund_facility_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fund dollars per facility paid and facilities per 100,000 people, ranked.
+
+    Complements the fund scorecard: a state can rank high on dollars per
+    person because it has many facilities, or because each got more.  One
+    row per state in scope that has a name and a population; ranks run over
+    these rows only (at most a few per state).
+    """
+    fund = read_table(spark, base_dir, "fund")
+    codes = read_table(spark, base_dir, "codes")
+    in_scope = keep_keys(fund, jurisdiction_order_frame(codes).select("state"), "state")
+    named = join_inner_using(in_scope.select("state", "num_facilities", "total_dollars"),
+                             code_crosswalk_frame(codes), "state")
+    joined = join_inner_mapped(named, population(spark, base_dir).select("geoid", "name", "censuspop2018"),
+                               "state_name", "name")
+    rated = joined.withColumns({
+        "dollars_per_facility": ratio("total_dollars", "num_facilities"),
+        "facilities_per_100k": ratio(F.col("num_facilities").cast("double") * F.lit(100000.0),
+                                     "censuspop2018"),
+    })
+    ranked = rank_descending(rated, {
+        "dollars_per_facility_rank": "dollars_per_facility",
+        "facilities_per_100k_rank": "facilities_per_100k",
+        "pop_rank": "censuspop2018",
+    })
+    return ranked.select("state", "state_name", "geoid", "num_facilities", "total_dollars",
+                         "censuspop2018", "dollars_per_facility", "facilities_per_100k",
+                         "dollars_per_facility_rank", "facilities_per_100k_rank", "pop_rank")
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _scorecard_ctes(totals_sql: str) -> str:
@@ -176,3 +206,25 @@ SELECT *, {rank_sql('dollars_percapita', 'opdiv')} AS rank FROM r"""
 
 
 GRANT_SCORECARD_BY_AGENCY_SQL = _by_agency_sql()
+
+
+def _facility_sql() -> str:
+    from apportion.plans.awards import JURISDICTION_ORDER_SQL
+    from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
+    from apportion.plans.supplies import rank_sql, ratio_sql
+
+    return f"""
+WITH codes51 AS ({JURISDICTION_ORDER_SQL}), xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}),
+j AS (SELECT f.state, x.state_name, p.geoid, f.num_facilities, f.total_dollars, p.censuspop2018
+      FROM fund f JOIN xw x ON f.state = x.state JOIN pop p ON x.state_name = p.name
+      WHERE f.state IN (SELECT state FROM codes51)),
+r AS (SELECT *, {ratio_sql('total_dollars', 'num_facilities')} AS dollars_per_facility,
+                {ratio_sql('CAST(num_facilities AS DOUBLE) * 100000.0', 'censuspop2018')} AS facilities_per_100k
+      FROM j)
+SELECT *, {rank_sql('dollars_per_facility')} AS dollars_per_facility_rank,
+          {rank_sql('facilities_per_100k')} AS facilities_per_100k_rank,
+          {rank_sql('censuspop2018')} AS pop_rank
+FROM r"""
+
+
+FUND_FACILITY_SCORECARD_SQL = _facility_sql()

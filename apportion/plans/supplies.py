@@ -168,6 +168,31 @@ def name_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.withColumn("key", normalize_key("raw"))
 
 
+def supply_totals_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units of every item delivered to states and to localities.
+
+    The scorecards rank states and localities together; this table shows how
+    each item was split between the two kinds of jurisdiction.  One row per
+    normalised ``state_or_local`` value (a missing kind is its own row) with
+    the number of sheet lines, the 2010 population covered and the units of
+    each item, missing values skipped, plus each kind's percentage of all
+    units of the item.
+    """
+    lines = read_table(spark, base_dir, "deliveries").withColumn(
+        "state_or_local", normalize_key("state_or_local"))
+    sums = [F.sum(col).alias(item) for item, col in SUPPLY_ITEMS.items()]
+    kinds = lines.groupBy("state_or_local").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("censuspop2010").alias("censuspop2010"), *sums)
+    shares = {}
+    for item in SUPPLY_ITEMS:
+        total = kinds.agg(F.struct(F.sum(item).alias("total"),
+                                   *[F.max(c).alias(c) for c in kinds.columns if c != item])
+                          ).scalar().getField("total")
+        shares[f"{item}_pct"] = F.try_divide(F.lit(100.0) * F.col(item).cast("double"),
+                                             total.cast("double"))
+    return kinds.withColumns(shares).orderBy(F.col("state_or_local").asc_nulls_last())
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 # Unicode White_Space characters, as a regular-expression class for DuckDB.
@@ -254,3 +279,13 @@ DELIVERIES_NAME_COLLISIONS_SQL = (f"SELECT {key_sql('name')} AS name, count(*) A
 
 NAME_KEYS_SQL = (f"SELECT raw, {key_sql('raw')} AS key FROM (SELECT region_2 AS raw FROM case_counts "
                  "UNION SELECT name FROM deliveries) WHERE raw IS NOT NULL")
+
+SUPPLY_TOTALS_BY_KIND_SQL = (
+    f"WITH k AS (SELECT {key_sql('state_or_local')} AS state_or_local, count(*) AS lines, "
+    "CAST(sum(censuspop2010) AS BIGINT) AS censuspop2010, "
+    + ", ".join(f"CAST(sum({col}) AS BIGINT) AS {item}" for item, col in SUPPLY_ITEMS.items())
+    + " FROM deliveries GROUP BY 1) SELECT *, "
+    + ", ".join(f"100.0 * CAST({item} AS DOUBLE) / CAST((SELECT sum({item}) FROM k) AS DOUBLE) AS {item}_pct"
+                for item in SUPPLY_ITEMS)
+    + " FROM k"
+)
