@@ -28,16 +28,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def _replicate(df: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Emit each row ``copies`` times, spreading large counts over many tasks."""
+    """Emit each row ``copies`` times.
+
+    Rows needing at most ``chunk`` copies expand where they are.  A row
+    needing more is first cut into chunks that are shuffled to different
+    tasks, so one row repeated very many times is expanded in parallel.
+    """
     cols = [c for c in df.columns if c != copies]
-    chunks = (df.where(F.col(copies) > 0)
-              .withColumn("__chunk", F.explode(F.sequence(
-                  F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / chunk).cast("bigint")))))
-    # Chunks of one hot row go to different tasks before they are expanded.
-    spread = chunks.repartition("__chunk", *cols)
-    sized = spread.withColumn(
-        "__n", F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * chunk))
-    return (sized.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__n"))))
+    wanted = df.where(F.col(copies) > 0)
+    few = wanted.where(F.col(copies) <= chunk)
+    many = wanted.where(F.col(copies) > chunk)
+    chunks = many.withColumn("__chunk", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / chunk).cast("bigint"))))
+    spread = chunks.repartition("__chunk", *cols).withColumn(
+        copies, F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * chunk))
+    parts = few.select(*cols, copies).unionByName(spread.select(*cols, copies))
+    return (parts.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies))))
             .select(*cols))
 
 
@@ -47,17 +53,14 @@ def multiset_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
     Each distinct row ends with as many copies as the larger of its counts
     in the two inputs: rows already loaded stay as they are, rows only in the
     new export are added, and rows present in both are not added again.
-    Loading the same export twice changes nothing.
+    Loading the same export twice changes nothing.  Both inputs are counted
+    in one aggregation over their union (nulls group with nulls).
     """
     cols = current.columns
-    incoming = incoming.select(*cols)
-    have = current.groupBy(*cols).agg(F.count(F.lit(1)).alias("__have"))
-    new = incoming.groupBy(*cols).agg(F.count(F.lit(1)).alias("__new"))
-    cond = None
-    for c in cols:
-        term = F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}"))
-        cond = term if cond is None else cond & term
-    extra = (new.alias("n").join(have.alias("h"), cond, "left")
-             .select(*[F.col(f"n.{c}").alias(c) for c in cols],
-                     (F.col("n.__new") - F.coalesce(F.col("h.__have"), F.lit(0))).alias("__extra")))
+    tagged = (current.select(*cols, F.lit(True).alias("__have"))
+              .unionByName(incoming.select(*cols, F.lit(False).alias("__have"))))
+    counts = tagged.groupBy(*cols).agg(
+        F.count_if(F.col("__have")).alias("__n_have"),
+        F.count_if(~F.col("__have")).alias("__n_new"))
+    extra = counts.select(*cols, (F.col("__n_new") - F.col("__n_have")).alias("__extra"))
     return current.unionByName(_replicate(extra, "__extra"))

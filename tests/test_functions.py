@@ -99,3 +99,80 @@ def test_header_column_matches_python(spark, texts):
     df = one_col(spark, texts)
     got = [r[0] for r in df.select(clean_header_col("v")).collect()]
     assert got == [clean_header(t) for t in texts]
+
+
+def _amount_reference(text):
+    """Plain-Python statement of the amount rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.search(r"-?(?:\d+\.?\d*|\.\d+)", text.replace("$", "").replace(",", ""))
+    if not m:
+        return None
+    value = Decimal(m.group(0)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    return value if abs(value) < Decimal(10) ** 16 else None
+
+
+def _date_reference(text):
+    """Plain-Python statement of the date rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    months = ["january", "february", "march", "april", "may", "june", "july", "august",
+              "september", "october", "november", "december"]
+    forms = [
+        (r"(\d{1,2})/(\d{1,2})/(\d{4})", lambda g: (int(g[2]), int(g[0]), int(g[1]))),
+        (r"(\d{1,2})-(\d{1,2})-(\d{4})", lambda g: (int(g[2]), int(g[0]), int(g[1]))),
+        (r"([A-Za-z]+) (\d{1,2}), (\d{4})",
+         lambda g: (int(g[2]), months.index(g[0].lower()) + 1 if g[0].lower() in months else 0, int(g[1]))),
+        (r"([A-Za-z]+) (\d{1,2}), (\d{4})",
+         lambda g: (int(g[2]), [m[:3] for m in months].index(g[0].lower()) + 1
+                    if g[0].lower() in [m[:3] for m in months] else 0, int(g[1]))),
+        (r"(\d{2})(\d{2})(\d{4})", lambda g: (int(g[2]), int(g[0]), int(g[1]))),
+        (r"(\d{1,2})/(\d{1,2})/(\d{2})",
+         lambda g: ((1900 if int(g[2]) >= 69 else 2000) + int(g[2]), int(g[0]), int(g[1]))),
+    ]
+    for pattern, parts in forms:
+        m = re.fullmatch(pattern, text)
+        if m:
+            y, mo, d = parts(m.groups())
+            try:
+                return datetime.date(y, mo, d)
+            except ValueError:
+                continue
+    return None
+
+
+money_text = st.one_of(
+    st.none(),
+    st.from_regex(r"\(?-?\$?-?[0-9]{0,3}(,[0-9]{3}){0,3}(\.[0-9]{0,3})?\)?", fullmatch=True),
+    st.text(alphabet="$-,.()0123456789 na/", max_size=12),
+)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(money_text, min_size=1, max_size=20))
+def test_amounts_match_reference(spark, texts):
+    got = [r[0] for r in one_col(spark, texts).select(amount_from_text("v")).collect()]
+    assert got == [_amount_reference(t) for t in texts]
+
+
+date_text = st.one_of(
+    st.none(),
+    st.builds(lambda m, d, y, sep: f"{m}{sep}{d}{sep}{y}", st.integers(0, 13), st.integers(0, 32),
+              st.sampled_from(["2020", "2019", "20", "69", "99", "00", "202", "02021"]), st.sampled_from(["/", "-"])),
+    st.builds(lambda name, d, y: f"{name} {d}, {y}",
+              st.sampled_from(["April", "Apr", "may", "September", "Sep", "Sept", "Foo"]),
+              st.integers(0, 32), st.sampled_from(["2020", "2021", "20"])),
+    st.from_regex(r"[0-9]{8}", fullmatch=True),
+    st.text(alphabet="0123456789/-, TBDApril", max_size=12),
+)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(date_text, min_size=1, max_size=20))
+def test_dates_match_reference(spark, texts):
+    got = [r[0] for r in one_col(spark, texts).select(date_from_text("v")).collect()]
+    assert got == [_date_reference(t) for t in texts]
