@@ -9,8 +9,8 @@ distinct value forms one class ``[v, v]``; null and non-finite values get no
 class.
 
 The class parameters are computed once, in a one-row table from a global
-aggregate, and attached to every row by a broadcast join on a constant key:
-one row is the proven size bound of that side.
+aggregate, and attached to every row as one struct-valued scalar subquery:
+Spark runs it once and inlines the result, with no join at all.
 """
 
 from __future__ import annotations
@@ -53,19 +53,19 @@ def value_classes(df: DataFrame, measure: str, n: int = 5, index_name: str = "cl
                   lower_name: str = "class_lower", upper_name: str = "class_upper") -> DataFrame:
     """Add class index (from 1) and class edges of ``measure`` to each row."""
     params = class_parameters(df, measure, n)
-    params = params.toDF(*[f"__{c}" for c in params.columns]).withColumn("__one", F.lit(1))
-    joined = df.withColumn("__one", F.lit(1)).join(F.broadcast(params), "__one")
+    packed = params.select(F.struct(*params.columns).alias("p")).scalar()
+    with_params = df.withColumn("__p", packed)
+    lo, step = F.col("__p.lo"), F.col("__p.step")
     v = _finite(measure)
-    k = F.least(F.greatest(F.floor((v - F.col("__lo")) / F.col("__step")).cast("int") + 1, F.lit(1)),
-                F.col("__classes"))
-    single = F.col("__min_v") == F.col("__max_v")
+    k = F.least(F.greatest(F.floor((v - lo) / step).cast("int") + 1, F.lit(1)), F.col("__p.classes"))
+    single = F.col("__p.min_v") == F.col("__p.max_v")
     none_i = F.lit(None).cast("int")
     none_d = F.lit(None).cast("double")
-    out = joined.withColumns({
+    out = with_params.withColumns({
         index_name: F.when(v.isNull(), none_i).when(single, F.lit(1)).otherwise(k),
         lower_name: F.when(v.isNull(), none_d).when(single, v)
-                     .otherwise(F.col("__lo") + (k - 1).cast("double") * F.col("__step")),
+                     .otherwise(lo + (k - 1).cast("double") * step),
         upper_name: F.when(v.isNull(), none_d).when(single, v)
-                     .otherwise(F.col("__lo") + k.cast("double") * F.col("__step")),
+                     .otherwise(lo + k.cast("double") * step),
     })
     return out.select(*df.columns, index_name, lower_name, upper_name)
