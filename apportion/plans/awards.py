@@ -124,30 +124,65 @@ def _all(predicates) -> Column:
     return cond
 
 
-def _awards_text(spark: SparkSession, base_dir: str, where: Column | None) -> DataFrame:
-    text = award_text_frame(read_table(spark, base_dir, "awards"))
-    return text.where(where) if where is not None else text
+class AwardSource:
+    """Where the award scopes come from.
 
+    By default every scope is built from the raw export, with scope filters
+    pushed into the scan and parsing done on the rows in scope.  Given a
+    staged cleaned table (``cleaned``), scopes are filters on that table
+    instead, so a batch of reports parses the export once.
+    """
 
-def cleaned_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
-    """Cleaned awards, optionally only rows matching a predicate on the text."""
-    return type_award_frame(_awards_text(spark, base_dir, where))
+    def __init__(self, spark: SparkSession, base_dir: str, cleaned: DataFrame | None = None):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.staged = cleaned
+
+    def _rows(self, where: Column | None) -> DataFrame:
+        if self.staged is not None:
+            rows = self.staged
+        else:
+            rows = award_text_frame(read_table(self.spark, self.base_dir, "awards"))
+        return rows.where(where) if where is not None else rows
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.staged is not None else type_award_frame(rows)
+
+    def _states(self, where: Column | None) -> DataFrame:
+        return state_award_frame(self._rows(where), read_table(self.spark, self.base_dir, "codes"))
+
+    def cleaned(self, where: Column | None = None) -> DataFrame:
+        return self._typed(self._rows(where))
 
+    def states(self, where: Column | None = None) -> DataFrame:
+        return self._typed(self._states(where))
 
-def _state_text(spark: SparkSession, base_dir: str, where: Column | None) -> DataFrame:
-    return state_award_frame(_awards_text(spark, base_dir, where), read_table(spark, base_dir, "codes"))
+    def no_research(self, where: Column | None = None) -> DataFrame:
+        return self._typed(no_research_frame(self._states(where)))
+
+    def scoped(self, where: Column | None = None) -> DataFrame:
+        return self._typed(scoped_frame(no_research_frame(self._states(where))))
+
+
+def award_source(spark: SparkSession, base_dir: str, source: AwardSource | None = None) -> AwardSource:
+    return source if source is not None else AwardSource(spark, base_dir)
+
+
+def cleaned_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Cleaned awards, optionally only rows matching a predicate on the text."""
+    return AwardSource(spark, base_dir).cleaned(where)
 
 
 def state_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
-    return type_award_frame(_state_text(spark, base_dir, where))
+    return AwardSource(spark, base_dir).states(where)
 
 
 def no_research_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
-    return type_award_frame(no_research_frame(_state_text(spark, base_dir, where)))
+    return AwardSource(spark, base_dir).no_research(where)
 
 
 def scoped_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
-    return type_award_frame(scoped_frame(no_research_frame(_state_text(spark, base_dir, where))))
+    return AwardSource(spark, base_dir).scoped(where)
 
 
 # --- jobs -----------------------------------------------------------------

@@ -27,10 +27,8 @@ from apportion.operators.sketches import approx_distinct_by, approx_quantiles_by
 from apportion.operators.topk import top_k_per_group
 from apportion.plans.awards import (
     SCOPE_CTES_SQL,
-    cleaned_awards,
-    no_research_awards,
-    scoped_awards,
-    state_awards,
+    AwardSource,
+    award_source,
     text_differs,
     text_equals,
     text_in,
@@ -59,189 +57,224 @@ TOP_RECIPIENTS = 10
 
 # --- profile of all cleaned awards ------------------------------------------
 
-def awards_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(cleaned_awards(spark, base_dir), ["opdiv"])
+def awards_by_agency(spark: SparkSession, base_dir: str,
+                     source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv"])
 
 
-def awards_by_agency_program(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(cleaned_awards(spark, base_dir), ["opdiv", "cfda_program_title"])
+def awards_by_agency_program(spark: SparkSession, base_dir: str,
+                             source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv", "cfda_program_title"])
 
 
-def awards_by_agency_title(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(cleaned_awards(spark, base_dir), ["opdiv", "award_title"])
+def awards_by_agency_title(spark: SparkSession, base_dir: str,
+                           source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv", "award_title"])
 
 
-def awards_by_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(cleaned_awards(spark, base_dir), ["recipient_name"])
+def awards_by_recipient(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["recipient_name"])
 
 
-def awards_by_appropriation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(cleaned_awards(spark, base_dir), ["approp_code"])
+def awards_by_appropriation(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["approp_code"])
 
 
-def awards_by_jurisdiction(spark: SparkSession, base_dir: str) -> DataFrame:
+def awards_by_jurisdiction(spark: SparkSession, base_dir: str,
+                           source: AwardSource | None = None) -> DataFrame:
     """By state code as exported: territories and malformed codes included."""
-    return breakdown(cleaned_awards(spark, base_dir), ["state"])
+    return breakdown(award_source(spark, base_dir, source).cleaned(), ["state"])
 
 
 # --- checks and drill-downs while scoping -----------------------------------
 
-def state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_counts(spark: SparkSession, base_dir: str,
+                 source: AwardSource | None = None) -> DataFrame:
     """Records per state after the state scope; only the 51 codes appear."""
-    return value_counts(state_awards(spark, base_dir), "state")
+    return value_counts(award_source(spark, base_dir, source).states(), "state")
 
 
-def agency_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def agency_counts(spark: SparkSession, base_dir: str,
+                  source: AwardSource | None = None) -> DataFrame:
     """Records per agency once the research agency is removed."""
-    return value_counts(no_research_awards(spark, base_dir), "opdiv")
+    return value_counts(award_source(spark, base_dir, source).no_research(), "opdiv")
 
 
-def agency_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+def agency_drilldown(spark: SparkSession, base_dir: str,
+                     source: AwardSource | None = None) -> DataFrame:
     """Research-agency awards in the states, by program and title.
 
     Taken from the state scope, before the agency is removed.
     """
-    rows = state_awards(spark, base_dir, where=text_equals("opdiv", RESEARCH_AGENCY))
+    rows = award_source(spark, base_dir, source).states(where=text_equals("opdiv", RESEARCH_AGENCY))
     return breakdown(rows, ["cfda_program_title", "award_title"])
 
 
-def program_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = no_research_awards(spark, base_dir,
-                              where=text_equals("cfda_program_title", RESEARCH_PROGRAM))
+def program_drilldown(spark: SparkSession, base_dir: str,
+                      source: AwardSource | None = None) -> DataFrame:
+    rows = award_source(spark, base_dir, source).no_research(
+        where=text_equals("cfda_program_title", RESEARCH_PROGRAM))
     return breakdown(rows, ["cfda_program_title", "award_title"])
 
 
-def other_agency_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def other_agency_totals(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
     """Dollars by program, agency, title and recipient outside the largest agency."""
     keys = ["cfda_program_title", "opdiv", "award_title", "recipient_name"]
-    rows = no_research_awards(spark, base_dir, where=text_differs("opdiv", LARGEST_AGENCY))
+    rows = award_source(spark, base_dir, source).no_research(where=text_differs("opdiv", LARGEST_AGENCY))
     totals = breakdown(rows, keys, count_name=None, sort=False)
     return totals.orderBy(F.col("cfda_program_title").asc_nulls_last(),
                           F.col("total_dollars").desc_nulls_last(),
                           *[F.col(k).asc_nulls_last() for k in keys[1:]])
 
 
-def recipient_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keyword_screen(no_research_awards(spark, base_dir), "recipient_name", NATIONAL_KEYWORD,
+def recipient_keyword(spark: SparkSession, base_dir: str,
+                      source: AwardSource | None = None) -> DataFrame:
+    return keyword_screen(award_source(spark, base_dir, source).no_research(), "recipient_name", NATIONAL_KEYWORD,
                           ignore_case=True, select=["award_title", "recipient_name", "city"])
 
 
-def title_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keyword_screen(no_research_awards(spark, base_dir), "award_title", NATIONAL_KEYWORD,
+def title_keyword(spark: SparkSession, base_dir: str,
+                  source: AwardSource | None = None) -> DataFrame:
+    return keyword_screen(award_source(spark, base_dir, source).no_research(), "award_title", NATIONAL_KEYWORD,
                           ignore_case=True, select=["award_title", "recipient_name", "city"])
 
 
-def _capital(spark: SparkSession, base_dir: str) -> DataFrame:
-    return no_research_awards(spark, base_dir, where=text_equals("state", CAPITAL))
+def _capital(spark: SparkSession, base_dir: str,
+             source: AwardSource | None = None) -> DataFrame:
+    return award_source(spark, base_dir, source).no_research(where=text_equals("state", CAPITAL))
 
 
-def jurisdiction_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _capital(spark, base_dir)
+def jurisdiction_records(spark: SparkSession, base_dir: str,
+                         source: AwardSource | None = None) -> DataFrame:
+    return _capital(spark, base_dir, source)
 
 
-def jurisdiction_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keyword_screen(_capital(spark, base_dir), "recipient_name", TRIBAL_KEYWORD,
+def jurisdiction_keyword(spark: SparkSession, base_dir: str,
+                         source: AwardSource | None = None) -> DataFrame:
+    return keyword_screen(_capital(spark, base_dir, source), "recipient_name", TRIBAL_KEYWORD,
                           select=["recipient_name", "award_amount"])
 
 
-def jurisdiction_flag_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def jurisdiction_flag_share(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
     """Capital dollars split by the tribal-recipient flag, with shares."""
     flag = yes_no_flag(contains_word("recipient_name", TRIBAL_KEYWORD))
-    return flagged_share(_capital(spark, base_dir), flag, "natlnativeamer")
+    return flagged_share(_capital(spark, base_dir, source), flag, "natlnativeamer")
 
 
 # --- breakdowns of the scoped awards -----------------------------------------
 
-def scoped_by_appropriation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(scoped_awards(spark, base_dir), ["approp_code"])
+def scoped_by_appropriation(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["approp_code"])
 
 
-def scoped_by_agency_title(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(scoped_awards(spark, base_dir), ["opdiv", "award_title"])
+def scoped_by_agency_title(spark: SparkSession, base_dir: str,
+                           source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["opdiv", "award_title"])
 
 
-def scoped_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(scoped_awards(spark, base_dir), ["award_title"])
+def scoped_by_title(spark: SparkSession, base_dir: str,
+                    source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["award_title"])
 
 
-def scoped_by_program(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(scoped_awards(spark, base_dir), ["cfda_program_title"])
+def scoped_by_program(spark: SparkSession, base_dir: str,
+                      source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["cfda_program_title"])
 
 
-def scoped_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def scoped_by_state(spark: SparkSession, base_dir: str,
+                    source: AwardSource | None = None) -> DataFrame:
     """Count and dollars per state: the totals behind the grant scorecard."""
-    return breakdown(scoped_awards(spark, base_dir), ["state"])
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["state"])
 
 
-def scoped_by_state_agency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(scoped_awards(spark, base_dir), ["state", "opdiv"])
+def scoped_by_state_agency(spark: SparkSession, base_dir: str,
+                           source: AwardSource | None = None) -> DataFrame:
+    return breakdown(award_source(spark, base_dir, source).scoped(), ["state", "opdiv"])
 
 
-def scoped_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def scoped_by_month(spark: SparkSession, base_dir: str,
+                    source: AwardSource | None = None) -> DataFrame:
     """Count and dollars by calendar month of the action date."""
-    rows = scoped_awards(spark, base_dir).withColumn(
+    rows = award_source(spark, base_dir, source).scoped().withColumn(
         "action_month", F.trunc("action_date", "month"))
     return (breakdown(rows, ["action_month"], sort=False)
             .orderBy(F.col("action_month").asc_nulls_last()))
 
 
-def _focus_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoped_awards(spark, base_dir, where=text_equals("state", FOCUS_STATE))
+def _focus_state(spark: SparkSession, base_dir: str,
+                 source: AwardSource | None = None) -> DataFrame:
+    return award_source(spark, base_dir, source).scoped(where=text_equals("state", FOCUS_STATE))
 
 
-def state_program_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return share_breakdown(_focus_state(spark, base_dir), ["cfda_program_title"])
+def state_program_share(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
+    return share_breakdown(_focus_state(spark, base_dir, source), ["cfda_program_title"])
 
 
-def state_title_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return share_breakdown(_focus_state(spark, base_dir), ["award_title"])
+def state_title_share(spark: SparkSession, base_dir: str,
+                      source: AwardSource | None = None) -> DataFrame:
+    return share_breakdown(_focus_state(spark, base_dir, source), ["award_title"])
 
 
-def state_recipient_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return share_breakdown(_focus_state(spark, base_dir), ["recipient_name"])
+def state_recipient_share(spark: SparkSession, base_dir: str,
+                          source: AwardSource | None = None) -> DataFrame:
+    return share_breakdown(_focus_state(spark, base_dir, source), ["recipient_name"])
 
 
-def state_program_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(_focus_state(spark, base_dir), ["cfda_program_title", "award_title"])
+def state_program_titles(spark: SparkSession, base_dir: str,
+                         source: AwardSource | None = None) -> DataFrame:
+    return breakdown(_focus_state(spark, base_dir, source), ["cfda_program_title", "award_title"])
 
 
-def _native_programs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoped_awards(spark, base_dir, where=text_in("cfda_program_title", NATIVE_PROGRAMS))
+def _native_programs(spark: SparkSession, base_dir: str,
+                     source: AwardSource | None = None) -> DataFrame:
+    return award_source(spark, base_dir, source).scoped(where=text_in("cfda_program_title", NATIVE_PROGRAMS))
 
 
-def program_set_state_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return share_breakdown(_native_programs(spark, base_dir), ["state"])
+def program_set_state_share(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
+    return share_breakdown(_native_programs(spark, base_dir, source), ["state"])
 
 
-def program_set_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return breakdown(_native_programs(spark, base_dir), ["cfda_program_title", "state"])
+def program_set_by_state(spark: SparkSession, base_dir: str,
+                         source: AwardSource | None = None) -> DataFrame:
+    return breakdown(_native_programs(spark, base_dir, source), ["cfda_program_title", "state"])
 
 
 # --- distribution views --------------------------------------------------------
 
-def top_recipients_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_recipients_by_state(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
     """The ten recipients with the most scoped dollars in each state.
 
     Totals skip missing amounts here (a recipient with one unparsed amount
     still ranks by the rest); recipients whose total is missing are not
     ranked.  Ties at the cut are all kept.
     """
-    totals = breakdown(scoped_awards(spark, base_dir), ["state", "recipient_name"],
+    totals = breakdown(award_source(spark, base_dir, source).scoped(), ["state", "recipient_name"],
                        skip_nulls=True, sort=False)
     top = top_k_per_group(totals, ["state"], "total_dollars", TOP_RECIPIENTS)
     return (top.select("state", "recipient_name", "num_records", "total_dollars", "rank")
             .orderBy("state", "rank", F.col("recipient_name").asc_nulls_last()))
 
 
-def approx_recipients_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_recipients_by_state(spark: SparkSession, base_dir: str,
+                               source: AwardSource | None = None) -> DataFrame:
     """Estimated distinct recipients per state (HyperLogLog, exact when small)."""
-    return approx_distinct_by(scoped_awards(spark, base_dir), ["state"], "recipient_name",
+    return approx_distinct_by(award_source(spark, base_dir, source).scoped(), ["state"], "recipient_name",
                               out="recipients")
 
 
-def award_amount_quantiles_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
+def award_amount_quantiles_by_agency(spark: SparkSession, base_dir: str,
+                                     source: AwardSource | None = None) -> DataFrame:
     """Approximate median and 90th percentile of scoped amounts per agency."""
-    return approx_quantiles_by(scoped_awards(spark, base_dir), ["opdiv"], "award_amount",
+    return approx_quantiles_by(award_source(spark, base_dir, source).scoped(), ["opdiv"], "award_amount",
                                {"p50": 0.5, "p90": 0.9})
 
 

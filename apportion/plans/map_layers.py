@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from apportion.operators.classes import value_classes
 from apportion.operators.joins import join_boundaries
 from apportion.operators.scope import keep_keys
-from apportion.plans.awards import jurisdiction_order_frame
+from apportion.plans.awards import AwardSource, jurisdiction_order_frame
 from apportion.plans.scorecards import fund_scorecard_frame, grant_scorecard_frame
 from apportion.sources.tables import read_table
 
@@ -34,10 +34,11 @@ def map_layer_frame(boundaries: DataFrame, codes: DataFrame, scorecard: DataFram
     return value_classes(layer, measure, n)
 
 
-def grant_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+def grant_map_layer(spark: SparkSession, base_dir: str,
+                    source: AwardSource | None = None) -> DataFrame:
     return map_layer_frame(read_table(spark, base_dir, "boundaries"),
                            read_table(spark, base_dir, "codes"),
-                           grant_scorecard_frame(spark, base_dir))
+                           grant_scorecard_frame(spark, base_dir, source))
 
 
 def fund_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,9 +47,10 @@ def fund_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
                            fund_scorecard_frame(spark, base_dir))
 
 
-def boundary_join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def boundary_join_audit(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
     """Mapped outlines that received no grant scorecard row."""
-    return (grant_map_layer(spark, base_dir).where(F.col("state_name").isNull())
+    return (grant_map_layer(spark, base_dir, source).where(F.col("state_name").isNull())
             .select("STATEFP", "STUSPS"))
 
 

@@ -22,7 +22,7 @@ from apportion.functions.arith import ratio
 from apportion.operators.joins import join_inner_mapped, join_inner_using
 from apportion.operators.ranking import rank_descending, rank_spread
 from apportion.operators.scope import keep_keys
-from apportion.plans.awards import jurisdiction_order_frame
+from apportion.plans.awards import AwardSource, jurisdiction_order_frame
 from apportion.plans.grant_reports import scoped_by_state, scoped_by_state_agency
 from apportion.plans.population import code_crosswalk_frame, population
 from apportion.plans.supplies import prepare_cases_frame
@@ -75,8 +75,9 @@ def _denominators(spark: SparkSession, base_dir: str):
     return crosswalk, population(spark, base_dir), cases
 
 
-def grant_scorecard_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scorecard_frame(scoped_by_state(spark, base_dir), *_denominators(spark, base_dir))
+def grant_scorecard_frame(spark: SparkSession, base_dir: str,
+                          source: AwardSource | None = None) -> DataFrame:
+    return scorecard_frame(scoped_by_state(spark, base_dir, source), *_denominators(spark, base_dir))
 
 
 def fund_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,12 +109,13 @@ def fund_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return _export(spark, fund_scorecard_frame(spark, base_dir), "fund_scorecard")
 
 
-def grant_scorecard_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
+def grant_scorecard_by_agency(spark: SparkSession, base_dir: str,
+                              source: AwardSource | None = None) -> DataFrame:
     """Dollars per person for each agency and state, ranked within the agency.
 
     Each agency's window holds at most one row per state.
     """
-    totals = scoped_by_state_agency(spark, base_dir).select("state", "opdiv", "total_dollars")
+    totals = scoped_by_state_agency(spark, base_dir, source).select("state", "opdiv", "total_dollars")
     crosswalk = code_crosswalk_frame(read_table(spark, base_dir, "codes"))
     named = join_inner_using(totals, crosswalk, "state")
     joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
