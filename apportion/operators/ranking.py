@@ -46,8 +46,13 @@ def rank_descending(df: DataFrame, specs: Mapping[str, str],
     return df.withColumns(ranks)
 
 
+# Upper bound on rank buckets: each distinct value is compared with every cut.
+MAX_BUCKETS = 1024
+
+
 def _bucket_count(spark) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(partitions, MAX_BUCKETS))
 
 
 def rank_descending_distributed(df: DataFrame, specs: Mapping[str, str],
