@@ -15,6 +15,7 @@ from apportion.session import build_session
 
 
 def main() -> None:
+    """Parse arguments, run the batch and print each saved folder."""
     parser = argparse.ArgumentParser(prog="apportion", description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder holding one Parquet dataset per table")
     parser.add_argument("output", nargs="?", help="folder for the saved reports")

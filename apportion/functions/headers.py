@@ -52,6 +52,7 @@ ACCENTED_LETTERS, PLAIN_LETTERS = _accent_table()
 
 
 def strip_accents(text: str) -> str:
+    """Drop combining marks after canonical decomposition (é -> e)."""
     decomposed = unicodedata.normalize("NFD", text)
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 

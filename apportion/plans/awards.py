@@ -110,10 +110,12 @@ def state_award_frame(awards: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def no_research_frame(states: DataFrame) -> DataFrame:
+    """Remove the research agency; a missing agency goes too."""
     return states.where(_all(text_differs(c, v) for c, v in RESEARCH_AGENCY_RULES))
 
 
 def scoped_frame(no_research: DataFrame) -> DataFrame:
+    """Remove the national recipients and title booked in DC."""
     return no_research.where(_all(text_differs(c, v) for c, v in NATIONAL_AWARD_RULES))
 
 
@@ -165,6 +167,7 @@ class AwardSource:
 
 
 def award_source(spark: SparkSession, base_dir: str, source: AwardSource | None = None) -> AwardSource:
+    """The given source, or one over the raw export of ``base_dir``."""
     return source if source is not None else AwardSource(spark, base_dir)
 
 
@@ -174,14 +177,17 @@ def cleaned_awards(spark: SparkSession, base_dir: str, where: Column | None = No
 
 
 def state_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Cleaned awards of the 50 states and DC."""
     return AwardSource(spark, base_dir).states(where)
 
 
 def no_research_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """State awards without the research agency."""
     return AwardSource(spark, base_dir).no_research(where)
 
 
 def scoped_awards(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+    """Fully scoped awards: states, no research agency, no national bodies."""
     return AwardSource(spark, base_dir).scoped(where)
 
 

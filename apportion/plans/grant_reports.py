@@ -59,26 +59,31 @@ TOP_RECIPIENTS = 10
 
 def awards_by_agency(spark: SparkSession, base_dir: str,
                      source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by operating division over all cleaned awards."""
     return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv"])
 
 
 def awards_by_agency_program(spark: SparkSession, base_dir: str,
                              source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by division and program over all cleaned awards."""
     return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv", "cfda_program_title"])
 
 
 def awards_by_agency_title(spark: SparkSession, base_dir: str,
                            source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by division and award title over all cleaned awards."""
     return breakdown(award_source(spark, base_dir, source).cleaned(), ["opdiv", "award_title"])
 
 
 def awards_by_recipient(spark: SparkSession, base_dir: str,
                         source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by recipient over all cleaned awards."""
     return breakdown(award_source(spark, base_dir, source).cleaned(), ["recipient_name"])
 
 
 def awards_by_appropriation(spark: SparkSession, base_dir: str,
                             source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by appropriation code over all cleaned awards."""
     return breakdown(award_source(spark, base_dir, source).cleaned(), ["approp_code"])
 
 
@@ -114,6 +119,7 @@ def agency_drilldown(spark: SparkSession, base_dir: str,
 
 def program_drilldown(spark: SparkSession, base_dir: str,
                       source: AwardSource | None = None) -> DataFrame:
+    """One research program's awards outside the research agency, by program and title."""
     rows = award_source(spark, base_dir, source).no_research(
         where=text_equals("cfda_program_title", RESEARCH_PROGRAM))
     return breakdown(rows, ["cfda_program_title", "award_title"])
@@ -132,12 +138,14 @@ def other_agency_totals(spark: SparkSession, base_dir: str,
 
 def recipient_keyword(spark: SparkSession, base_dir: str,
                       source: AwardSource | None = None) -> DataFrame:
+    """Title, recipient and city of awards whose recipient contains NATIONAL, any case."""
     return keyword_screen(award_source(spark, base_dir, source).no_research(), "recipient_name", NATIONAL_KEYWORD,
                           ignore_case=True, select=["award_title", "recipient_name", "city"])
 
 
 def title_keyword(spark: SparkSession, base_dir: str,
                   source: AwardSource | None = None) -> DataFrame:
+    """Title, recipient and city of awards whose title contains NATIONAL, any case."""
     return keyword_screen(award_source(spark, base_dir, source).no_research(), "award_title", NATIONAL_KEYWORD,
                           ignore_case=True, select=["award_title", "recipient_name", "city"])
 
@@ -149,11 +157,13 @@ def _capital(spark: SparkSession, base_dir: str,
 
 def jurisdiction_records(spark: SparkSession, base_dir: str,
                          source: AwardSource | None = None) -> DataFrame:
+    """Every cleaned column of the District of Columbia's awards."""
     return _capital(spark, base_dir, source)
 
 
 def jurisdiction_keyword(spark: SparkSession, base_dir: str,
                          source: AwardSource | None = None) -> DataFrame:
+    """Recipient and amount of DC awards whose recipient contains INDIAN (case-sensitive)."""
     return keyword_screen(_capital(spark, base_dir, source), "recipient_name", TRIBAL_KEYWORD,
                           select=["recipient_name", "award_amount"])
 
@@ -169,21 +179,25 @@ def jurisdiction_flag_share(spark: SparkSession, base_dir: str,
 
 def scoped_by_appropriation(spark: SparkSession, base_dir: str,
                             source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by appropriation code over the scoped awards."""
     return breakdown(award_source(spark, base_dir, source).scoped(), ["approp_code"])
 
 
 def scoped_by_agency_title(spark: SparkSession, base_dir: str,
                            source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by agency and award title over the scoped awards."""
     return breakdown(award_source(spark, base_dir, source).scoped(), ["opdiv", "award_title"])
 
 
 def scoped_by_title(spark: SparkSession, base_dir: str,
                     source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by award title over the scoped awards."""
     return breakdown(award_source(spark, base_dir, source).scoped(), ["award_title"])
 
 
 def scoped_by_program(spark: SparkSession, base_dir: str,
                       source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by program over the scoped awards."""
     return breakdown(award_source(spark, base_dir, source).scoped(), ["cfda_program_title"])
 
 
@@ -195,6 +209,7 @@ def scoped_by_state(spark: SparkSession, base_dir: str,
 
 def scoped_by_state_agency(spark: SparkSession, base_dir: str,
                            source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by state and agency over the scoped awards."""
     return breakdown(award_source(spark, base_dir, source).scoped(), ["state", "opdiv"])
 
 
@@ -214,21 +229,25 @@ def _focus_state(spark: SparkSession, base_dir: str,
 
 def state_program_share(spark: SparkSession, base_dir: str,
                         source: AwardSource | None = None) -> DataFrame:
+    """Alaska's scoped count, dollars and dollar share by program."""
     return share_breakdown(_focus_state(spark, base_dir, source), ["cfda_program_title"])
 
 
 def state_title_share(spark: SparkSession, base_dir: str,
                       source: AwardSource | None = None) -> DataFrame:
+    """Alaska's scoped count, dollars and dollar share by award title."""
     return share_breakdown(_focus_state(spark, base_dir, source), ["award_title"])
 
 
 def state_recipient_share(spark: SparkSession, base_dir: str,
                           source: AwardSource | None = None) -> DataFrame:
+    """Alaska's scoped count, dollars and dollar share by recipient."""
     return share_breakdown(_focus_state(spark, base_dir, source), ["recipient_name"])
 
 
 def state_program_titles(spark: SparkSession, base_dir: str,
                          source: AwardSource | None = None) -> DataFrame:
+    """Alaska's scoped count and dollars by program and award title."""
     return breakdown(_focus_state(spark, base_dir, source), ["cfda_program_title", "award_title"])
 
 
@@ -239,11 +258,13 @@ def _native_programs(spark: SparkSession, base_dir: str,
 
 def program_set_state_share(spark: SparkSession, base_dir: str,
                             source: AwardSource | None = None) -> DataFrame:
+    """Count, dollars and share by state for the two tribal and native programs."""
     return share_breakdown(_native_programs(spark, base_dir, source), ["state"])
 
 
 def program_set_by_state(spark: SparkSession, base_dir: str,
                          source: AwardSource | None = None) -> DataFrame:
+    """Count and dollars by program and state for the two tribal and native programs."""
     return breakdown(_native_programs(spark, base_dir, source), ["cfda_program_title", "state"])
 
 

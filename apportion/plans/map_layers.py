@@ -27,6 +27,7 @@ MAP_CLASSES = 5
 
 def map_layer_frame(boundaries: DataFrame, codes: DataFrame, scorecard: DataFrame,
                     measure: str = "dollars_percase", n: int = MAP_CLASSES) -> DataFrame:
+    """Contiguous-state outlines with the scorecard attached and classes added."""
     states = jurisdiction_order_frame(codes).select("state")
     shapes = (keep_keys(boundaries, states, "STUSPS", "state")
               .where(~F.col("STUSPS").isin(*NON_CONTIGUOUS)))
@@ -36,12 +37,14 @@ def map_layer_frame(boundaries: DataFrame, codes: DataFrame, scorecard: DataFram
 
 def grant_map_layer(spark: SparkSession, base_dir: str,
                     source: AwardSource | None = None) -> DataFrame:
+    """Map table of the grant scorecard, classed by dollars per case."""
     return map_layer_frame(read_table(spark, base_dir, "boundaries"),
                            read_table(spark, base_dir, "codes"),
                            grant_scorecard_frame(spark, base_dir, source))
 
 
 def fund_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map table of the fund scorecard, classed by dollars per case."""
     return map_layer_frame(read_table(spark, base_dir, "boundaries"),
                            read_table(spark, base_dir, "codes"),
                            fund_scorecard_frame(spark, base_dir))

@@ -34,6 +34,7 @@ def indicator_scan(indicators: DataFrame, variable: str, geography: str, survey:
 
 
 def prepare_population_frame(indicators: DataFrame, year: int = POPULATION_YEAR) -> DataFrame:
+    """State population of one year with normalised names, Puerto Rico removed."""
     est = indicator_scan(indicators, TOTAL_POPULATION, "state", POPULATION_SURVEY, year,
                          "censuspop2018")
     named = est.withColumn("name", normalize_key("name"))
@@ -46,6 +47,7 @@ def code_crosswalk_frame(codes: DataFrame) -> DataFrame:
 
 
 def population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state population table from the stored survey estimates."""
     return prepare_population_frame(read_table(spark, base_dir, "indicators"))
 
 
@@ -56,6 +58,7 @@ def prepare_population(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def code_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per jurisdiction code with its lower-cased name."""
     return code_crosswalk_frame(read_table(spark, base_dir, "codes"))
 
 

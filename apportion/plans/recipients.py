@@ -64,4 +64,5 @@ def resolve_recipients(awards: DataFrame, name: str = "recipient_name",
 
 
 def recipient_name_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Organisation of every recipient spelling in the cleaned awards."""
     return resolve_recipients(cleaned_awards(spark, base_dir))

@@ -77,6 +77,7 @@ def _denominators(spark: SparkSession, base_dir: str):
 
 def grant_scorecard_frame(spark: SparkSession, base_dir: str,
                           source: AwardSource | None = None) -> DataFrame:
+    """Scorecard of scoped grant dollars per state."""
     return scorecard_frame(scoped_by_state(spark, base_dir, source), *_denominators(spark, base_dir))
 
 
@@ -88,6 +89,7 @@ def fund_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fund_scorecard_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scorecard of fund dollars of the 50 states and DC."""
     return scorecard_frame(fund_totals(spark, base_dir), *_denominators(spark, base_dir))
 
 

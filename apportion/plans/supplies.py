@@ -61,6 +61,7 @@ def merge_deliveries_frame(deliveries: DataFrame, cases: DataFrame) -> DataFrame
 
 
 def merged_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery lines with case counts and cases per 100,000."""
     cases = prepare_cases_frame(read_table(spark, base_dir, "case_counts"))
     return merge_deliveries_frame(read_table(spark, base_dir, "deliveries"), cases)
 
@@ -132,6 +133,7 @@ def merge_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_cases_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery lines that got no case count from the name join."""
     return unmatched_frame(merged_deliveries(spark, base_dir))
 
 
