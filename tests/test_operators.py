@@ -173,3 +173,52 @@ def test_column_operations(spark):
     assert move_to_front(df, ["c"]).columns == ["c", "a_bycases100k", "b_bycases100K", "d_rank"]
     with pytest.raises(ValueError):
         drop_columns(df, ["missing"])
+
+
+def _hot_awards(spark, n=9000):
+    """Made-up award rows where one state and one recipient hold a third of the rows."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(n):
+        hot = i % 3 == 0
+        state = "NY" if hot else rng.choice(["AK", "DC", "OH", "UT", None])
+        recipient = "BIG HOSPITAL" if hot else f"R{rng.randint(0, 300)}"
+        amount = None if rng.random() < 0.01 else Decimal(rng.randint(-500, 5000)) / 4
+        rows.append((state, recipient, amount))
+    return rows, spark.createDataFrame(rows, "state string, recipient_name string, award_amount decimal(18,2)")
+
+
+def test_totals_survive_hot_keys_and_repartitioning(spark):
+    rows, df = _hot_awards(spark)
+    expected = {}
+    for state, _, amount in rows:
+        n, total, missing = expected.get(state, (0, Decimal(0), False))
+        expected[state] = (n + 1, total + (amount or 0), missing or amount is None)
+    want = {k: (n, None if missing else t) for k, (n, t, missing) in expected.items()}
+    for frame in (df, df.repartition(13), df.repartition(5, "state")):
+        got = {r.state: (r.num_records, r.total_dollars) for r in breakdown(frame, ["state"]).collect()}
+        assert got == want
+
+
+def test_top_k_with_a_hot_group(spark):
+    rows, df = _hot_awards(spark)
+    totals = breakdown(df, ["state", "recipient_name"], skip_nulls=True, sort=False)
+    got = {(r.state, r.recipient_name): r.rank for r in top_k_per_group(totals, ["state"], "total_dollars", 3).collect()}
+    sums = {}
+    for state, rec, amount in rows:
+        if amount is not None:
+            sums[(state, rec)] = sums.get((state, rec), Decimal(0)) + amount
+    want = {}
+    for (state, rec), t in sums.items():
+        rank = 1 + sum(1 for (s2, _), t2 in sums.items() if s2 == state and t2 > t)
+        if rank <= 3:
+            want[(state, rec)] = rank
+    assert got == want
+
+
+def test_left_join_to_unique_keys_keeps_rows(spark):
+    from apportion.operators import join_on
+
+    left = spark.range(500).select((F.col("id") % 37).alias("k"), F.col("id"))
+    right = spark.range(37).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    assert join_on(left, right, [("k", "k")], "left").count() == 500
