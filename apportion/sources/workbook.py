@@ -23,11 +23,17 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+import apportion
 from apportion.functions.headers import unique_headers
 
+# The decoder runs on executors; shipping this package's code with the task
+# means executors need only pandas, not an installed copy of the library.
+cloudpickle.register_pickle_by_value(apportion)
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
