@@ -7,9 +7,10 @@ legal-form words, and collapses spaces.  Names with the same key are one
 organisation; its display name is the spelling used on the most award rows
 (ties to the smallest text).
 
-Everything is built-in expressions and partial aggregations: variants are
-counted per (key, name) before the shuffle, and the display name is chosen
-with ``min_by`` inside the aggregation rather than by sorting a group.
+Everything is built-in expressions and partial aggregations: award rows are
+first reduced to one row per spelling, the key is computed on those, and the
+display name is chosen with ``min_by`` inside the aggregation rather than by
+sorting a group.
 """
 
 from __future__ import annotations
@@ -46,11 +47,12 @@ def resolve_recipients(awards: DataFrame, name: str = "recipient_name",
     display name, number of spellings, records and dollars of the whole
     organisation.  Dollar totals skip missing amounts.
     """
+    # Totals per spelling first; the key is then computed once per spelling.
     variants = (awards.where(F.col(name).isNotNull())
-                .withColumn("organisation_key", organisation_key(name))
-                .groupBy("organisation_key", name)
+                .groupBy(name)
                 .agg(F.count(F.lit(1)).alias("name_records"),
-                     F.sum(amount).alias("name_dollars")))
+                     F.sum(amount).alias("name_dollars"))
+                .withColumn("organisation_key", organisation_key(name)))
     orgs = variants.groupBy("organisation_key").agg(
         F.min_by(F.col(name), F.struct(-F.col("name_records"), F.col(name))).alias("organisation"),
         F.count(F.lit(1)).alias("spellings"),
