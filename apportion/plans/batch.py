@@ -58,6 +58,7 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
     save("grant_scorecard_by_agency", scorecards.grant_scorecard_by_agency(spark, base_dir, source))
     save("fund_scorecard", scorecards.fund_scorecard_frame(spark, base_dir))
     save("fund_facility_scorecard", scorecards.fund_facility_scorecard(spark, base_dir))
+    save("scorecard_rank_changes", scorecards.scorecard_rank_changes(spark, base_dir, source))
     save("grant_map_layer", map_layers.grant_map_layer(spark, base_dir, source))
     save("fund_map_layer", map_layers.fund_map_layer(spark, base_dir))
 

@@ -159,6 +159,39 @@ def fund_facility_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
                          "dollars_per_facility_rank", "facilities_per_100k_rank", "pop_rank")
 
 
+def scorecard_rank_changes(spark: SparkSession, base_dir: str,
+                           source: AwardSource | None = None) -> DataFrame:
+    """Per state, how the grant and the fund scorecards rank it differently.
+
+    A state ranked high on grant dollars per case but low on fund dollars
+    per case received the two streams of money on different terms.  Rows of
+    one scorecard with the same id and case count are identical, so each
+    scorecard is reduced to distinct rows and the two are paired on
+    ``(geoid, casecount)``; a state in only one scorecard is left out.
+    ``*_rank_change`` is the fund rank minus the grant rank (positive: the
+    state ranks lower on the fund).
+    """
+    measures = ["geoid", "state_name", "casecount", "censuspop2018",
+                "dollars_percase", "dollars_percase_rank",
+                "dollars_percapita", "dollars_percapita_rank"]
+    grant = grant_scorecard_frame(spark, base_dir, source).select(*measures).distinct()
+    fund = fund_scorecard_frame(spark, base_dir).select(*measures).distinct()
+    g, f = grant.alias("g"), fund.alias("f")
+    cond = (F.col("g.geoid").eqNullSafe(F.col("f.geoid"))
+            & F.col("g.casecount").eqNullSafe(F.col("f.casecount")))
+    paired = g.join(f, cond)
+    return paired.select(
+        F.col("g.geoid").alias("geoid"), F.col("g.state_name").alias("state_name"),
+        F.col("g.casecount").alias("casecount"), F.col("g.censuspop2018").alias("censuspop2018"),
+        F.col("g.dollars_percase_rank").alias("grant_percase_rank"),
+        F.col("f.dollars_percase_rank").alias("fund_percase_rank"),
+        (F.col("f.dollars_percase_rank") - F.col("g.dollars_percase_rank")).alias("percase_rank_change"),
+        F.col("g.dollars_percapita_rank").alias("grant_percapita_rank"),
+        F.col("f.dollars_percapita_rank").alias("fund_percapita_rank"),
+        (F.col("f.dollars_percapita_rank") - F.col("g.dollars_percapita_rank"))
+        .alias("percapita_rank_change"))
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _scorecard_ctes(totals_sql: str) -> str:
@@ -232,3 +265,16 @@ FROM r"""
 
 
 FUND_FACILITY_SCORECARD_SQL = _facility_sql()
+
+SCORECARD_RANK_CHANGES_SQL = f"""
+WITH g AS (SELECT DISTINCT geoid, state_name, casecount, censuspop2018, dollars_percase_rank,
+                  dollars_percapita_rank FROM ({GRANT_SCORECARD_SQL})),
+f AS (SELECT DISTINCT geoid, state_name, casecount, censuspop2018, dollars_percase_rank,
+             dollars_percapita_rank FROM ({FUND_SCORECARD_SQL}))
+SELECT g.geoid, g.state_name, g.casecount, g.censuspop2018,
+       g.dollars_percase_rank AS grant_percase_rank, f.dollars_percase_rank AS fund_percase_rank,
+       f.dollars_percase_rank - g.dollars_percase_rank AS percase_rank_change,
+       g.dollars_percapita_rank AS grant_percapita_rank, f.dollars_percapita_rank AS fund_percapita_rank,
+       f.dollars_percapita_rank - g.dollars_percapita_rank AS percapita_rank_change
+FROM g JOIN f ON g.geoid IS NOT DISTINCT FROM f.geoid AND g.casecount IS NOT DISTINCT FROM f.casecount
+"""
