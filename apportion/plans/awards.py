@@ -346,11 +346,13 @@ AMOUNT_TEXTS_SQL = ("SELECT text, " + AMOUNT_SQL.format(t="text") + " AS amount
 DATE_TEXTS_SQL = ("SELECT text, " + date_sql("text") + " AS date FROM "
                   "(SELECT DISTINCT action_date AS text FROM awards WHERE action_date IS NOT NULL)")
 AWARD_PARSE_AUDIT_SQL = f"""
-SELECT award_number, state, award_amount, action_date, bad_amount, bad_date FROM (
-  SELECT award_number, state, award_amount, action_date,
-         ({_blank_sql('award_amount')} IS NOT NULL AND {AMOUNT_SQL.format(t=_blank_sql('award_amount'))} IS NULL) AS bad_amount,
-         ({_blank_sql('action_date')} IS NOT NULL AND {date_sql(_blank_sql('action_date'))} IS NULL) AS bad_date
-  FROM awards)
+WITH t AS (SELECT award_number, state, award_amount, action_date,
+                  {_blank_sql('award_amount')} AS amount_text, {_blank_sql('action_date')} AS date_text
+           FROM awards),
+p AS (SELECT *, (amount_text IS NOT NULL AND {AMOUNT_SQL.format(t='amount_text')} IS NULL) AS bad_amount,
+                (date_text IS NOT NULL AND {date_sql('date_text')} IS NULL) AS bad_date
+      FROM t)
+SELECT award_number, state, award_amount, action_date, bad_amount, bad_date FROM p
 WHERE bad_amount OR bad_date
 """
 
