@@ -8,6 +8,7 @@ from apportion.functions.text import (
     blank_to_null,
     contains_word,
     normalize_key,
+    remove_first,
     trim_space,
     yes_no_flag,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "normalize_key",
     "rate_per",
     "ratio",
+    "remove_first",
     "round_half_away",
     "trim_space",
     "unique_headers",

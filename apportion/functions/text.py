@@ -40,6 +40,11 @@ def blank_to_null(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) ->
     return F.when(~c.isin(*tokens), c)
 
 
+def remove_first(c: Column | str, pattern: str) -> Column:
+    """Remove only the first match of a regular expression (later ones stay)."""
+    return F.regexp_replace(_col(c), f"(?s)^(.*?)(?:{pattern})(.*)$", "$1$2")
+
+
 def contains_word(c: Column | str, word: str, ignore_case: bool = False) -> Column:
     """Substring test, optionally after full Unicode upper-casing.
 

@@ -32,7 +32,13 @@ from apportion.operators.joins import (
     unmatched_rows,
 )
 from apportion.operators.ranking import rank_descending, rank_descending_distributed, rank_spread
-from apportion.operators.scope import apply_exclusions, first_keys_in_order, keep_keys, keyword_screen
+from apportion.operators.scope import (
+    apply_exclusions,
+    first_keys_in_order,
+    first_rows,
+    keep_keys,
+    keyword_screen,
+)
 from apportion.operators.sketches import approx_distinct_by, approx_quantiles_by
 from apportion.operators.topk import top_k_per_group
 
@@ -47,6 +53,7 @@ __all__ = [
     "drop_matching",
     "duplicate_rows",
     "first_keys_in_order",
+    "first_rows",
     "flagged_share",
     "join_boundaries",
     "join_inner_mapped",

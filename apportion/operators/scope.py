@@ -18,19 +18,26 @@ from apportion.functions.text import contains_word
 from apportion.operators.joins import semi_scope
 
 
-def first_keys_in_order(df: DataFrame, key: str, order_col: str, n: int,
+def first_keys_in_order(df: DataFrame, key: str, order_col: str, n: int | None,
                         ordinal: str = "ordinal") -> DataFrame:
     """The first ``n`` distinct keys by their smallest ``order_col``.
 
     Ties are broken by the key.  The result has ``key``, ``order_col`` and a
     1-based ``ordinal``; the ordinal window runs over at most ``n`` rows.
+    With ``n=None`` every distinct key is returned, sorted, without ordinal.
     """
     firsts = (df.where(F.col(key).isNotNull())
               .groupBy(key).agg(F.min(order_col).alias(order_col))
-              .orderBy(F.col(order_col).asc_nulls_last(), F.col(key))
-              .limit(n))
+              .orderBy(F.col(order_col).asc_nulls_last(), F.col(key)))
+    if n is None:
+        return firsts
     w = Window.orderBy(F.col(order_col).asc_nulls_last(), F.col(key))
-    return firsts.withColumn(ordinal, F.row_number().over(w).cast("int"))
+    return firsts.limit(n).withColumn(ordinal, F.row_number().over(w).cast("int"))
+
+
+def first_rows(df: DataFrame, order: list[str], n: int = 6) -> DataFrame:
+    """The first ``n`` rows in the given key order (a global top-n)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, key: str, keys_key: str | None = None) -> DataFrame:

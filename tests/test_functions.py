@@ -176,3 +176,11 @@ date_text = st.one_of(
 def test_dates_match_reference(spark, texts):
     got = [r[0] for r in one_col(spark, texts).select(date_from_text("v")).collect()]
     assert got == [_date_reference(t) for t in texts]
+
+
+def test_remove_first_match_only(spark):
+    from apportion.functions import remove_first
+
+    got = [r[0] for r in one_col(spark, ["-$1,234", "$-7$", "none", None]).select(
+        remove_first("v", r"\$")).collect()]
+    assert got == ["-1,234", "-7$", "none", None]

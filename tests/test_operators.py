@@ -222,3 +222,12 @@ def test_left_join_to_unique_keys_keeps_rows(spark):
     left = spark.range(500).select((F.col("id") % 37).alias("k"), F.col("id"))
     right = spark.range(37).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     assert join_on(left, right, [("k", "k")], "left").count() == 500
+
+
+def test_first_rows_and_all_keys_in_order(spark):
+    from apportion.operators import first_rows
+
+    df = spark.createDataFrame([(i % 4, str(9 - i)) for i in range(10)], "k int, code string")
+    assert [r.code for r in first_rows(df, ["code"], 3).collect()] == ["0", "1", "2"]
+    keys = first_keys_in_order(df, "k", "code", None)
+    assert [r.k for r in keys.collect()] == [1, 0, 3, 2]
