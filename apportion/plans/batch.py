@@ -56,6 +56,7 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
     save("prepare_population", population.population(spark, base_dir))
     save("grant_scorecard", scorecards.grant_scorecard_frame(spark, base_dir, source))
     save("grant_scorecard_by_agency", scorecards.grant_scorecard_by_agency(spark, base_dir, source))
+    save("grant_scorecard_by_program", scorecards.grant_scorecard_by_program(spark, base_dir, source))
     save("fund_scorecard", scorecards.fund_scorecard_frame(spark, base_dir))
     save("fund_facility_scorecard", scorecards.fund_facility_scorecard(spark, base_dir))
     save("scorecard_rank_changes", scorecards.scorecard_rank_changes(spark, base_dir, source))

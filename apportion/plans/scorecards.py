@@ -22,8 +22,9 @@ from apportion.functions.arith import ratio
 from apportion.operators.joins import join_inner_mapped, join_inner_using
 from apportion.operators.ranking import rank_descending, rank_spread
 from apportion.operators.scope import keep_keys
-from apportion.plans.awards import AwardSource, jurisdiction_order_frame
-from apportion.plans.grant_reports import scoped_by_state, scoped_by_state_agency
+from apportion.operators.aggregate import breakdown
+from apportion.plans.awards import AwardSource, award_source, jurisdiction_order_frame
+from apportion.plans.grant_reports import scoped_by_state
 from apportion.plans.population import code_crosswalk_frame, population
 from apportion.plans.supplies import prepare_cases_frame
 from apportion.session import new_run_dir
@@ -111,23 +112,39 @@ def fund_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return _export(spark, fund_scorecard_frame(spark, base_dir), "fund_scorecard")
 
 
+def _per_person_within(spark: SparkSession, base_dir: str, group: str,
+                       source: AwardSource | None) -> DataFrame:
+    """Scoped dollars per person for each ``group`` value and state, ranked
+    among states within the group (at most one row per state per group)."""
+    scoped = award_source(spark, base_dir, source).scoped()
+    totals = breakdown(scoped, ["state", group], sort=False).select("state", group, "total_dollars")
+    crosswalk = code_crosswalk_frame(read_table(spark, base_dir, "codes"))
+    named = join_inner_using(totals, crosswalk, "state")
+    joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
+                               "state_name", "name")
+    rated = joined.withColumn("dollars_percapita", ratio("total_dollars", "censuspop2018"))
+    ranked = rank_descending(rated, {"rank": "dollars_percapita"}, partition_by=[group])
+    return ranked.select(group, "state", "total_dollars", "censuspop2018", "dollars_percapita", "rank")
+
+
 def grant_scorecard_by_agency(spark: SparkSession, base_dir: str,
                               source: AwardSource | None = None) -> DataFrame:
     """Dollars per person for each agency and state, ranked within the agency.
 
     Each agency's window holds at most one row per state.
     """
-    totals = scoped_by_state_agency(spark, base_dir, source).select("state", "opdiv", "total_dollars")
-    crosswalk = code_crosswalk_frame(read_table(spark, base_dir, "codes"))
-    named = join_inner_using(totals, crosswalk, "state")
-    joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
-                               "state_name", "name")
-    rated = joined.withColumn("dollars_percapita", ratio("total_dollars", "censuspop2018"))
-    ranked = rank_descending(rated, {"rank": "dollars_percapita"}, partition_by=["opdiv"])
-    return ranked.select("opdiv", "state", "total_dollars", "censuspop2018",
-                         "dollars_percapita", "rank")
+    return _per_person_within(spark, base_dir, "opdiv", source)
 
 
+def grant_scorecard_by_program(spark: SparkSession, base_dir: str,
+                               source: AwardSource | None = None) -> DataFrame:
+    """Dollars per person for each program and state, ranked within the program.
+
+    Shows which states a program favours relative to their population; each
+    program's window holds at most one row per state.
+    """
+    return _per_person_within(spark, base_dir, "cfda_program_title", source)
+
 
 def fund_facility_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fund dollars per facility paid and facilities per 100,000 people, ranked.
@@ -227,22 +244,23 @@ GRANT_SCORECARD_SQL = GRANT_SCORECARD_CTES_SQL + " SELECT * FROM card"
 FUND_SCORECARD_SQL = FUND_SCORECARD_CTES_SQL + " SELECT * FROM card"
 
 
-def _by_agency_sql() -> str:
+def _per_person_within_sql(group: str) -> str:
     from apportion.plans.awards import SCOPE_CTES_SQL
     from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
     from apportion.plans.supplies import rank_sql, ratio_sql
 
     return f"""{SCOPE_CTES_SQL},
-t AS (SELECT state, opdiv, CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END
-             AS DECIMAL(28,2)) AS total_dollars FROM scoped GROUP BY state, opdiv),
+t AS (SELECT state, {group}, CAST(CASE WHEN count(award_amount) = count(*) THEN sum(award_amount) END
+             AS DECIMAL(28,2)) AS total_dollars FROM scoped GROUP BY state, {group}),
 xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}),
-r AS (SELECT t.opdiv, t.state, t.total_dollars, p.censuspop2018,
+r AS (SELECT t.{group}, t.state, t.total_dollars, p.censuspop2018,
              {ratio_sql('t.total_dollars', 'p.censuspop2018')} AS dollars_percapita
       FROM t JOIN xw x ON t.state = x.state JOIN pop p ON x.state_name = p.name)
-SELECT *, {rank_sql('dollars_percapita', 'opdiv')} AS rank FROM r"""
+SELECT *, {rank_sql('dollars_percapita', group)} AS rank FROM r"""
 
 
-GRANT_SCORECARD_BY_AGENCY_SQL = _by_agency_sql()
+GRANT_SCORECARD_BY_AGENCY_SQL = _per_person_within_sql("opdiv")
+GRANT_SCORECARD_BY_PROGRAM_SQL = _per_person_within_sql("cfda_program_title")
 
 
 def _facility_sql() -> str:

@@ -41,6 +41,7 @@ CASES = [
     (scorecards.fund_facility_scorecard, scorecards.FUND_FACILITY_SCORECARD_SQL),
     (supplies.supply_totals_by_kind, supplies.SUPPLY_TOTALS_BY_KIND_SQL),
     (scorecards.scorecard_rank_changes, scorecards.SCORECARD_RANK_CHANGES_SQL),
+    (scorecards.grant_scorecard_by_program, scorecards.GRANT_SCORECARD_BY_PROGRAM_SQL),
 ] + [
     (getattr(grant_reports, name), getattr(grant_reports, name.upper() + "_SQL"))
     for name in ["awards_by_agency", "awards_by_agency_program", "awards_by_agency_title",
