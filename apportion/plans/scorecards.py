@@ -15,14 +15,14 @@ bounded by the number of jurisdictions - so it runs in one task by design.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.arith import ratio
 from apportion.operators.joins import join_inner_mapped, join_inner_using
 from apportion.operators.ranking import rank_descending, rank_spread
 from apportion.operators.scope import keep_keys
-from apportion.operators.aggregate import breakdown
+from apportion.operators.aggregate import breakdown, strict_sum
 from apportion.plans.awards import AwardSource, award_source, jurisdiction_order_frame
 from apportion.plans.grant_reports import scoped_by_state
 from apportion.plans.population import code_crosswalk_frame, population
@@ -209,6 +209,42 @@ def scorecard_rank_changes(spark: SparkSession, base_dir: str,
         .alias("percapita_rank_change"))
 
 
+def grant_concentration(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
+    """How evenly scoped grant dollars follow population (a Lorenz table).
+
+    One row per state with a name and a population, ordered from the least
+    to the most dollars per person (ties by state).  Each row has its share
+    of all population and of all dollars, and the running totals of both
+    shares in that order: if money followed population exactly, the two
+    running shares would be equal on every row.  Amounts whose text does not
+    parse are left out of the dollar totals (``award_parse_audit`` lists
+    them), so one bad row does not blank a state.  The running window covers
+    at most one row per state.
+    """
+    scoped = award_source(spark, base_dir, source).scoped()
+    totals = breakdown(scoped, ["state"], skip_nulls=True, sort=False).select("state", "total_dollars")
+    named = join_inner_using(totals, code_crosswalk_frame(read_table(spark, base_dir, "codes")), "state")
+    joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
+                               "state_name", "name")
+    rated = joined.withColumn("dollars_percapita", ratio("total_dollars", "censuspop2018"))
+    pop_total = rated.agg(F.struct(strict_sum("censuspop2018").alias("t"))).scalar().getField("t")
+    dollar_total = rated.agg(F.struct(strict_sum("total_dollars").alias("t"))).scalar().getField("t")
+    order = [F.col("dollars_percapita").asc_nulls_last(), F.col("state")]
+    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = rated.withColumns({
+        "population_share": F.try_divide(F.col("censuspop2018").cast("double"), pop_total.cast("double")),
+        "dollar_share": F.try_divide(F.col("total_dollars").cast("double"), dollar_total.cast("double")),
+        "cumulative_population_share": F.try_divide(
+            F.sum("censuspop2018").over(running).cast("double"), pop_total.cast("double")),
+        "cumulative_dollar_share": F.try_divide(
+            F.sum("total_dollars").over(running).cast("double"), dollar_total.cast("double")),
+    })
+    return shares.select("state", "state_name", "censuspop2018", "total_dollars", "dollars_percapita",
+                         "population_share", "dollar_share", "cumulative_population_share",
+                         "cumulative_dollar_share").orderBy(*order)
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _scorecard_ctes(totals_sql: str) -> str:
@@ -296,3 +332,30 @@ SELECT g.geoid, g.state_name, g.casecount, g.censuspop2018,
        f.dollars_percapita_rank - g.dollars_percapita_rank AS percapita_rank_change
 FROM g JOIN f ON g.geoid IS NOT DISTINCT FROM f.geoid AND g.casecount IS NOT DISTINCT FROM f.casecount
 """
+
+
+def _concentration_sql() -> str:
+    from apportion.plans.awards import SCOPE_CTES_SQL
+    from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
+    from apportion.plans.supplies import ratio_sql
+
+    strict = "CASE WHEN count({c}) = count(*) THEN sum({c}) END"
+    return f"""{SCOPE_CTES_SQL},
+t AS (SELECT state, CAST(sum(award_amount) AS DECIMAL(28,2)) AS total_dollars FROM scoped GROUP BY state),
+xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}),
+r AS (SELECT t.state, x.state_name, p.censuspop2018, t.total_dollars,
+             {ratio_sql('t.total_dollars', 'p.censuspop2018')} AS dollars_percapita
+      FROM t JOIN xw x ON t.state = x.state JOIN pop p ON x.state_name = p.name),
+tot AS (SELECT {strict.format(c='censuspop2018')} AS pop_total, {strict.format(c='total_dollars')} AS dollar_total
+        FROM r)
+SELECT state, state_name, censuspop2018, total_dollars, dollars_percapita,
+       CAST(censuspop2018 AS DOUBLE) / CAST(pop_total AS DOUBLE) AS population_share,
+       CAST(total_dollars AS DOUBLE) / CAST(dollar_total AS DOUBLE) AS dollar_share,
+       CAST(sum(censuspop2018) OVER w AS DOUBLE) / CAST(pop_total AS DOUBLE) AS cumulative_population_share,
+       CAST(sum(total_dollars) OVER w AS DOUBLE) / CAST(dollar_total AS DOUBLE) AS cumulative_dollar_share
+FROM r, tot
+WINDOW w AS (ORDER BY dollars_percapita ASC NULLS LAST, state ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+GRANT_CONCENTRATION_SQL = _concentration_sql()
