@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from apportion.plans import grant_reports, map_layers, population, scorecards, supplies
+from apportion.plans import award_history, grant_reports, map_layers, population, scorecards, supplies
 from apportion.plans.awards import AwardSource, cleaned_awards, jurisdiction_order
 from apportion.session import new_run_dir
 from apportion.sources.tables import export_report, read_stage, write_stage
@@ -60,6 +60,9 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
     save("fund_scorecard", scorecards.fund_scorecard_frame(spark, base_dir))
     save("fund_facility_scorecard", scorecards.fund_facility_scorecard(spark, base_dir))
     save("scorecard_rank_changes", scorecards.scorecard_rank_changes(spark, base_dir, source))
+    save("grant_concentration", scorecards.grant_concentration(spark, base_dir, source))
+    save("award_amendment_chains", award_history.award_amendment_chains(spark, base_dir, source))
+    save("late_award_entries", award_history.late_award_entries(spark, base_dir, source))
     save("grant_map_layer", map_layers.grant_map_layer(spark, base_dir, source))
     save("fund_map_layer", map_layers.fund_map_layer(spark, base_dir))
 

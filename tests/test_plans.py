@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from apportion.plans import awards, grant_reports, map_layers, population, scorecards, supplies
+from apportion.plans import award_history, awards, grant_reports, map_layers, population, scorecards, supplies
 
 TABLES = ["awards", "deliveries", "case_counts", "fund", "indicators", "codes", "boundaries"]
 
@@ -42,6 +42,9 @@ CASES = [
     (supplies.supply_totals_by_kind, supplies.SUPPLY_TOTALS_BY_KIND_SQL),
     (scorecards.scorecard_rank_changes, scorecards.SCORECARD_RANK_CHANGES_SQL),
     (scorecards.grant_scorecard_by_program, scorecards.GRANT_SCORECARD_BY_PROGRAM_SQL),
+    (scorecards.grant_concentration, scorecards.GRANT_CONCENTRATION_SQL),
+    (award_history.award_amendment_chains, award_history.AWARD_AMENDMENT_CHAINS_SQL),
+    (award_history.late_award_entries, award_history.LATE_AWARD_ENTRIES_SQL),
 ] + [
     (getattr(grant_reports, name), getattr(grant_reports, name.upper() + "_SQL"))
     for name in ["awards_by_agency", "awards_by_agency_program", "awards_by_agency_title",
