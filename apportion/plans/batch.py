@@ -28,7 +28,7 @@ AWARD_REPORTS = (
     "scoped_by_state_agency", "scoped_by_month", "state_program_share", "state_title_share",
     "state_recipient_share", "state_program_titles", "program_set_state_share",
     "program_set_by_state", "top_recipients_by_state", "approx_recipients_by_state",
-    "award_amount_quantiles_by_agency",
+    "award_amount_quantiles_by_agency", "recipient_concentration_by_state",
 )
 
 # Scorecards exported as shareable CSV as well.

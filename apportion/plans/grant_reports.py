@@ -299,6 +299,38 @@ def award_amount_quantiles_by_agency(spark: SparkSession, base_dir: str,
                                {"p50": 0.5, "p90": 0.9})
 
 
+def recipient_concentration_by_state(spark: SparkSession, base_dir: str,
+                                     source: AwardSource | None = None) -> DataFrame:
+    """How concentrated each state's scoped dollars are among its recipients."""
+    return recipient_concentration_frame(award_source(spark, base_dir, source).scoped())
+
+
+def recipient_concentration_frame(awards: DataFrame) -> DataFrame:
+    """Recipient concentration per state of the given award rows.
+
+    Recipients are compared by exact name (a missing name is one recipient)
+    and count when their net scoped dollars, missing amounts skipped, are
+    positive.  Per state: the number of such recipients, their dollars, the
+    largest recipient's share and the Herfindahl index (the sum of squared
+    shares: 1 when one recipient gets everything, 1/n for n equal ones).
+    Two grouped aggregations, both pre-aggregated before their shuffle.
+    """
+    totals = (breakdown(awards, ["state", "recipient_name"], count_name=None, skip_nulls=True, sort=False)
+              .where(F.col("total_dollars") > 0))
+    d = F.col("total_dollars").cast("double")
+    per_state = totals.groupBy("state").agg(
+        F.count(F.lit(1)).alias("recipients"),
+        F.sum("total_dollars").alias("total_dollars"),
+        F.max(d).alias("__top"),
+        F.sum(d * d).alias("__squares"))
+    whole = F.col("total_dollars").cast("double")
+    return (per_state.select(
+                "state", "recipients", "total_dollars",
+                (F.col("__top") / whole).alias("top_recipient_share"),
+                (F.col("__squares") / (whole * whole)).alias("hhi"))
+            .orderBy(F.col("hhi").desc(), F.col("state").asc_nulls_last()))
+
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _quoted(values) -> str:
@@ -385,3 +417,16 @@ r AS (SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY total_dollars DESC
       FROM t WHERE total_dollars IS NOT NULL)
 SELECT * FROM r WHERE rank <= {TOP_RECIPIENTS}
 """
+RECIPIENT_CONCENTRATION_BY_STATE_SQL = SCOPE_CTES_SQL + """
+, t AS (SELECT state, recipient_name, sum(award_amount) AS total_dollars
+        FROM scoped GROUP BY state, recipient_name),
+p AS (SELECT * FROM t WHERE total_dollars > 0),
+s AS (SELECT state, count(*) AS recipients, sum(total_dollars) AS total_dollars,
+             max(CAST(total_dollars AS DOUBLE)) AS top,
+             sum(CAST(total_dollars AS DOUBLE) * CAST(total_dollars AS DOUBLE)) AS squares
+      FROM p GROUP BY state)
+SELECT state, recipients, total_dollars,
+       top / CAST(total_dollars AS DOUBLE) AS top_recipient_share,
+       squares / (CAST(total_dollars AS DOUBLE) * CAST(total_dollars AS DOUBLE)) AS hhi
+FROM s
+"""

@@ -30,3 +30,37 @@ def test_spellings_resolve_to_one_organisation(spark):
     assert acme.organisation_dollars == Decimal(1 + 2 + 3 + 4 + 5)
     assert got["Bay & Sons Co"].organisation_key == got["BAY AND SONS"].organisation_key
     assert got["Inc"].organisation_key == "INC"
+
+
+def test_recipient_concentration_matches_a_brute_force_fold(spark):
+    from collections import defaultdict
+
+    from apportion.plans.grant_reports import recipient_concentration_frame
+
+    # Made-up award rows: one recipient with most of a state's rows, a net
+    # negative recipient, a recipient with only unparsed amounts, a missing
+    # name, a missing state and a state whose recipients net to nothing.
+    rows = ([("NY", "Big Hospital", Decimal("10.00"))] * 40
+            + [("NY", "Small Clinic", Decimal("100.00")), ("NY", None, Decimal("50.00")),
+               ("NY", "Refund Only", Decimal("-30.00")), ("NY", "Unparsed", None),
+               ("AK", "One", Decimal("5.00")), ("AK", "One", None),
+               (None, "Nowhere", Decimal("1.00")), ("DC", "Gone", Decimal("-1.00"))])
+    df = spark.createDataFrame(rows, "state string, recipient_name string, award_amount decimal(18,2)")
+    nets = defaultdict(list)
+    for state, name, amount in rows:
+        nets[(state, name)].append(amount)
+    per_state = defaultdict(list)
+    for (state, _), amounts in nets.items():
+        known = [a for a in amounts if a is not None]
+        if known and sum(known) > 0:
+            per_state[state].append(float(sum(known)))
+    got = {r.state: r for r in recipient_concentration_frame(df).collect()}
+    assert set(got) == set(per_state) == {"NY", "AK", None}
+    for state, totals in per_state.items():
+        whole = sum(totals)
+        r = got[state]
+        assert r.recipients == len(totals)
+        assert float(r.total_dollars) == whole
+        assert abs(r.top_recipient_share - max(totals) / whole) < 1e-12
+        assert abs(r.hhi - sum((t / whole) ** 2 for t in totals)) < 1e-12
+    assert got["AK"].hhi == 1.0
