@@ -17,7 +17,7 @@ largest first, ties by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.text import contains_word, yes_no_flag
@@ -222,6 +222,36 @@ def scoped_by_month(spark: SparkSession, base_dir: str,
             .orderBy(F.col("action_month").asc_nulls_last()))
 
 
+def state_monthly_cumulative(spark: SparkSession, base_dir: str,
+                             source: AwardSource | None = None) -> DataFrame:
+    """Per state and month: scoped count, dollars and running dollars."""
+    return monthly_cumulative_frame(award_source(spark, base_dir, source).scoped())
+
+
+def monthly_cumulative_frame(awards: DataFrame) -> DataFrame:
+    """How fast money reached each state, month by month.
+
+    One row per (state, calendar month of the action date); undated actions
+    form a null month that comes last.  ``total_dollars`` sums the parsed
+    amounts (missing ones skipped, null if none parse); ``cumulative_dollars``
+    runs over the state's months in order and ``cumulative_share`` divides
+    it by the state's total, so the last row of a state is 1.  Rows are
+    aggregated to (state, month) before the running window, which is
+    partitioned by state and so covers a few dozen rows per state.
+    """
+    rows = awards.withColumn("action_month", F.trunc("action_date", "month"))
+    monthly = breakdown(rows, ["state", "action_month"], skip_nulls=True, sort=False)
+    by_state = Window.partitionBy("state")
+    running = by_state.orderBy(F.col("action_month").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cumulative = F.sum("total_dollars").over(running)
+    whole = F.sum("total_dollars").over(by_state)
+    return (monthly.select(
+                "state", "action_month", "num_records", "total_dollars",
+                cumulative.alias("cumulative_dollars"),
+                F.try_divide(cumulative.cast("double"), whole.cast("double")).alias("cumulative_share"))
+            .orderBy(F.col("state").asc_nulls_last(), F.col("action_month").asc_nulls_last()))
+
 def _focus_state(spark: SparkSession, base_dir: str,
                  source: AwardSource | None = None) -> DataFrame:
     return award_source(spark, base_dir, source).scoped(where=text_equals("state", FOCUS_STATE))
@@ -430,3 +460,15 @@ SELECT state, recipients, total_dollars,
        squares / (CAST(total_dollars AS DOUBLE) * CAST(total_dollars AS DOUBLE)) AS hhi
 FROM s
 """
+STATE_MONTHLY_CUMULATIVE_SQL = SCOPE_CTES_SQL + """
+, m AS (SELECT state, date_trunc('month', action_date)::DATE AS action_month,
+               CAST(count(*) AS BIGINT) AS num_records, sum(award_amount) AS total_dollars
+        FROM scoped GROUP BY 1, 2)
+SELECT state, action_month, num_records, total_dollars,
+       sum(total_dollars) OVER (PARTITION BY state ORDER BY action_month NULLS LAST
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_dollars,
+       CAST(sum(total_dollars) OVER (PARTITION BY state ORDER BY action_month NULLS LAST
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / CAST(sum(total_dollars) OVER (PARTITION BY state) AS DOUBLE) AS cumulative_share
+FROM m
+"""

@@ -64,3 +64,44 @@ def test_recipient_concentration_matches_a_brute_force_fold(spark):
         assert abs(r.top_recipient_share - max(totals) / whole) < 1e-12
         assert abs(r.hhi - sum((t / whole) ** 2 for t in totals)) < 1e-12
     assert got["AK"].hhi == 1.0
+
+
+def test_monthly_cumulative_matches_a_brute_force_fold(spark):
+    import datetime
+    from collections import defaultdict
+
+    from apportion.plans.grant_reports import monthly_cumulative_frame
+
+    d = datetime.date
+    # Made-up award rows: a hot month, an undated action, an unparsed
+    # amount, a negative amendment, a missing state and months out of order.
+    rows = ([("NY", d(2020, 4, 3), Decimal("1.00"))] * 30
+            + [("NY", d(2020, 4, 30), None), ("NY", d(2020, 3, 1), Decimal("10.00")),
+               ("NY", None, Decimal("5.00")), ("NY", d(2021, 1, 9), Decimal("-4.00")),
+               ("AK", d(2020, 6, 1), None), ("AK", d(2020, 5, 1), Decimal("2.50")),
+               (None, d(2020, 5, 2), Decimal("7.00"))])
+    df = spark.createDataFrame(rows, "state string, action_date date, award_amount decimal(18,2)")
+    groups = defaultdict(list)
+    for state, date, amount in rows:
+        groups[(state, None if date is None else date.replace(day=1))].append(amount)
+    want = []
+    for state in {k[0] for k in groups}:
+        months = sorted((m for s, m in groups if s == state), key=lambda m: (m is None, m))
+        totals = []
+        for m in months:
+            known = [a for a in groups[(state, m)] if a is not None]
+            totals.append(sum(known) if known else None)
+        whole = sum(t for t in totals if t is not None)
+        running = Decimal(0)
+        seen = False
+        for m, t in zip(months, totals):
+            if t is not None:
+                running += t
+                seen = True
+            cum = running if seen else None
+            share = None if cum is None else float(cum) / float(whole)
+            want.append((state, m, len(groups[(state, m)]), t, cum, share))
+    got = [tuple(r) for r in monthly_cumulative_frame(df).collect()]
+    key = lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or d(1, 1, 1))
+    assert got == sorted(want, key=key)
+    assert [r for r in got if r[0] == "NY"][-1][5] == 1.0
