@@ -59,8 +59,8 @@ def multiset_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
     cols = current.columns
     tagged = (current.select(*cols, F.lit(True).alias("__have"))
               .unionByName(incoming.select(*cols, F.lit(False).alias("__have"))))
+    # Copies to add: +1 per copy in the new export, -1 per copy already loaded.
     counts = tagged.groupBy(*cols).agg(
-        F.count_if(F.col("__have")).alias("__n_have"),
-        F.count_if(~F.col("__have")).alias("__n_new"))
-    extra = counts.select(*cols, (F.col("__n_new") - F.col("__n_have")).alias("__extra"))
+        F.sum(F.when(F.col("__have"), F.lit(-1)).otherwise(F.lit(1))).alias("__extra"))
+    extra = counts.select(*cols, "__extra")
     return current.unionByName(_replicate(extra, "__extra"))
