@@ -15,14 +15,14 @@ bounded by the number of jurisdictions - so it runs in one task by design.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.arith import ratio
 from apportion.operators.joins import join_inner_mapped, join_inner_using
 from apportion.operators.ranking import rank_descending, rank_spread
 from apportion.operators.scope import keep_keys
-from apportion.operators.aggregate import breakdown, strict_sum
+from apportion.operators.aggregate import breakdown
 from apportion.plans.awards import AwardSource, award_source, jurisdiction_order_frame
 from apportion.plans.grant_reports import scoped_by_state
 from apportion.plans.population import code_crosswalk_frame, population
@@ -209,6 +209,11 @@ def scorecard_rank_changes(spark: SparkSession, base_dir: str,
         .alias("percapita_rank_change"))
 
 
+def _strict_total(column: str, window) -> Column:
+    """Sum over the window; null if any value in it is null."""
+    c = F.col(column)
+    return F.when(F.count(c).over(window) == F.count(F.lit(1)).over(window), F.sum(c).over(window))
+
 def grant_concentration(spark: SparkSession, base_dir: str,
                         source: AwardSource | None = None) -> DataFrame:
     """How evenly scoped grant dollars follow population (a Lorenz table).
@@ -228,8 +233,11 @@ def grant_concentration(spark: SparkSession, base_dir: str,
     joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
                                "state_name", "name")
     rated = joined.withColumn("dollars_percapita", ratio("total_dollars", "censuspop2018"))
-    pop_total = rated.agg(F.struct(strict_sum("censuspop2018").alias("t"))).scalar().getField("t")
-    dollar_total = rated.agg(F.struct(strict_sum("total_dollars").alias("t"))).scalar().getField("t")
+    # Totals over all rows from a window rather than scalar subqueries, so
+    # the award scan and joins run once; the rows are at most one per state.
+    everything = Window.partitionBy()
+    pop_total = _strict_total("censuspop2018", everything)
+    dollar_total = _strict_total("total_dollars", everything)
     order = [F.col("dollars_percapita").asc_nulls_last(), F.col("state")]
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shares = rated.withColumns({
