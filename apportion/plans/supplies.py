@@ -185,13 +185,15 @@ def supply_totals_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     sums = [F.sum(col).alias(item) for item, col in SUPPLY_ITEMS.items()]
     kinds = lines.groupBy("state_or_local").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("censuspop2010").alias("censuspop2010"), *sums)
-    shares = {}
-    for item in SUPPLY_ITEMS:
-        total = kinds.agg(F.struct(F.sum(item).alias("total"),
-                                   *[F.max(c).alias(c) for c in kinds.columns if c != item])
-                          ).scalar().getField("total")
-        shares[f"{item}_pct"] = F.try_divide(F.lit(100.0) * F.col(item).cast("double"),
-                                             total.cast("double"))
+    # All item totals in one scalar subquery; it keeps every column of
+    # ``kinds`` referenced so its plan matches the main one and Spark reuses
+    # the grouped shuffle.
+    others = [c for c in kinds.columns if c not in SUPPLY_ITEMS]
+    totals = kinds.agg(F.struct(*[F.sum(item).alias(item) for item in SUPPLY_ITEMS],
+                                *[F.max(c).alias(c) for c in others])).scalar()
+    shares = {f"{item}_pct": F.try_divide(F.lit(100.0) * F.col(item).cast("double"),
+                                          totals.getField(item).cast("double"))
+              for item in SUPPLY_ITEMS}
     return kinds.withColumns(shares).orderBy(F.col("state_or_local").asc_nulls_last())
 
 
