@@ -74,4 +74,5 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
     save("supply_scorecard", supplies.supply_scorecard_frame(merged))
     save("supply_rank_matrix", supplies.supply_rank_matrix_frame(merged))
     save("supply_totals_by_kind", supplies.supply_totals_by_kind(spark, base_dir))
+    save("supply_case_gap", supplies.case_gap_frame(merged))
     return saved

@@ -116,6 +116,42 @@ def supply_rank_matrix_frame(merged: DataFrame) -> DataFrame:
     return ranked.select("name", "casecount", "censuspop2010", *specs)
 
 
+# Items compared with a split of deliveries in proportion to case counts.
+GAP_ITEMS = {"n95": "n95_respirators", "vent": "ventilator"}
+
+
+def case_gap_frame(merged: DataFrame) -> DataFrame:
+    """Units delivered against a split in proportion to case counts.
+
+    States and localities are compared only with their own kind (the
+    normalised ``state_or_local``; a missing kind is its own group).  Within
+    a kind, the lines with a case count share the units delivered to them in
+    proportion to their cases: ``case_share`` is a line's share of those
+    cases, ``<item>_expected`` its proportional units and ``<item>_gap`` the
+    units delivered above (positive) or below (negative) that.  Missing item
+    values are skipped in the pools; lines without a case count keep their
+    row with no share, expectation or gap.
+
+    The per-kind pools are a grouped aggregation joined back by kind, so
+    adaptive execution can broadcast them once their real size is known
+    instead of gathering a large kind into one window task.
+    """
+    lines = merged.withColumn("state_or_local", normalize_key("state_or_local"))
+    pools = (lines.where(F.col("casecount").isNotNull())
+             .groupBy("state_or_local")
+             .agg(F.sum("casecount").alias("__cases"),
+                  *[F.sum(column).alias(f"__{item}") for item, column in GAP_ITEMS.items()]))
+    joined = join_on(lines, pools, [("state_or_local", "state_or_local")], "left")
+    share = F.try_divide(F.col("casecount").cast("double"), F.col("__cases").cast("double"))
+    out = joined.withColumn("case_share", share)
+    cols = ["name", "state_or_local", "casecount", "case_share"]
+    for item, column in GAP_ITEMS.items():
+        expected = F.col(f"__{item}").cast("double") * F.col("case_share")
+        out = out.withColumns({f"{item}_expected": expected,
+                               f"{item}_gap": F.col(column).cast("double") - expected})
+        cols += [column, f"{item}_expected", f"{item}_gap"]
+    return out.select(*cols)
+
 # --- jobs -----------------------------------------------------------------
 
 def prepare_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,6 +191,10 @@ def supply_rank_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return matrix
 
 
+def supply_case_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Respirators and ventilators delivered above or below a case-proportional split."""
+    return case_gap_frame(merged_deliveries(spark, base_dir))
+
 def deliveries_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised delivery names held by more than one line (they multiply joins)."""
     names = read_table(spark, base_dir, "deliveries").select(normalize_key("name").alias("name"))
@@ -293,3 +333,17 @@ SUPPLY_TOTALS_BY_KIND_SQL = (
                 for item in SUPPLY_ITEMS)
     + " FROM k"
 )
+
+SUPPLY_CASE_GAP_SQL = f"""
+WITH m AS ({MERGE_DELIVERIES_SQL}),
+l AS (SELECT * REPLACE ({key_sql('state_or_local')} AS state_or_local) FROM m),
+p AS (SELECT state_or_local, sum(casecount) AS pc, sum(n95_respirators) AS pn, sum(ventilator) AS pv
+      FROM l WHERE casecount IS NOT NULL GROUP BY state_or_local),
+s AS (SELECT l.*, CAST(l.casecount AS DOUBLE) / NULLIF(CAST(p.pc AS DOUBLE), 0) AS case_share,
+             CAST(p.pn AS DOUBLE) AS pn, CAST(p.pv AS DOUBLE) AS pv
+      FROM l LEFT JOIN p ON l.state_or_local IS NOT DISTINCT FROM p.state_or_local)
+SELECT name, state_or_local, casecount, case_share,
+       n95_respirators, pn * case_share AS n95_expected, CAST(n95_respirators AS DOUBLE) - pn * case_share AS n95_gap,
+       ventilator, pv * case_share AS vent_expected, CAST(ventilator AS DOUBLE) - pv * case_share AS vent_gap
+FROM s
+"""
