@@ -90,3 +90,30 @@ def flagged_share(df: DataFrame, flag: Column, flag_name: str, amount: str = "aw
     grouped = (df.withColumn(flag_name, flag)
                .groupBy(flag_name).agg(strict_sum(amount).alias(total_name)))
     return with_share(grouped, total_name, share_name).orderBy(F.col(flag_name).asc_nulls_last())
+
+
+def concentration_by(df: DataFrame, group: str, member: str, amount: str = "award_amount",
+                     count_name: str = "members", total_name: str = "total_dollars") -> DataFrame:
+    """How concentrated each group's amount is among its members.
+
+    Members are compared exactly (a missing value is one member) and count
+    when their net amount, missing amounts skipped, is positive.  Per group:
+    the number of such members, their total, the largest member's share and
+    the Herfindahl index (the sum of squared shares: 1 when one member gets
+    everything, 1/n for n equal ones).  Two grouped aggregations, each
+    pre-aggregated on the map side, so a group or member holding most rows
+    reaches each shuffle as one row per task.
+    """
+    per_member = (df.groupBy(group, member).agg(F.sum(amount).alias("__net"))
+                  .where(F.col("__net") > 0))
+    d = F.col("__net").cast("double")
+    per_group = per_member.groupBy(group).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.sum("__net").alias(total_name),
+        F.max(d).alias("__top"),
+        F.sum(d * d).alias("__squares"))
+    whole = F.col(total_name).cast("double")
+    return per_group.select(
+        group, count_name, total_name,
+        (F.col("__top") / whole).alias("top_share"),
+        (F.col("__squares") / (whole * whole)).alias("hhi"))

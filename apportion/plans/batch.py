@@ -29,7 +29,7 @@ AWARD_REPORTS = (
     "state_recipient_share", "state_program_titles", "program_set_state_share",
     "program_set_by_state", "top_recipients_by_state", "approx_recipients_by_state",
     "award_amount_quantiles_by_agency", "recipient_concentration_by_state",
-    "state_monthly_cumulative",
+    "state_monthly_cumulative", "program_state_reach",
 )
 
 # Scorecards exported as shareable CSV as well.

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.text import contains_word, yes_no_flag
-from apportion.operators.aggregate import breakdown, flagged_share, share_breakdown, value_counts
+from apportion.operators.aggregate import (
+    breakdown,
+    concentration_by,
+    flagged_share,
+    share_breakdown,
+    value_counts,
+)
 from apportion.operators.scope import keyword_screen
 from apportion.operators.sketches import approx_distinct_by, approx_quantiles_by
 from apportion.operators.topk import top_k_per_group
@@ -338,29 +344,31 @@ def recipient_concentration_by_state(spark: SparkSession, base_dir: str,
 def recipient_concentration_frame(awards: DataFrame) -> DataFrame:
     """Recipient concentration per state of the given award rows.
 
-    Recipients are compared by exact name (a missing name is one recipient)
-    and count when their net scoped dollars, missing amounts skipped, are
-    positive.  Per state: the number of such recipients, their dollars, the
-    largest recipient's share and the Herfindahl index (the sum of squared
-    shares: 1 when one recipient gets everything, 1/n for n equal ones).
-    Two grouped aggregations, both pre-aggregated before their shuffle.
+    Recipients count when their net dollars (missing amounts skipped) are
+    positive; see :func:`concentration_by`.  Most concentrated states first.
     """
-    totals = (breakdown(awards, ["state", "recipient_name"], count_name=None, skip_nulls=True, sort=False)
-              .where(F.col("total_dollars") > 0))
-    d = F.col("total_dollars").cast("double")
-    per_state = totals.groupBy("state").agg(
-        F.count(F.lit(1)).alias("recipients"),
-        F.sum("total_dollars").alias("total_dollars"),
-        F.max(d).alias("__top"),
-        F.sum(d * d).alias("__squares"))
-    whole = F.col("total_dollars").cast("double")
-    return (per_state.select(
-                "state", "recipients", "total_dollars",
-                (F.col("__top") / whole).alias("top_recipient_share"),
-                (F.col("__squares") / (whole * whole)).alias("hhi"))
+    out = concentration_by(awards, "state", "recipient_name", count_name="recipients")
+    return (out.withColumnRenamed("top_share", "top_recipient_share")
             .orderBy(F.col("hhi").desc(), F.col("state").asc_nulls_last()))
 
 
+def program_state_reach(spark: SparkSession, base_dir: str,
+                        source: AwardSource | None = None) -> DataFrame:
+    """How widely each program's scoped dollars spread over the states."""
+    return program_reach_frame(award_source(spark, base_dir, source).scoped())
+
+
+def program_reach_frame(awards: DataFrame) -> DataFrame:
+    """Per program: states with positive net dollars, their total, the top
+    state's share and the Herfindahl index of state shares.
+
+    A program whose money goes to one state has an index of 1; one spread
+    evenly over n states has 1/n.  Most concentrated programs first.
+    """
+    out = concentration_by(awards, "cfda_program_title", "state", count_name="states")
+    return (out.withColumnRenamed("top_share", "top_state_share")
+            .orderBy(F.col("hhi").desc(), F.col("cfda_program_title").asc_nulls_last()))
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _quoted(values) -> str:
@@ -472,3 +480,15 @@ SELECT state, action_month, num_records, total_dollars,
          / CAST(sum(total_dollars) OVER (PARTITION BY state) AS DOUBLE) AS cumulative_share
 FROM m
 """
+
+PROGRAM_STATE_REACH_SQL = SCOPE_CTES_SQL + """
+, t AS (SELECT cfda_program_title, state, sum(award_amount) AS net FROM scoped GROUP BY 1, 2),
+p AS (SELECT * FROM t WHERE net > 0),
+s AS (SELECT cfda_program_title, count(*) AS states, sum(net) AS total_dollars,
+             max(CAST(net AS DOUBLE)) AS top, sum(CAST(net AS DOUBLE) * CAST(net AS DOUBLE)) AS squares
+      FROM p GROUP BY cfda_program_title)
+SELECT cfda_program_title, states, total_dollars,
+       top / CAST(total_dollars AS DOUBLE) AS top_state_share,
+       squares / (CAST(total_dollars AS DOUBLE) * CAST(total_dollars AS DOUBLE)) AS hhi
+FROM s
+"""

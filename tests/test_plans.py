@@ -57,7 +57,8 @@ CASES = [
                  "scoped_by_state_agency", "scoped_by_month", "state_program_share",
                  "state_title_share", "state_recipient_share", "state_program_titles",
                  "program_set_state_share", "program_set_by_state", "top_recipients_by_state",
-                 "recipient_concentration_by_state", "state_monthly_cumulative"]
+                 "recipient_concentration_by_state", "state_monthly_cumulative",
+                 "program_state_reach"]
 ]
 
 
