@@ -105,3 +105,38 @@ def test_monthly_cumulative_matches_a_brute_force_fold(spark):
     key = lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or d(1, 1, 1))
     assert got == sorted(want, key=key)
     assert [r for r in got if r[0] == "NY"][-1][5] == 1.0
+
+
+def test_program_reach_matches_a_brute_force_fold(spark):
+    from collections import defaultdict
+
+    from apportion.plans.grant_reports import program_reach_frame
+
+    # Made-up award rows: a program paid almost all in one state, a state
+    # netting to a refund, a missing state, an unparsed amount and a missing
+    # program name.
+    rows = ([("P1", "NY", Decimal("5.00"))] * 50
+            + [("P1", "AK", Decimal("1.00")), ("P1", "DC", Decimal("-2.00")), ("P1", None, Decimal("3.00")),
+               ("P2", "AK", Decimal("4.00")), ("P2", "HI", Decimal("4.00")), ("P2", "HI", None),
+               (None, "NY", Decimal("9.00")), ("P3", "TX", Decimal("-1.00"))])
+    df = spark.createDataFrame(rows, "cfda_program_title string, state string, award_amount decimal(18,2)")
+    nets = defaultdict(list)
+    for program, state, amount in rows:
+        nets[(program, state)].append(amount)
+    per_program = defaultdict(list)
+    for (program, _), amounts in nets.items():
+        known = [a for a in amounts if a is not None]
+        if known and sum(known) > 0:
+            per_program[program].append(float(sum(known)))
+    out = program_reach_frame(df).collect()
+    got = {r.cfda_program_title: r for r in out}
+    assert set(got) == set(per_program) == {"P1", "P2", None}
+    for program, totals in per_program.items():
+        whole = sum(totals)
+        r = got[program]
+        assert r.states == len(totals)
+        assert float(r.total_dollars) == whole
+        assert abs(r.top_state_share - max(totals) / whole) < 1e-12
+        assert abs(r.hhi - sum((t / whole) ** 2 for t in totals)) < 1e-12
+    assert got["P2"].hhi == 0.5
+    assert [r.hhi for r in out] == sorted((r.hhi for r in out), reverse=True)
