@@ -62,6 +62,7 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
     save("fund_facility_scorecard", scorecards.fund_facility_scorecard(spark, base_dir))
     save("scorecard_rank_changes", scorecards.scorecard_rank_changes(spark, base_dir, source))
     save("grant_concentration", scorecards.grant_concentration(spark, base_dir, source))
+    save("hospital_grants_vs_fund", scorecards.hospital_grants_vs_fund(spark, base_dir, source))
     save("award_amendment_chains", award_history.award_amendment_chains(spark, base_dir, source))
     save("late_award_entries", award_history.late_award_entries(spark, base_dir, source))
     save("grant_map_layer", map_layers.grant_map_layer(spark, base_dir, source))

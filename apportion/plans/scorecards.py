@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.arith import ratio
-from apportion.operators.joins import join_inner_mapped, join_inner_using
+from apportion.functions.text import contains_word
+from apportion.operators.joins import join_inner_mapped, join_inner_using, join_on
 from apportion.operators.ranking import rank_descending, rank_spread
 from apportion.operators.scope import keep_keys
 from apportion.operators.aggregate import breakdown
@@ -253,6 +254,55 @@ def grant_concentration(spark: SparkSession, base_dir: str,
                          "cumulative_dollar_share").orderBy(*order)
 
 
+# Word in a program title that marks a hospital program (any case).
+HOSPITAL_KEYWORD = "HOSPITAL"
+
+
+def hospital_grants_vs_fund(spark: SparkSession, base_dir: str,
+                            source: AwardSource | None = None) -> DataFrame:
+    """Hospital program grants beside hospital fund payments, per state.
+
+    Two federal streams paid hospitals: grants of programs whose title names
+    hospitals, and the hospital fund.  For each state in scope that has a
+    name and a population: the fund's facilities and dollars, the scoped
+    hospital-program grant records and dollars (missing amounts skipped; a
+    state without such grants has 0 records and 0 dollars), both per person
+    with their ranks, the gap between the two ranks and grant dollars per
+    fund dollar.  Grants are aggregated per state before the join, so the
+    ranking windows cover at most one row per state.
+    """
+    scoped = award_source(spark, base_dir, source).scoped()
+    hospital = scoped.where(contains_word("cfda_program_title", HOSPITAL_KEYWORD, ignore_case=True))
+    grants = breakdown(hospital, ["state"], count_name="grant_records", total_name="grant_dollars",
+                       skip_nulls=True, sort=False)
+    fund = read_table(spark, base_dir, "fund")
+    codes = read_table(spark, base_dir, "codes")
+    in_scope = keep_keys(fund, jurisdiction_order_frame(codes).select("state"), "state").select(
+        "state", "num_facilities", F.col("total_dollars").alias("fund_dollars"))
+    named = join_inner_using(in_scope, code_crosswalk_frame(codes), "state")
+    joined = join_inner_mapped(named, population(spark, base_dir).select("name", "censuspop2018"),
+                               "state_name", "name")
+    paired = join_on(joined, grants, [("state", "state")], "left")
+    found = F.col("grant_records").isNotNull()
+    filled = paired.withColumns({
+        "grant_records": F.coalesce(F.col("grant_records"), F.lit(0).cast("bigint")),
+        "grant_dollars": F.when(found, F.col("grant_dollars")).otherwise(F.lit(0).cast("decimal(28,2)")),
+    })
+    rated = filled.withColumns({
+        "grant_dollars_percapita": ratio("grant_dollars", "censuspop2018"),
+        "fund_dollars_percapita": ratio("fund_dollars", "censuspop2018"),
+        "grant_per_fund_dollar": ratio("grant_dollars", "fund_dollars"),
+    })
+    ranked = rank_descending(rated, {
+        "grant_percapita_rank": "grant_dollars_percapita",
+        "fund_percapita_rank": "fund_dollars_percapita",
+    })
+    spread = rank_spread(ranked, {"rank_gap": ("grant_percapita_rank", "fund_percapita_rank")})
+    return spread.select("state", "state_name", "censuspop2018", "num_facilities", "fund_dollars",
+                         "grant_records", "grant_dollars", "fund_dollars_percapita",
+                         "grant_dollars_percapita", "fund_percapita_rank", "grant_percapita_rank",
+                         "rank_gap", "grant_per_fund_dollar")
+
 # --- reference SQL (DuckDB, over the input tables as views) -----------------
 
 def _scorecard_ctes(totals_sql: str) -> str:
@@ -367,3 +417,35 @@ WINDOW w AS (ORDER BY dollars_percapita ASC NULLS LAST, state ROWS BETWEEN UNBOU
 
 
 GRANT_CONCENTRATION_SQL = _concentration_sql()
+
+
+def _hospital_sql() -> str:
+    from apportion.plans.awards import SCOPE_CTES_SQL
+    from apportion.plans.population import CODE_CROSSWALK_SQL, PREPARE_POPULATION_SQL
+    from apportion.plans.supplies import rank_sql, ratio_sql
+
+    return f"""{SCOPE_CTES_SQL},
+xw AS ({CODE_CROSSWALK_SQL}), pop AS ({PREPARE_POPULATION_SQL}),
+g AS (SELECT state, count(*) AS grant_records, sum(award_amount) AS grant_dollars FROM scoped
+      WHERE contains(upper(cfda_program_title), '{HOSPITAL_KEYWORD}') GROUP BY state),
+j AS (SELECT f.state, x.state_name, p.censuspop2018, f.num_facilities, f.total_dollars AS fund_dollars,
+             CASE WHEN g.grant_records IS NULL THEN 0 ELSE g.grant_records END AS grant_records,
+             CASE WHEN g.grant_records IS NULL THEN CAST(0 AS DECIMAL(28,2)) ELSE g.grant_dollars END
+               AS grant_dollars
+      FROM fund f JOIN xw x ON f.state = x.state JOIN pop p ON x.state_name = p.name
+      LEFT JOIN g ON f.state = g.state
+      WHERE f.state IN (SELECT state FROM codes51)),
+r AS (SELECT *, {ratio_sql('fund_dollars', 'censuspop2018')} AS fund_dollars_percapita,
+                {ratio_sql('grant_dollars', 'censuspop2018')} AS grant_dollars_percapita,
+                {ratio_sql('grant_dollars', 'fund_dollars')} AS grant_per_fund_dollar
+      FROM j),
+k AS (SELECT *, {rank_sql('fund_dollars_percapita')} AS fund_percapita_rank,
+                {rank_sql('grant_dollars_percapita')} AS grant_percapita_rank
+      FROM r)
+SELECT state, state_name, censuspop2018, num_facilities, fund_dollars, grant_records, grant_dollars,
+       fund_dollars_percapita, grant_dollars_percapita, fund_percapita_rank, grant_percapita_rank,
+       abs(grant_percapita_rank - fund_percapita_rank) AS rank_gap, grant_per_fund_dollar
+FROM k"""
+
+
+HOSPITAL_GRANTS_VS_FUND_SQL = _hospital_sql()

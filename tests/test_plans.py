@@ -44,6 +44,7 @@ CASES = [
     (scorecards.grant_scorecard_by_program, scorecards.GRANT_SCORECARD_BY_PROGRAM_SQL),
     (scorecards.grant_concentration, scorecards.GRANT_CONCENTRATION_SQL),
     (supplies.supply_case_gap, supplies.SUPPLY_CASE_GAP_SQL),
+    (scorecards.hospital_grants_vs_fund, scorecards.HOSPITAL_GRANTS_VS_FUND_SQL),
     (award_history.award_amendment_chains, award_history.AWARD_AMENDMENT_CHAINS_SQL),
     (award_history.late_award_entries, award_history.LATE_AWARD_ENTRIES_SQL),
 ] + [
