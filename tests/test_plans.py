@@ -150,3 +150,14 @@ def test_scope_filters_reach_the_scan(spark, data_dir):
     plan = _plan(grant_reports.state_program_share(spark, os.path.join(data_dir, "sf0.01")))
     assert "EqualTo(state,AK)" in plan
     assert "Not(EqualTo(opdiv,NIH))" in plan
+
+
+def test_hospital_grants_are_part_of_scoped_grants(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    hospital = scorecards.hospital_grants_vs_fund(spark, base).collect()
+    scoped = {r.state: r.num_records for r in grant_reports.scoped_by_state(spark, base).collect()}
+    assert hospital and any(r.grant_records > 0 for r in hospital)
+    for r in hospital:
+        assert r.grant_records <= scoped.get(r.state, 0)
+        if r.grant_percapita_rank is not None and r.fund_percapita_rank is not None:
+            assert r.rank_gap == abs(r.grant_percapita_rank - r.fund_percapita_rank)
