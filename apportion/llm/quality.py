@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from apportion.llm.common import bounded_sample, fold
 from apportion.sources.tables import read_table
@@ -59,7 +60,7 @@ def text_features(text: str | None) -> list[float]:
             len(_CLEAN_END.findall(data)) / n, np.log1p(n / len(lines)), 1 - len(set(lines)) / len(lines), letters / size]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def features_of(texts: pd.Series) -> pd.Series:
     return pd.Series([text_features(text) for text in texts])
 

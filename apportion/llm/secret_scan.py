@@ -16,6 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from apportion.llm.common import staged
 from apportion.sources.tables import read_table
@@ -28,7 +29,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _BARE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 
-_SPAN = "array<struct<start:int,kind:int,end:int,value:long>>"
+_SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("kind", IntegerType()),
+                               StructField("end", IntegerType()), StructField("value", LongType())]))
 
 
 def candidates(text: str | None) -> list[tuple[int, int, int, int]]:
@@ -47,7 +49,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, int]]:
     return [(start, kind, end, xxhash.xxh3_64_intdigest(value) - 2**63) for start, kind, end, value in sorted(found)]
 
 
-@F.pandas_udf(_SPAN)
+@F.pandas_udf(_SPANS)
 def _candidates(texts: pd.Series) -> pd.Series:
     return pd.Series([candidates(text) for text in texts])
 
