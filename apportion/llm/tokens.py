@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import tiktoken
 
@@ -19,8 +18,7 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Tokenizer of a rank file's content, built once per worker process."""
+    """Tokenizer of a rank file's content; build it once per task."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
