@@ -72,13 +72,21 @@ def clean_header(text: str) -> str:
 
 
 def unique_headers(headers: list[str]) -> list[str]:
-    """Clean a header row, suffixing repeats ``_2``, ``_3`` in column order."""
+    """Clean a header row, suffixing repeats ``_2``, ``_3`` in column order.
+
+    A number that another column already has is passed over, so no name is
+    ever given twice.
+    """
     seen: dict[str, int] = {}
-    out = []
+    out: list[str] = []
     for h in headers:
         name = clean_header(h)
         seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+        free = name if seen[name] == 1 else f"{name}_{seen[name]}"
+        while free in out:
+            seen[name] += 1
+            free = f"{name}_{seen[name]}"
+        out.append(free)
     return out
 
 

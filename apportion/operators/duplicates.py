@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies generated per output task when a merge adds many copies of one row.
-COPIES_PER_CHUNK = 100_000
+# Copies of one row that a merge generates in one place.
+COPIES_PER_CHUNK = 1000
 
 
 def duplicate_rows(df: DataFrame, copies_name: str = "copies", min_copies: int = 2) -> DataFrame:
@@ -30,21 +30,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def _replicate(df: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit each row ``copies`` times.
 
-    Rows needing at most ``chunk`` copies expand where they are.  A row
-    needing more is first cut into chunks that are shuffled to different
-    tasks, so one row repeated very many times is expanded in parallel.
+    Copies are made in chunks that are first dealt to all tasks, so one row
+    repeated very many times is expanded in parallel.
     """
     cols = [c for c in df.columns if c != copies]
-    wanted = df.where(F.col(copies) > 0)
-    few = wanted.where(F.col(copies) <= chunk)
-    many = wanted.where(F.col(copies) > chunk)
-    chunks = many.withColumn("__chunk", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / chunk).cast("bigint"))))
-    spread = chunks.repartition("__chunk", *cols).withColumn(
-        copies, F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * chunk))
-    parts = few.select(*cols, copies).unionByName(spread.select(*cols, copies))
-    return (parts.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies))))
-            .select(*cols))
+    last = F.floor((F.col(copies) - 1) / chunk).cast("bigint")
+    chunks = (df.where(F.col(copies) > 0)
+              .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+              .repartition("__chunk", *cols))
+    here = F.least(F.lit(chunk).cast("bigint"), F.col(copies) - F.col("__chunk") * chunk)
+    return (chunks.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("bigint"), here))).select(*cols))
 
 
 def multiset_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:

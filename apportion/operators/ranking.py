@@ -8,10 +8,10 @@ get no rank.  Two plans compute the same numbers:
   whose size is bounded by the number of jurisdictions (scorecards rank at
   most one row per state) or for partitions of such a size.
 * :func:`rank_descending_distributed` never gathers a table into one task.
-  It counts rows per distinct value, cuts the value range into buckets at
-  approximate quantiles, takes running counts within each bucket and adds
-  the counts of all larger buckets.  A value held by a third of all rows is
-  one pre-aggregated row, and the buckets are balanced by distinct values.
+  It counts rows per distinct value, deals the values to range partitions,
+  takes running counts within each and adds the counts of all larger ones.
+  A value held by a third of all rows is one pre-aggregated row, and the
+  partitions are balanced by distinct values.
   Use it for tables that grow with the data.
 """
 
@@ -23,7 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apportion.session import work_dir
+from apportion.session import new_run_dir
+from apportion.sources.tables import read_stage, write_stage
+
+# A value on more than one in this many rows is joined by broadcast.
+HEAVY_SHARE = 1000
 
 
 def rankable(df: DataFrame, column: str) -> Column:
@@ -46,29 +50,18 @@ def rank_descending(df: DataFrame, specs: Mapping[str, str],
     return df.withColumns(ranks)
 
 
-# Upper bound on rank buckets: each distinct value is compared with every cut.
-MAX_BUCKETS = 1024
-
-
-def _bucket_count(spark) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(partitions, MAX_BUCKETS))
-
-
-def rank_descending_distributed(df: DataFrame, specs: Mapping[str, str],
-                                buckets: int | None = None,
-                                accuracy: int = 10_000) -> DataFrame:
+def rank_descending_distributed(df: DataFrame, specs: Mapping[str, str]) -> DataFrame:
     """Same result as :func:`rank_descending` without a single-task window.
 
     The input is checkpointed to the shared checkpoint folder first, so that
     the row ids used to put ranks back on their rows are stable if a task is
-    recomputed after an executor is lost.
+    recomputed after an executor is lost.  The counts per value are saved once
+    in range order, so every later step sees the same buckets.
     """
     if not specs:
         return df
     spark = df.sparkSession
-    work_dir(spark)
-    buckets = buckets or _bucket_count(spark)
+    folder = new_run_dir(spark, "ranks")
     rid = "__rid"
     base = df.withColumn(rid, F.monotonically_increasing_id()).checkpoint(eager=True)
 
@@ -79,38 +72,33 @@ def rank_descending_distributed(df: DataFrame, specs: Mapping[str, str],
             .select(rid, "e.metric", "e.value")
             .where(F.col("value").isNotNull()))
 
-    # Rows per distinct value (partial aggregation absorbs hot values).
-    counts = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Rows per distinct value (partial aggregation absorbs hot values); a
+    # bucket is one range partition of the values.
+    counts = read_stage(spark, write_stage(
+        long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("metric", "value").withColumn("bucket", F.spark_partition_id()), f"{folder}/counts"))
 
-    # Bucket cuts at approximate quantiles of the distinct values, per metric:
-    # a handful of rows per metric, so broadcasting them is bounded.
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy("metric").agg(
-        (F.percentile_approx("value", probs, accuracy) if probs
-         else F.array().cast("array<double>")).alias("cuts"))
-    bucketed = (counts.join(F.broadcast(cuts), "metric")
-                .withColumn("bucket", F.size(F.filter("cuts", lambda c: c > F.col("value"))))
-                .drop("cuts"))
-
-    # Rows above each value inside its bucket.
+    # Rows above each value inside its bucket, and in all buckets of larger values.
     within = Window.partitionBy("metric", "bucket").orderBy(F.col("value").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    bucketed = bucketed.withColumn("above_in_bucket", F.coalesce(F.sum("n").over(within), F.lit(0)))
-
-    # Rows in all buckets of larger values: metrics x buckets rows.
-    bucket_sizes = bucketed.groupBy("metric", "bucket").agg(F.sum("n").alias("bucket_rows"))
-    before = Window.partitionBy("metric").orderBy("bucket") \
+    before = Window.partitionBy("metric").orderBy(F.col("bucket").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_sizes.withColumn(
-        "above_buckets", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0))
-    ).drop("bucket_rows")
-
-    lookup = (bucketed.join(F.broadcast(offsets), ["metric", "bucket"])
-              .select("metric", "value",
-                      (F.lit(1) + F.col("above_buckets") + F.col("above_in_bucket"))
-                      .cast("bigint").alias("rank")))
-
-    ranked = long.join(lookup, ["metric", "value"])
+    offsets = (counts.groupBy("metric", "bucket").agg(F.sum("n").alias("rows"))
+               .withColumn("above", F.coalesce(F.sum("rows").over(before), F.lit(0))).drop("rows"))
+    lookup = read_stage(spark, write_stage(
+        counts.withColumn("nearer", F.coalesce(F.sum("n").over(within), F.lit(0))).join(offsets, ["metric", "bucket"])
+        .select("metric", "value", "n", (F.lit(1) + F.col("above") + F.col("nearer")).cast("bigint").alias("rank")),
+        f"{folder}/ranks"))
+
+    # A value held by more than its share of rows would send them all to one
+    # task of the join.  At most HEAVY_SHARE values per metric are that frequent,
+    # so they are broadcast and their rows stay where they are.
+    heavy = F.col("n") > F.lit(base.count() / HEAVY_SHARE)
+    frequent = lookup.where(heavy).select("metric", "value", F.col("rank").alias("frequent_rank"))
+    marked = long.join(F.broadcast(frequent), ["metric", "value"], "left")
+    ranked = (marked.where("frequent_rank is null").select(rid, "metric", "value")
+              .join(lookup.where(~heavy), ["metric", "value"]).select(rid, "metric", "rank")
+              .union(marked.where("frequent_rank is not null").select(rid, "metric", "frequent_rank")))
     wide = ranked.groupBy(rid).agg(*[
         F.max(F.when(F.col("metric") == out, F.col("rank"))).alias(out) for out in specs])
     return base.join(wide, rid, "left").drop(rid)

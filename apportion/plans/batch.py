@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from apportion.plans import award_history, grant_reports, map_layers, population, scorecards, supplies
 from apportion.plans.awards import AwardSource, cleaned_awards, jurisdiction_order
+from apportion.plans.loads import awards_from_csv
 from apportion.session import new_run_dir
 from apportion.sources.tables import export_report, read_stage, write_stage
 
@@ -36,8 +37,13 @@ AWARD_REPORTS = (
 EXPORTED = ("grant_scorecard", "fund_scorecard", "supply_scorecard", "supply_rank_matrix")
 
 
-def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Run every report; returns ``{report name: saved folder}``."""
+def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+            awards_csv: str | None = None) -> dict[str, str]:
+    """Run every report; returns ``{report name: saved folder}``.
+
+    The awards come from the CSV exports in the folder ``awards_csv`` if given,
+    else from the award table in ``base_dir``.
+    """
     run = out_dir or new_run_dir(spark, "allocation_reports")
     saved: dict[str, str] = {}
 
@@ -46,7 +52,7 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> d
         if name in EXPORTED:
             export_report(read_stage(spark, saved[name]), f"{run}/{name}_csv")
 
-    save("clean_awards", cleaned_awards(spark, base_dir))
+    save("clean_awards", awards_from_csv(spark, awards_csv) if awards_csv else cleaned_awards(spark, base_dir))
     source = AwardSource(spark, base_dir, cleaned=read_stage(spark, saved["clean_awards"]))
     save("jurisdiction_order", jurisdiction_order(spark, base_dir))
     save("scope_awards", source.scoped())

@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from apportion.plans.awards import cleaned_awards
 
-# Legal-form words dropped from the end of an organisation name.
-LEGAL_FORMS = ("INC", "INCORPORATED", "LLC", "LLP", "LP", "PLLC", "PC", "PA", "LTD",
-               "LIMITED", "CORP", "CORPORATION", "CO", "COMPANY")
+# Legal-form words dropped from the end of an organisation name.  CO and PA
+# are not among them: they also stand for a county, Colorado and Pennsylvania.
+LEGAL_FORMS = ("INC", "INCORPORATED", "LLC", "LLP", "LP", "PLLC", "PC", "LTD",
+               "LIMITED", "CORP", "CORPORATION", "COMPANY")
 
 
 def organisation_key(name: Column | str) -> Column:
-    """Resolution key of a recipient name; null stays null."""
+    """Resolution key of a recipient name; null stays null.
+
+    A name without letters or digits is its own key.
+    """
     c = F.col(name) if isinstance(name, str) else name
     s = F.upper(c)
     s = F.regexp_replace(s, "&", " AND ")
@@ -36,7 +40,7 @@ def organisation_key(name: Column | str) -> Column:
     forms = "|".join(LEGAL_FORMS)
     s = F.regexp_replace(s, rf"(\s+({forms}))+$", "")
     s = F.regexp_replace(s, r"\s+", " ")
-    return F.when(s != "", s)
+    return F.when(s != "", s).otherwise(c)
 
 
 def resolve_recipients(awards: DataFrame, name: str = "recipient_name",

@@ -132,15 +132,19 @@ def case_gap_frame(merged: DataFrame) -> DataFrame:
     values are skipped in the pools; lines without a case count keep their
     row with no share, expectation or gap.
 
-    The per-kind pools are a grouped aggregation joined back by kind, so
-    adaptive execution can broadcast them once their real size is known
-    instead of gathering a large kind into one window task.
+    The merged lines and the few per-kind pools are saved first: the merge
+    runs once, and Spark broadcasts the pools by their known size instead of
+    shuffling all lines on a handful of kinds.
     """
-    lines = merged.withColumn("state_or_local", normalize_key("state_or_local"))
+    spark = merged.sparkSession
+    run = new_run_dir(spark, "supply_case_gap")
+    lines = read_stage(spark, write_stage(
+        merged.withColumn("state_or_local", normalize_key("state_or_local")), f"{run}/lines"))
     pools = (lines.where(F.col("casecount").isNotNull())
              .groupBy("state_or_local")
              .agg(F.sum("casecount").alias("__cases"),
                   *[F.sum(column).alias(f"__{item}") for item, column in GAP_ITEMS.items()]))
+    pools = read_stage(spark, write_stage(pools, f"{run}/pools"))
     joined = join_on(lines, pools, [("state_or_local", "state_or_local")], "left")
     share = F.try_divide(F.col("casecount").cast("double"), F.col("__cases").cast("double"))
     out = joined.withColumn("case_share", share)

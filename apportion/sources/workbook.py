@@ -2,9 +2,8 @@
 
 Supply sheets arrive as one workbook per reporting body.  A folder of
 workbooks is read with Spark's ``binaryFile`` source, one workbook per row,
-and each workbook is decoded inside an executor task (``mapInPandas``), so
-decoding runs in parallel across files and nothing passes through the
-driver.  One workbook must fit in a task's memory.
+and each workbook is decoded inside an executor task, so decoding runs in
+parallel across files and nothing passes through the driver.  One workbook must fit in a task's memory.
 
 The decoder reads the Office Open XML parts directly: the workbook's sheet
 list and relationships, shared strings and the rows of the named sheet.  It
@@ -22,16 +21,18 @@ import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import apportion
 from apportion.functions.headers import unique_headers
 
 # The decoder runs on executors; shipping this package's code with the task
-# means executors need only pandas, not an installed copy of the library.
+# means executors need only PyArrow, not an installed copy of the library.
 cloudpickle.register_pickle_by_value(apportion)
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -67,12 +68,12 @@ def _sheet_part(book: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
-def read_sheet_rows(content: bytes, sheet: str) -> list[list[object]]:
-    """Rows of a named sheet as lists of cell values (None for empty cells)."""
+def read_sheet_rows(content: bytes, sheet: str) -> list[list[object]] | None:
+    """Rows of a named sheet as lists of cell values (None for empty cells); None without that sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         part = _sheet_part(book, sheet)
         if part is None:
-            return []
+            return None
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
             strings = ET.fromstring(book.read("xl/sharedStrings.xml"))
@@ -102,41 +103,78 @@ def read_sheet_rows(content: bytes, sheet: str) -> list[list[object]]:
         return rows
 
 
-def _sheet_frame(content: bytes, sheet: str, schema: T.StructType) -> pd.DataFrame:
-    names = [f.name for f in schema.fields]
+def _typed(value: object, kind: T.DataType) -> object:
+    """A cell as the column's type; ValueError if the cell doesn't hold such a value."""
+    if value is None:
+        return None
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        if isinstance(value, str) or value != int(value):
+            raise ValueError(value)
+        return int(value)
+    if isinstance(kind, T.DoubleType):
+        if isinstance(value, str):
+            raise ValueError(value)
+        return float(value)
+    return str(value) if isinstance(kind, T.StringType) else value
+
+
+def _sheet_records(name: str, content: bytes, sheet: str, schema: T.StructType) -> Iterator[tuple]:
+    """(workbook, problem, row values) for every row and every problem of a workbook."""
+    nothing = dict.fromkeys(schema.names)
     rows = read_sheet_rows(content, sheet)
-    if not rows:
-        return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
-    headers = unique_headers([str(h) if h is not None else "" for h in rows[0]])
+    if rows is None:
+        yield name, f"no sheet named {sheet!r}", nothing
+        return
+    headers = unique_headers([str(h) if h is not None else "" for h in rows[0]] if rows else [])
     position = {h: i for i, h in enumerate(headers)}
-    body = rows[1:]
-    data = {}
-    for field in schema.fields:
-        i = position.get(field.name)
-        values = [r[i] if i is not None and i < len(r) else None for r in body]
-        if isinstance(field.dataType, T.StringType):
-            values = [None if v is None else str(v) for v in values]
-            data[field.name] = pd.Series(values, dtype=object)
-        elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            data[field.name] = pd.Series([None if v is None else int(v) for v in values],
-                                         dtype="Int64")
-        elif isinstance(field.dataType, T.DoubleType):
-            data[field.name] = pd.Series([None if v is None else float(v) for v in values],
-                                         dtype="float64")
-        else:
-            data[field.name] = pd.Series(values, dtype=object)
-    return pd.DataFrame(data)
+    for number, row in enumerate(rows[1:], start=2):
+        record = dict(nothing)
+        for field in schema.fields:
+            i = position.get(field.name, len(row))
+            value = row[i] if i < len(row) else None
+            try:
+                record[field.name] = _typed(value, field.dataType)
+            except ValueError:
+                yield name, f"row {number}, {field.name}: {value!r} doesn't fit a number column", nothing
+        yield name, None, record
+
+
+def decode_workbooks(files: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
+    """Rows and problems of the named sheet of every workbook in a (path, content) table.
+
+    Returns ``workbook``, ``problem`` and ``record``.  A sheet row has no
+    problem.  A workbook without the sheet, and each cell whose text doesn't
+    fit a number column, give a row with a problem and an empty record; such
+    a cell is null in its own record.
+    """
+    out = T.StructType([T.StructField("workbook", T.StringType()), T.StructField("problem", T.StringType()),
+                        T.StructField("record", schema)])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                columns = list(zip(*_sheet_records(path, content.as_py(), sheet, schema))) or [(), (), ()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, field.type) for values, field in zip(columns, arrow)], schema=arrow)
 
+    arrow = to_arrow_schema(out)
+    return files.select("path", "content").mapInArrow(decode, out)
 
-def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
-                        pattern: str = "*.xlsx") -> DataFrame:
-    """One table from the named sheet of every workbook in ``folder``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("content"))
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                yield _sheet_frame(bytes(content), sheet, schema)
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Every workbook in ``folder``: path and content."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+
 
-    return files.mapInPandas(decode, schema)
+def read_workbook_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
+                        pattern: str = "*.xlsx") -> DataFrame:
+    """One table from the named sheet of every workbook in ``folder``.
+
+    A workbook without the sheet ends the read with an error, so none is
+    left out unnoticed; :func:`decode_workbooks` reports it instead.
+    """
+    decoded = decode_workbooks(workbook_files(spark, folder, pattern), sheet, schema)
+    missing = F.raise_error(F.concat("workbook", F.lit(": "), "problem"))
+    whole = F.when(F.col("problem").startswith("no sheet"), missing.cast("boolean")).otherwise(F.col("problem").isNull())
+    return decoded.where(whole).select("record.*")

@@ -184,3 +184,8 @@ def test_remove_first_match_only(spark):
     got = [r[0] for r in one_col(spark, ["-$1,234", "$-7$", "none", None]).select(
         remove_first("v", r"\$")).collect()]
     assert got == ["-1,234", "-7$", "none", None]
+
+
+def test_headers_never_repeat():
+    assert unique_headers(["Region", "Region", "Region 2"]) == ["region", "region_2", "region_2_2"]
+    assert unique_headers(["Region 2", "Region", "Region"]) == ["region_2", "region", "region_3"]

@@ -91,7 +91,7 @@ def ranks_by_definition(values):
 def test_rank_edge_cases(spark):
     values = [math.inf, 5.0, 5.0, 3.0, None, math.nan]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
-    for ranked in (rank_descending(df, {"r": "x"}), rank_descending_distributed(df, {"r": "x"}, buckets=3)):
+    for ranked in (rank_descending(df, {"r": "x"}), rank_descending_distributed(df, {"r": "x"})):
         got = [r.r for r in ranked.orderBy("i").collect()]
         assert got == [1, 2, 2, 4, None, None]
 
@@ -104,7 +104,7 @@ def test_distributed_rank_matches_definition(spark):
         b = rng.randint(0, 5) if rng.random() < 0.5 else 3
         rows.append((i, a, b))
     df = spark.createDataFrame(rows, "i int, a double, b bigint")
-    got = rank_descending_distributed(df, {"ra": "a", "rb": "b"}, buckets=7).orderBy("i").collect()
+    got = rank_descending_distributed(df, {"ra": "a", "rb": "b"}).orderBy("i").collect()
     assert [r.ra for r in got] == ranks_by_definition([r[1] for r in rows])
     assert [r.rb for r in got] == ranks_by_definition([r[2] for r in rows])
     window = rank_descending(df, {"ra": "a", "rb": "b"}).orderBy("i").collect()
@@ -231,3 +231,16 @@ def test_first_rows_and_all_keys_in_order(spark):
     assert [r.code for r in first_rows(df, ["code"], 3).collect()] == ["0", "1", "2"]
     keys = first_keys_in_order(df, "k", "code", None)
     assert [r.k for r in keys.collect()] == [1, 0, 3, 2]
+
+
+def test_distributed_rank_with_a_value_on_half_of_the_rows(spark):
+    values = [0.0] * 3000 + [float(v) for v in range(1, 3001)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.x: r.r for r in rank_descending_distributed(df, {"r": "x"}).select("x", "r").distinct().collect()}
+    assert got == {v: 1 + sum(w > v for w in set(values)) for v in set(values)}
+
+
+def test_merge_adds_many_copies_of_one_row(spark):
+    more = spark.createDataFrame([("a",)], "v string").crossJoin(spark.range(2500)).select("v")
+    merged = multiset_merge(spark.createDataFrame([("a",), ("b",)], "v string"), more)
+    assert dict(merged.groupBy("v").count().collect()) == {"a": 2500, "b": 1}

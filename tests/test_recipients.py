@@ -17,7 +17,7 @@ def _key(name):
 def test_spellings_resolve_to_one_organisation(spark):
     # Made-up recipient names for the test.
     names = ["Acme Health, Inc.", "ACME HEALTH INC", "ACME HEALTH INC", "Acme Health",
-             "The Acme Health LLC", "Bay & Sons Co", "BAY AND SONS", "Inc", None, "St. Mary's"]
+             "The Acme Health LLC", "Bay & Sons Company", "BAY AND SONS", "Inc", None, "St. Mary's"]
     rows = [(n, Decimal(i + 1)) for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, "recipient_name string, award_amount decimal(18,2)")
     got = {r.recipient_name: r for r in resolve_recipients(df).collect()}
@@ -28,7 +28,7 @@ def test_spellings_resolve_to_one_organisation(spark):
     assert acme.organisation == "ACME HEALTH INC"
     assert acme.spellings == 4 and acme.organisation_records == 5
     assert acme.organisation_dollars == Decimal(1 + 2 + 3 + 4 + 5)
-    assert got["Bay & Sons Co"].organisation_key == got["BAY AND SONS"].organisation_key
+    assert got["Bay & Sons Company"].organisation_key == got["BAY AND SONS"].organisation_key
     assert got["Inc"].organisation_key == "INC"
 
 
@@ -140,3 +140,11 @@ def test_program_reach_matches_a_brute_force_fold(spark):
         assert abs(r.hhi - sum((t / whole) ** 2 for t in totals)) < 1e-12
     assert got["P2"].hhi == 0.5
     assert [r.hhi for r in out] == sorted((r.hhi for r in out), reverse=True)
+
+
+def test_places_and_signs_stay_apart(spark):
+    names = ["Jefferson Co", "Jefferson PA", "Jefferson", "JEFFERSON, INC.", "***", "---"]
+    awards = spark.createDataFrame([(n, 1) for n in names], "recipient_name string, award_amount int")
+    found = {r.recipient_name: r.organisation_key for r in resolve_recipients(awards).collect()}
+    assert found == {"Jefferson Co": "JEFFERSON CO", "Jefferson PA": "JEFFERSON PA", "Jefferson": "JEFFERSON",
+                     "JEFFERSON, INC.": "JEFFERSON", "***": "***", "---": "---"}

@@ -1,13 +1,18 @@
+import csv
 import io
 import os
 import zipfile
+from datetime import date
+from decimal import Decimal
+
+import pytest
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from apportion.plans.loads import FUND_SCHEMA, fund_from_csv
+from apportion.plans.loads import FUND_SCHEMA, awards_from_csv, fund_from_csv, supplies_from_workbooks
 from apportion.sources import export_report, read_csv_text, read_stage, write_stage
-from apportion.sources.workbook import read_sheet_rows, read_workbook_sheet
+from apportion.sources.workbook import decode_workbooks, read_sheet_rows, read_workbook_sheet
 
 
 def test_multiline_header_csv(spark, scratch_dir):
@@ -84,8 +89,49 @@ def test_workbook_sheet_by_name(spark, scratch_dir):
     for name, sheets in books.items():
         with open(os.path.join(scratch_dir, name), "wb") as fh:
             fh.write(_xlsx(sheets))
-    assert read_sheet_rows(_xlsx(books["a.xlsx"]), "missing") == []
+    assert read_sheet_rows(_xlsx(books["a.xlsx"]), "missing") is None
     df = read_workbook_sheet(spark, scratch_dir, "combined", schema)
     rows = sorted(map(tuple, df.collect()))
     assert rows == [("Guam", None, 1), ("Ohio", 100, None), ("Utah", 7, 3)]
     assert df.where(F.col("name") == "Ohio").count() == 1
+
+
+def test_workbook_problems_are_reported(spark, scratch_dir):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("gloves", T.LongType())])
+    files = spark.createDataFrame([
+        ("good.xlsx", _xlsx({"combined": [["Name", "Gloves"], ["Ohio", 5], ["Utah", "n/a"], [7, 1]]})),
+        ("other.xlsx", _xlsx({"elsewhere": [["Name"], ["Guam"]]})),
+    ], "path string, content binary")
+    rows = decode_workbooks(files, "combined", schema)
+    good = rows.where("problem is null").select("record.*").orderBy("name").collect()
+    assert [tuple(r) for r in good] == [("7", 1), ("Ohio", 5), ("Utah", None)]
+    problems = dict(rows.where("problem is not null").select("workbook", "problem").collect())
+    assert set(problems) == {"good.xlsx", "other.xlsx"}
+    assert "row 3, gloves" in problems["good.xlsx"] and "no sheet" in problems["other.xlsx"]
+
+    with open(os.path.join(scratch_dir, "other.xlsx"), "wb") as fh:
+        fh.write(_xlsx({"elsewhere": [["Name"], ["Guam"]]}))
+    with pytest.raises(Exception, match="no sheet"):
+        read_workbook_sheet(spark, scratch_dir, "combined", schema).collect()
+
+
+def test_award_csv_keeps_values_as_written(spark, scratch_dir):
+    title = 'Care, "urgent"\nsecond line \\ end'
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        writer = csv.writer(fh)
+        writer.writerow(["Award Number", "Award Title", "Award Amount", "Action Date", "State"])
+        writer.writerow(["A-1", title, "$-1,250.50", "4/7/2020", " ny\t"])
+        writer.writerow(["A-2", "NA", "", "", "OH"])
+    rows = awards_from_csv(spark, scratch_dir).orderBy("award_number").collect()
+    assert tuple(rows[0]) == ("A-1", title, Decimal("-1250.50"), date(2020, 4, 7), " ny\t")
+    assert tuple(rows[1]) == ("A-2", None, None, None, "OH")
+
+
+def test_supplies_from_workbooks(spark):
+    deliveries = _xlsx({"combinedstatelocal": [
+        ["Name", "State or Local", "Censuspop2010", "Gloves"], ["Ohio", "state", 200000, 9], ["Guam", "state", 10, 1]]})
+    cases = _xlsx({"cases": [["Region", "Region", "Latest"], ["Midwest", "OHIO ", 7]]})
+    merged = supplies_from_workbooks(spark.createDataFrame([("d", deliveries)], "path string, content binary"),
+                                     spark.createDataFrame([("c", cases)], "path string, content binary"))
+    rows = merged.select("name", "casecount", "cases_per_100k", "gloves").orderBy("name").collect()
+    assert [tuple(r) for r in rows] == [("guam", None, None, 1), ("ohio", 7, 4.0, 9)]
