@@ -116,8 +116,10 @@ def train_licences(docs: DataFrame, sample: int = 400, id_col: str = "doc_id", t
     names = [UNKNOWN, *templates]
     examples = [(float(names.index(family)), part) for family, known in templates.items() for one in known
                 for part in (one, one[:len(one) // 2], one[len(one) // 2:])]
-    chosen = bounded_sample(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")), "id", sample)
-    corpus = _paragraphs(docs, id_col, text_col).join(F.broadcast(chosen), "id")
+    chosen = bounded_sample(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_chosen_id")), "_chosen_id", sample)
+    # Only the chosen documents are split into paragraphs.
+    sampled = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen_id"), "left_semi")
+    corpus = _paragraphs(sampled, id_col, text_col)
     nearest = _coverage([one for known in templates.values() for one in known])
     negatives = staged(corpus.where(~F.arrays_overlap("grams", _telling(templates)) | (nearest < 1 / 3))
                        .select(F.lit(0.0).alias("label"), "grams", "id"), "licence-examples")
