@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from apportion.sources.tables import read_table
 
-LINES = 96
+LINES = 64
 # Share of the lines on which a vector must collide before it is verified.
 COLLISIONS = 0.6
-GROWTH = 1.15
+GROWTH = 1.25
 BLOCK = 8192
 QUERY_BLOCK = 1024
 
@@ -35,6 +35,8 @@ class ProjectedBlock:
         projected = vectors @ self.lines
         self.order = np.argsort(projected, axis=0, kind="stable").T
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
+        # Half a window that holds about a third of a line's values around its middle.
+        self.width = max(0.4 * float(projected.std()), 1e-12)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the ``k`` nearest found, nearest first, ties to smaller ids."""
@@ -42,8 +44,7 @@ class ProjectedBlock:
         low = np.array([np.searchsorted(line, c) for line, c in zip(self.sorted, centre)])
         high, counts, verified = low.copy(), np.zeros(n, np.int64), np.zeros(n, bool)
         found, distances = np.empty(0, np.int64), np.empty(0)
-        # The first window holds about half of a line's values at the scale of the block.
-        width = max(float(np.median(np.abs(self.sorted - centre[:, None]))) * 0.6, 1e-12)
+        width = self.width
         while True:
             new = []
             for j, c in enumerate(centre):
@@ -55,8 +56,12 @@ class ProjectedBlock:
             verified[fresh] = True
             fresh = fresh[self.ids[fresh] != query_id]
             found = np.concatenate([found, self.ids[fresh]])
-            distances = np.concatenate([distances, np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))])
-            best = np.lexsort((found, distances))[:k]
+            gap = self.vectors[fresh] - query
+            distances = np.concatenate([distances, np.sqrt(np.einsum("ij,ij->i", gap, gap))])
+            near = np.arange(len(found))
+            if len(found) > k:
+                near = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
+            best = near[np.lexsort((found[near], distances[near]))[:k]]
             found, distances = found[best], distances[best]
             if verified.all() or len(found) == k and self._settled(width, distances[-1]):
                 return found, distances
