@@ -61,16 +61,17 @@ class ContextTrees:
 
     def _piece(self, runs: np.ndarray) -> np.ndarray:
         total = np.zeros(len(self.languages))
+        runs, times = np.unique(runs, return_counts=True)
         for order in range(ORDER, -1, -1):
             if not len(runs):
                 return total
             key = runs & ((1 << 8 * (order + 1)) - 1)
             at, known = _find(self.runs[order], key)
-            total += np.bincount(at[known], minlength=len(self.runs[order])) @ self.bits[order]
-            runs, key = runs[~known], key[~known]
+            total += times[known] @ self.bits[order][at[known]]
+            runs, key, times = runs[~known], key[~known], times[~known]
             at, known = _find(self.contexts[order], key >> 8)
-            total += np.bincount(at[known], minlength=len(self.contexts[order])) @ self.escapes[order]
-        return total + 8.0 * len(runs)
+            total += times[known] @ self.escapes[order][at[known]]
+        return total + 8.0 * times.sum()
 
 
 def _find(table: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
