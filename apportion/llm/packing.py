@@ -62,14 +62,14 @@ def tokenize(docs: DataFrame, ranks: bytes, max_length: int, id_col: str = "doc_
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                tokens = np.array(encode(text or ""), np.int32)
-                rows += [(doc, k, len(part), part) for k, part in enumerate(
+                tokens = np.array(encode(text or ""), "<i4")
+                rows += [(doc, k, len(part), part.tobytes()) for k, part in enumerate(
                     np.split(tokens, range(max_length, len(tokens), max_length))) if len(part)]
             out = pd.DataFrame(rows, columns=["id", "piece", "length", "tokens"])
             yield out.astype({"id": "Int64"})
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        pieces, "id long, piece int, length int, tokens array<int>")
+        pieces, "id long, piece int, length int, tokens binary")
 
 
 def pack(docs: DataFrame, ranks: bytes, buckets: int = 16, max_length: int = 2048, batch_tokens: int = 65_536,
@@ -78,7 +78,8 @@ def pack(docs: DataFrame, ranks: bytes, buckets: int = 16, max_length: int = 204
 
     Returns ``id_col``, ``piece`` (place of the sequence in its document),
     ``bucket_length`` (the length it is padded to), ``batch_id``, ``slot``
-    (place in the batch), ``length`` and ``tokens``.  ``batch_tokens`` bounds
+    (place in the batch), ``length`` and ``tokens``, the ids as little-endian
+    32-bit integers (``np.frombuffer(tokens, "<i4")``).  ``batch_tokens`` bounds
     the slots of a batch times its bucket length.
 
     Null and empty texts have no tokens and no row.  Rows without an id or
@@ -107,7 +108,7 @@ def pack(docs: DataFrame, ranks: bytes, buckets: int = 16, max_length: int = 204
                 names=["id", "piece", "bucket_length", "batch_id", "slot", "length", "tokens"])
 
     return sequences.mapInArrow(deal, "id long, piece int, bucket_length int, batch_id string, slot int, length int, "
-                                      "tokens array<int>").withColumnRenamed("id", id_col)
+                                      "tokens binary").withColumnRenamed("id", id_col)
 
 
 def document_batches(spark: SparkSession, base_dir: str) -> DataFrame:

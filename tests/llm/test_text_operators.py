@@ -98,12 +98,12 @@ def test_batches_hold_every_token_once(spark):
     rows = packing.pack(docs, ranks, buckets=4, max_length=128, batch_tokens=512).collect()
     decode = encoding(ranks).decode
     for i, text in texts.items():
-        own = sorted((r.piece, r.tokens) for r in rows if r.doc_id == i)
+        own = sorted((r.piece, np.frombuffer(r.tokens, "<i4").tolist()) for r in rows if r.doc_id == i)
         assert decode([t for _, tokens in own for t in tokens]) == (text or "")
     assert sum(r.doc_id is None for r in rows) == 1
     batches = {}
     for r in rows:
-        assert r.length == len(r.tokens) <= r.bucket_length
+        assert r.length == len(r.tokens) // 4 <= r.bucket_length
         batches.setdefault((r.batch_id, r.bucket_length), []).append(r.slot)
     assert all(sorted(slots) == list(range(len(slots))) and len(slots) * size <= 512 for (_, size), slots in batches.items())
     assert packing.pack(docs.limit(0), ranks).count() == 0
