@@ -10,6 +10,11 @@ most documents over all buckets, so the pairs grow with the members and not
 with their square.  A pair becomes a link only when the full shingle sets are
 similar enough; linked documents form components.
 
+Two similar documents may both differ from the hub.  Buckets that still hold
+several components are therefore searched again, each around another member
+drawn at random, until two turns in a row find no further link.  Similar documents
+share many buckets, so either of them soon is a hub that meets the other.
+
 Documents with equal shingle sets are one node from the start, so thousands
 of exact copies cost one comparison.
 """
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm.common import mixed, shingle_set, staged
@@ -30,6 +35,8 @@ from apportion.sources.tables import read_table
 BANDS = 32
 BAND_ROWS = 4
 BINS = BANDS * BAND_ROWS
+# The search ends after so many turns in a row without a new link.
+QUIET_TURNS = 2
 
 # Start of each bin in the 64-bit hash range, and for each bin the order in
 # which it probes the others when it is empty.
@@ -87,19 +94,38 @@ def _similar(words: int, percent: int):
     return similar
 
 
-def star_edges(buckets: DataFrame) -> DataFrame:
-    """Candidate pairs (hub, node) of a table of (bucket, node) rows.
+def bucket_members(nodes: DataFrame) -> DataFrame:
+    """One row per node and bucket shared with other nodes, each node its own component.
 
-    A bucket's hub is the member with the largest summed bucket size; ties go
-    to the smaller node.
+    ``reach`` is the summed size of the buckets a node lies in.
     """
+    buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = staged(buckets.join(sizes, "bucket"), "dedup-buckets")
     central = shared.groupBy("node").agg(F.sum("size").alias("reach"))
-    ranked = shared.join(central, "node")
-    hubs = ranked.groupBy("bucket").agg(
-        (-F.max(F.struct("reach", (-F.col("node")).alias("node")))["node"]).alias("hub"))
-    return shared.join(hubs, "bucket").where("node != hub").select("hub", "node").distinct()
+    return shared.drop("size").join(central, "node").withColumn("component", F.col("node"))
+
+
+def star_edges(members: DataFrame, rank: Column, percent: int) -> DataFrame:
+    """Candidate pairs (hub, node): each bucket's member of highest rank with the others.
+
+    Left out are pairs that are connected already, and those whose numbers of
+    shingles alone rule out the similarity.
+    """
+    hubs = members.groupBy("bucket").agg(F.max(F.struct(
+        rank.alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component"),
+        F.col("n_shingles").alias("hub_shingles"))).alias("top")).select("bucket", "top.*")
+    return (members.join(hubs, "bucket").where("component != hub_component")
+            .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
+            .select("hub", "node").distinct())
+
+
+def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members, with their components renewed, of the buckets that still hold several components."""
+    placed = (members.drop("component").join(components, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(several.where("low != high"), "bucket", "left_semi")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -140,13 +166,30 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = staged(rows.select("id", _fingerprints(words)("text").alias("p")).select("id", "p.*"), "dedup-prints")
     known = prints.where("content is not null and id is not null")
-    nodes = known.groupBy("content").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    edges = star_edges(nodes.select("node", F.explode("bands").alias("bucket")))
+    nodes = known.groupBy("content").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
+                                         F.first("bands").alias("bands"))
     texts = rows.where("id is not null")
-    pairs = (edges.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
-             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
-    links = pairs.where(_similar(words, percent)("hub_text", "member_text"))
-    components = connected_components(links.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+
+    def similar_pairs(edges: DataFrame) -> DataFrame:
+        pairs = (edges.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
+                 .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+        return pairs.where(_similar(words, percent)("hub_text", "member_text")).select(
+            F.col("hub").alias("a"), F.col("node").alias("b"))
+
+    members = staged(bucket_members(nodes), "dedup-members")
+    components = connected_components(similar_pairs(star_edges(members, F.col("reach"), percent)))
+    members = staged(unsettled(members, components), "dedup-members")
+    turn = quiet = 0
+    while quiet < QUIET_TURNS and not members.isEmpty():
+        turn += 1
+        drawn = star_edges(members, F.xxhash64("bucket", "node", F.lit(turn)), percent)
+        links = staged(similar_pairs(drawn), "dedup-links")
+        if links.isEmpty():
+            quiet += 1
+        else:
+            quiet = 0
+            components = connected_components(links.union(components))
+            members = staged(unsettled(members, components), "dedup-members")
     classes = (known.groupBy("content").agg(F.min("id").alias("node")).join(components, "node", "left")
                .select("content", F.coalesce("component", "node").alias("component")))
     found = prints.join(classes, "content", "left")

@@ -47,6 +47,19 @@ def test_components_equal_brute_force(spark, words):
     assert found == _components(texts, words)
 
 
+def test_texts_unlike_the_centre_of_their_group_are_linked(spark):
+    rng = random.Random(5)
+    texts = {}
+    for chain in range(5):
+        words, at = [f"w{rng.randrange(10**6)}" for _ in range(600)], 0
+        for _ in range(40):
+            texts[len(texts)] = " ".join(words[at:at + 100])
+            at += rng.choice([6, 8, 10])
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(docs, 2).collect()}
+    assert found == _components(texts, 2)
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(3, text, None), (1, text, "x"), (2, "other words stand here alone", None), (None, text, None), (4, None, None)]
