@@ -37,6 +37,9 @@ BAND_ROWS = 4
 BINS = BANDS * BAND_ROWS
 # The search ends after so many turns in a row without a new link.
 QUIET_TURNS = 2
+# Pairs whose signatures agree on a share of bins this far below the bar are
+# not compared in full; it is five standard deviations of that share.
+SLACK_PERCENT = 25
 
 # Start of each bin in the 64-bit hash range, and for each bin the order in
 # which it probes the others when it is empty.
@@ -55,9 +58,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One bucket key per band of the signature."""
-    rows = signature(shingles).reshape(BANDS, BAND_ROWS)
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One bucket key per band of a signature."""
+    rows = values.reshape(BANDS, BAND_ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
         key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
@@ -65,18 +68,31 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(words: int):
-    @F.pandas_udf("n_shingles long, content binary, bands array<long>")
+    @F.pandas_udf("n_shingles long, content binary, bands array<long>, sketch binary")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             shingles = shingle_set(text, words)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles))
-                        if len(shingles) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "content", "bands"])
+            if len(shingles):
+                values = signature(shingles)
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(values),
+                             values.astype(np.uint8).tobytes()))
+            else:
+                rows.append((0, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "sketch"])
 
     return fingerprint
 
 
+def _promising(percent: int):
+    @F.pandas_udf("boolean")
+    def promising(hubs: pd.Series, members: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, BINS) for side in (hubs, members))
+        return pd.Series(100 * (a == b).sum(axis=1) >= (percent - SLACK_PERCENT) * BINS)
+
+    return promising
+
+
 def _similar(words: int, percent: int):
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -122,7 +138,7 @@ def star_edges(members: DataFrame, rank: Column, percent: int) -> DataFrame:
 
 def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members, with their components renewed, of the buckets that still hold several components."""
-    placed = (members.drop("component").join(components, "node", "left")
+    placed = (members.drop("component", "reach").join(components, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(several.where("low != high"), "bucket", "left_semi")
@@ -167,11 +183,14 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     prints = staged(rows.select("id", _fingerprints(words)("text").alias("p")).select("id", "p.*"), "dedup-prints")
     known = prints.where("content is not null and id is not null")
     nodes = known.groupBy("content").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-                                         F.first("bands").alias("bands"))
+                                         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    sketches = staged(nodes.select("node", "sketch"), "dedup-sketches")
     texts = rows.where("id is not null")
 
     def similar_pairs(edges: DataFrame) -> DataFrame:
-        pairs = (edges.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
+        likely = (edges.join(sketches, "node").join(sketches.toDF("hub", "hub_sketch"), "hub")
+                  .where(_promising(percent)("hub_sketch", "sketch")).select("hub", "node").distinct())
+        pairs = (likely.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
                  .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
         return pairs.where(_similar(words, percent)("hub_text", "member_text")).select(
             F.col("hub").alias("a"), F.col("node").alias("b"))
