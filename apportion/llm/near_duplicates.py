@@ -188,10 +188,12 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     texts = rows.where("id is not null")
 
     def similar_pairs(edges: DataFrame) -> DataFrame:
-        likely = (edges.join(sketches, "node").join(sketches.toDF("hub", "hub_sketch"), "hub")
-                  .where(_promising(percent)("hub_sketch", "sketch")).select("hub", "node").distinct())
+        # Saved, so that its size is known and only the texts it needs are shuffled.
+        likely = staged(edges.join(sketches, "node").join(sketches.toDF("hub", "hub_sketch"), "hub")
+                        .where(_promising(percent)("hub_sketch", "sketch")).select("hub", "node").distinct(), "dedup-pairs")
         pairs = (likely.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
-                 .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+                 .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
+                       .join(likely.select("hub"), "hub", "left_semi"), "hub"))
         return pairs.where(_similar(words, percent)("hub_text", "member_text")).select(
             F.col("hub").alias("a"), F.col("node").alias("b"))
 
