@@ -4,8 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed slots
 and other words stay as they are.  A document that shares enough windows of
 template words with a benchmark item holds that item or a re-parameterised
 copy of it.  The slots decide which: every original value must have been
-replaced by the same new value throughout, as someone rewriting a question
-would do.
+replaced by the same new value throughout that copy, as someone rewriting a
+question would do.  Similar sentences elsewhere in the document have other
+values, so each copy is judged by the windows that lie where it puts them.
 """
 
 from __future__ import annotations
@@ -81,6 +82,43 @@ def template_windows(text: str | None, size: int, codes: WordCodes) -> tuple[np.
     return at, window_hashes(code, size)[at], np.lib.stride_tricks.sliding_window_view(value, size)[at]
 
 
+# Words put in or left out may shift the windows of a copy by so many places.
+SHIFT = WINDOW
+
+
+def best_copy(place: np.ndarray, item_place: np.ndarray, new: np.ndarray, old: np.ndarray,
+              least: float) -> tuple[int, int, int] | None:
+    """(windows matched, slot values, changed values) of the truest copy of an item in a document, or None.
+
+    Each match pairs a document window with an item window.  A copy is a run of
+    matches with one distance between the two places, or nearly one.  Matches
+    all over the document, the first of each item window, count as a copy too.
+    """
+    order = np.lexsort((place, place - item_place))
+    place, item_place, new, old = place[order], item_place[order], new[order], old[order]
+    offset = place - item_place
+    starts = np.unique(offset)
+    low, high = np.searchsorted(offset, starts - SHIFT), np.searchsorted(offset, starts + SHIFT, "right")
+    views = [np.lexsort((place, item_place))]
+    for start, a, b in zip(starts, low, high):
+        if b - a >= least:
+            near = np.arange(a, b)
+            views += [near[offset[a:b] == start], near[np.lexsort((np.abs(offset[a:b] - start), item_place[a:b]))]]
+    best = None
+    for view in views:
+        _, first = np.unique(item_place[view], return_index=True)
+        chosen = view[first]
+        if len(chosen) < least:
+            continue
+        held = old[chosen] != 0
+        pairs = set(zip(old[chosen][held].tolist(), new[chosen][held].tolist()))
+        slots = len({a for a, _ in pairs})
+        if 5 * (len(pairs) - slots) <= slots:
+            rank = (len(chosen), -sum(a != b for a, b in pairs), slots)
+            best = rank if best is None else max(best, rank)
+    return best and (best[0], best[2], -best[1])
+
+
 def _bit(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes) >> np.uint64(64 - FILTER_BITS)
 
@@ -123,9 +161,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
 
     Returns ``id_col``, ``item_id``, the item's ``windows``, those ``matched``,
     ``slots`` (distinct slot values compared) and ``changed`` (those with a new
-    value; 0 for an unchanged copy).  An item counts as found when at least
-    ``coverage`` of its windows occur and no more than a fifth of its slot
-    values map to several new ones.
+    value; 0 for an unchanged copy), all of the truest copy.  An item counts as
+    found when at least ``coverage`` of its windows occur and no more than a fifth
+    of its slot values map to several new ones.
 
     Items of fewer than five words are too common to be evidence and are
     never reported; null and empty texts match nothing.  Rows without an id
@@ -144,27 +182,35 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
+                # Texts that share an id lie far apart.
+                start = xxhash.xxh3_64_intdigest(text) >> 34 << 32
                 for size in sizes:
                     at, hashes, slots = template_windows(text, size, codes)
                     bit = _bit(hashes)
                     maybe = np.flatnonzero(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    _, first = np.unique(hashes[maybe], return_index=True)
-                    rows += [(doc, size, h, s) for h, s in zip(hashes[maybe][first].view(np.int64),
-                                                              slots[maybe][first].view(np.int64))]
-            yield pd.DataFrame(rows, columns=["id", "size", "window", "slots"])
+                    rows += [(doc, size, start + k, h, s) for k, h, s in zip(
+                        at[maybe].tolist(), hashes[maybe].view(np.int64), slots[maybe].view(np.int64))]
+            yield pd.DataFrame(rows, columns=["id", "size", "place", "window", "slots"])
 
     found = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
              .where("id is not null and text is not null")
-             .mapInPandas(matching, "id long, size int, window long, slots array<long>"))
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.filter(
-        F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0))))
+             .mapInPandas(matching, "id long, size int, place long, window long, slots array<long>"))
+
+    @F.pandas_udf("matched int, slots int, changed int")
+    def copies(place: pd.Series, item_place: pd.Series, new: pd.Series, old: pd.Series, windows: pd.Series) -> pd.DataFrame:
+        rows = [best_copy(p, i, n.reshape(len(p), -1), o.reshape(len(p), -1), coverage * w) or (None, None, None)
+                for p, i, n, o, w in zip(place, item_place, new, old, windows)]
+        return pd.DataFrame(rows, columns=["matched", "slots", "changed"], dtype="Int32")
+
+    match = F.struct("place", F.col("item_pos").cast("long").alias("item_place"), F.col("slots").alias("new"),
+                     F.col("item_slots").alias("old"))
     matches = (found.join(windows, ["size", "window"]).groupBy("id", "item", "windows")
-               .agg(F.countDistinct("item_pos").alias("matched"), pairs.alias("pairs"))
-               .withColumn("slots", F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"])))))
-    return (matches.where((F.col("matched") >= coverage * F.col("windows"))
-                          & (5 * (F.size("pairs") - F.col("slots")) <= F.col("slots")))
-            .select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "windows", "matched", "slots",
-                    F.size(F.filter("pairs", lambda p: p["old"] != p["new"])).alias("changed")))
+               .agg(F.countDistinct("item_pos").alias("occurring"), F.collect_list(match).alias("m"))
+               .where(F.col("occurring") >= coverage * F.col("windows")))
+    judged = matches.select("id", "item", "windows", copies(
+        "m.place", "m.item_place", F.flatten("m.new"), F.flatten("m.old"), "windows").alias("copy"))
+    return judged.where("copy.matched is not null").select(
+        F.col("id").alias(id_col), F.col("item").alias("item_id"), "windows", "copy.matched", "copy.slots", "copy.changed")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -30,6 +30,15 @@ def test_benchmark_items_also_with_new_values(spark):
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_beside_similar_sentences(spark):
+    item = "Tom has 5 red apples and gives 2 of them to his sister. How many red apples does Tom have left after that?"
+    decoy = "Tom has 9 red apples and gives 4 of them to his sister. How much did she thank him?"
+    docs = spark.createDataFrame([(1, f"{decoy} {item}", None, None), (2, decoy, None, None), (3, f"{item} {decoy}", None, None)], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert set(found) >= {1, 3} and all(found[i].changed == 0 and found[i].matched == found[i].windows for i in (1, 3))
+
+
 # All credentials in this file are made up for the tests.
 LIVE, SHARED = "Zk4" * 8, "Ab9" * 8
 
