@@ -72,13 +72,20 @@ def template(text: str | None, codes: WordCodes) -> tuple[np.ndarray, np.ndarray
     return np.where(slot > 0, slot, value), np.where(slot > 0, value, np.uint64(0))
 
 
-def template_windows(text: str | None, size: int, codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(positions, hashes, slot values) of the windows in which most words are not slots."""
+def template_windows(text: str | None, size: int, codes: WordCodes,
+                     exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(positions, hashes, slot values) of the windows in which most words are not slots.
+
+    With ``exact``, those of all other windows, hashed with their original words:
+    their templates alone would match too much.
+    """
     code, value = template(text, codes)
     if len(code) < size:
         return np.empty(0, int), np.empty(0, np.uint64), np.empty((0, size), np.uint64)
     literal = np.convolve(value == 0, np.ones(size, int), "valid")
-    at = np.flatnonzero(2 * literal > size)
+    at = np.flatnonzero((2 * literal > size) != exact)
+    if exact:
+        code = np.where(value > 0, value, code)
     return at, window_hashes(code, size)[at], np.lib.stride_tricks.sliding_window_view(value, size)[at]
 
 
@@ -124,7 +131,10 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Template windows of every benchmark item: size, item, position, number of windows, hash, slots."""
+    """Windows of every benchmark item: size, exact, item, position, number of windows, hash, slots.
+
+    An item without any mostly literal window has ``exact`` ones, of its original words.
+    """
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for batch in batches:
@@ -133,13 +143,16 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
                 size = min(WINDOW, len((text or "").split()))
                 if size >= LEAST_WORDS:
                     at, hashes, slots = template_windows(text, size, codes)
-                    rows += [(size, item, k, len(at), h, s) for k, h, s in
+                    exact = not len(at)
+                    if exact:
+                        at, hashes, slots = template_windows(text, size, codes, exact)
+                    rows += [(size, exact, item, k, len(at), h, s) for k, h, s in
                              zip(at, hashes.view(np.int64), slots.view(np.int64))]
-            yield pd.DataFrame(rows, columns=["size", "item", "item_pos", "windows", "window", "item_slots"])
+            yield pd.DataFrame(rows, columns=["size", "exact", "item", "item_pos", "windows", "window", "item_slots"])
 
     return (benchmark.select(F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text"))
             .where("item is not null and text is not null")
-            .mapInPandas(windows, "size int, item long, item_pos int, windows int, window long, item_slots array<long>"))
+            .mapInPandas(windows, "size int, exact boolean, item long, item_pos int, windows int, window long, item_slots array<long>"))
 
 
 def _filter_bits(windows: DataFrame) -> np.ndarray:
@@ -163,7 +176,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
     ``slots`` (distinct slot values compared) and ``changed`` (those with a new
     value; 0 for an unchanged copy), all of the truest copy.  An item counts as
     found when at least ``coverage`` of its windows occur and no more than a fifth
-    of its slot values map to several new ones.
+    of its slot values map to several new ones.  Items made mostly of numbers,
+    units and names are found with their original words only.
 
     Items of fewer than five words are too common to be evidence and are
     never reported; null and empty texts match nothing.  Rows without an id
@@ -175,7 +189,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
     """
     windows = benchmark_windows(benchmark)
     table = _filter_bits(windows)
-    sizes = [row[0] for row in windows.select("size").distinct().collect()]
+    kinds = [tuple(row) for row in windows.select("size", "exact").distinct().collect()]
 
     def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
@@ -184,17 +198,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
             for doc, text in zip(batch["id"], batch["text"]):
                 # Texts that share an id lie far apart.
                 start = xxhash.xxh3_64_intdigest(text) >> 34 << 32
-                for size in sizes:
-                    at, hashes, slots = template_windows(text, size, codes)
+                for size, exact in kinds:
+                    at, hashes, slots = template_windows(text, size, codes, exact)
                     bit = _bit(hashes)
                     maybe = np.flatnonzero(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    rows += [(doc, size, start + k, h, s) for k, h, s in zip(
+                    rows += [(doc, size, exact, start + k, h, s) for k, h, s in zip(
                         at[maybe].tolist(), hashes[maybe].view(np.int64), slots[maybe].view(np.int64))]
-            yield pd.DataFrame(rows, columns=["id", "size", "place", "window", "slots"])
+            yield pd.DataFrame(rows, columns=["id", "size", "exact", "place", "window", "slots"])
 
     found = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
              .where("id is not null and text is not null")
-             .mapInPandas(matching, "id long, size int, place long, window long, slots array<long>"))
+             .mapInPandas(matching, "id long, size int, exact boolean, place long, window long, slots array<long>"))
 
     @F.pandas_udf("matched int, slots int, changed int")
     def copies(place: pd.Series, item_place: pd.Series, new: pd.Series, old: pd.Series, windows: pd.Series) -> pd.DataFrame:
@@ -204,7 +218,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
 
     match = F.struct("place", F.col("item_pos").cast("long").alias("item_place"), F.col("slots").alias("new"),
                      F.col("item_slots").alias("old"))
-    matches = (found.join(windows, ["size", "window"]).groupBy("id", "item", "windows")
+    matches = (found.join(windows, ["size", "exact", "window"]).groupBy("id", "item", "windows")
                .agg(F.countDistinct("item_pos").alias("occurring"), F.collect_list(match).alias("m"))
                .where(F.col("occurring") >= coverage * F.col("windows")))
     judged = matches.select("id", "item", "windows", copies(

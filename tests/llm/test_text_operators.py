@@ -39,6 +39,15 @@ def test_benchmark_items_beside_similar_sentences(spark):
     assert set(found) >= {1, 3} and all(found[i].changed == 0 and found[i].matched == found[i].windows for i in (1, 3))
 
 
+def test_benchmark_items_made_of_numbers_and_names(spark):
+    texts = {1: "A train travels 80 miles in 4 hours and 12 miles in 2 hours.", 2: "Which Famous River Flows Through Paris And Rouen Today?"}
+    docs = spark.createDataFrame([(i, f"Here it comes. {t} And more.", None, None) for i, t in texts.items()]
+                                 + [(3, "A train travels 70 miles in 3 hours and 11 miles in 5 hours.", None, None)], DOCS)
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, 0), (2, 2, 0)}
+
+
 # All credentials in this file are made up for the tests.
 LIVE, SHARED = "Zk4" * 8, "Ab9" * 8
 
