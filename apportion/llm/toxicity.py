@@ -191,7 +191,9 @@ def learn_lexicon(labelled: DataFrame, least_documents: int, least_evidence: flo
     Severity is the logarithm of how many times likelier a toxic text holds
     the entry than another; severity times the number of toxic texts is the
     evidence.  Entries are taken by evidence, the more specific first among
-    equals, and skipped when a taken one covers them or is covered by them.
+    equals.  A stem is skipped when a taken entry covers it or is covered by it.
+    A whole word stays beside a stem that covers it, since only whole words allow
+    typing errors; it then does not count towards ``size``.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,12 +213,16 @@ def learn_lexicon(labelled: DataFrame, least_documents: int, least_evidence: flo
              .orderBy(F.desc("evidence"), F.desc(F.length("entry")), F.desc("entry"))
              .limit(20 * size).toPandas())
     taken: dict[str, float] = {}
+    counted = 0
     for entry, value in zip(found["entry"], found["severity"]):
         stem = entry.removesuffix(STEM)
         covered = any(stem.startswith(t.removesuffix(STEM)) and t.endswith(STEM)
                       or entry.endswith(STEM) and t.startswith(stem) for t in taken)
-        if len(taken) < size and not covered:
+        if covered and not entry.endswith(STEM):
             taken[entry] = float(value)
+        elif counted < size and not covered:
+            taken[entry] = float(value)
+            counted += 1
     return taken
 
 

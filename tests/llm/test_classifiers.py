@@ -120,6 +120,16 @@ def test_toxicity_of_unseen_documents(spark):
     assert toxicity.train_toxicity(docs.limit(0), labels.limit(0)).lexicon == {}
 
 
+def test_inflected_terms_allow_typing_errors(spark):
+    # Made-up insult in three forms: their common stem marks more texts than any form.
+    forms = ["zorkface", "zorkfaces", "zorkfaced"]
+    rows = [(f"plain words {forms[i % 3]}", 1) if i % 2 else ("plain words only", 0) for i in range(120)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label long"), 5, 18.0, 200)
+    assert any(entry.endswith(toxicity.STEM) for entry in lexicon)
+    automaton = toxicity.LexiconAutomaton(lexicon)
+    assert automaton.match("zorkfacing")[0] == 0 and automaton.match("zrkface")[0] == 1
+
+
 def test_quoted_insults_weigh_less():
     matches = toxicity.TokenMatches(toxicity.LexiconAutomaton({"zorkface": 5.0}))
     model = toxicity.ToxicityModel({"zorkface": 5.0}, toxicity.PRIOR)
