@@ -12,8 +12,10 @@ similar enough; linked documents form components.
 
 Two similar documents may both differ from the hub.  Buckets that still hold
 several components are therefore searched again, each around another member
-drawn at random, until two turns in a row find no further link.  Similar documents
-share many buckets, so either of them soon is a hub that meets the other.
+drawn at random, as long as that settles many of them.  It joins large groups
+cheaply but may miss single pairs, so the members left over are joined on their
+rarest shingles: sets that overlap enough must share one of these, whereas the
+words of a common template are not among them.
 
 Documents with equal shingle sets are one node from the start, so thousands
 of exact copies cost one comparison.
@@ -35,8 +37,10 @@ from apportion.sources.tables import read_table
 BANDS = 32
 BAND_ROWS = 4
 BINS = BANDS * BAND_ROWS
-# The search ends after so many turns in a row without a new link.
-QUIET_TURNS = 2
+# Buckets are searched again while a turn leaves at most this share of their members.
+SHRINKING = 0.75
+# The low bits of a shingle select the counter of the documents that hold it.
+COUNTER_BITS = 20
 # Pairs whose signatures agree on a share of bins this far below the bar are
 # not compared in full; it is five standard deviations of that share.
 SLACK_PERCENT = 25
@@ -144,6 +148,68 @@ def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(several.where("low != high"), "bucket", "left_semi")
 
 
+def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """Counters of fixed number: how many texts hold a shingle, or more where shingles share a counter."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _counter(shingle_set(text, words)), 1)
+        filled = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": filled, "texts": counts[filled]})
+
+    summed = (texts.select("text").mapInPandas(count, "counter int, texts long")
+              .groupBy("counter").agg(F.sum("texts").alias("texts")).toPandas())
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[summed["counter"].to_numpy(int)] = summed["texts"].to_numpy(np.int64)
+    return counts
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.int64)
+
+
+def rare_shingle_edges(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every pair (hub, node) of different components that can be similar enough.
+
+    ``texts`` holds node, component and text.  With shingles in one order for
+    all texts, rarest first, two sets that overlap in m shingles share one among
+    the first n - m + 1 of each.  The smaller set of a similar pair overlaps in a
+    larger part of itself than the other, so fewer of its shingles count.
+    """
+    counts = shingle_counts(texts, words)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, at, sizes, rest, as_smaller = [], [], [], [], []
+            for row, text in enumerate(batch["text"]):
+                shingles = shingle_set(text, words)
+                n, held = len(shingles), counts[_counter(shingles)]
+                larger, smaller = n + 1 + -percent * n // 100, n + 1 + -2 * percent * n // (100 + percent)
+                first = np.lexsort((shingles, held))[:larger]
+                # A shingle that no other text holds joins nothing.
+                place = np.flatnonzero(held[first] > 1)
+                found.append(shingles[first[place]].view(np.int64))
+                at.append(np.full(len(place), row))
+                sizes.append(np.full(len(place), n))
+                rest.append(n - place)
+                as_smaller.append(place < smaller)
+            if found:
+                rows = np.concatenate(at)
+                yield pd.DataFrame({"shingle": np.concatenate(found), "node": batch["node"].to_numpy()[rows],
+                                    "component": batch["component"].to_numpy()[rows], "size": np.concatenate(sizes),
+                                    "rest": np.concatenate(rest), "as_smaller": np.concatenate(as_smaller)})
+
+    rows = staged(texts.mapInPandas(rarest, "shingle long, node long, component long, size int, rest int, as_smaller boolean"),
+                  "dedup-shingles")
+    smaller = rows.where("as_smaller").select("shingle", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
+                                              F.col("size").alias("hub_size"), F.col("rest").alias("hub_rest"))
+    # The first shingle that both hold leaves room for all the others they share.
+    return (rows.join(smaller, "shingle").where("component != hub_component and hub_size <= size")
+            .where((100 + percent) * F.least("rest", "hub_rest") >= percent * (F.col("size") + F.col("hub_size")))
+            .select("hub", "node").distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the (a, b) links; component is the smallest node.
 
@@ -200,17 +266,18 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     members = staged(bucket_members(nodes), "dedup-members")
     components = connected_components(similar_pairs(star_edges(members, F.col("reach"), percent)))
     members = staged(unsettled(members, components), "dedup-members")
-    turn = quiet = 0
-    while quiet < QUIET_TURNS and not members.isEmpty():
+    turn, before, left_over = 0, float("inf"), members.count()
+    while 0 < left_over <= SHRINKING * before:
         turn += 1
         drawn = star_edges(members, F.xxhash64("bucket", "node", F.lit(turn)), percent)
-        links = staged(similar_pairs(drawn), "dedup-links")
-        if links.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
-            components = connected_components(links.union(components))
-            members = staged(unsettled(members, components), "dedup-members")
+        components = connected_components(similar_pairs(drawn).union(components))
+        members = staged(unsettled(members, components), "dedup-members")
+        before, left_over = left_over, members.count()
+    if left_over:
+        left = members.select("node", "component").distinct()
+        left_texts = staged(texts.withColumnRenamed("id", "node").join(left, "node"), "dedup-texts")
+        links = similar_pairs(rare_shingle_edges(left_texts, words, percent))
+        components = connected_components(links.union(components))
     classes = (known.groupBy("content").agg(F.min("id").alias("node")).join(components, "node", "left")
                .select("content", F.coalesce("component", "node").alias("component")))
     found = prints.join(classes, "content", "left")

@@ -60,6 +60,16 @@ def test_texts_unlike_the_centre_of_their_group_are_linked(spark):
     assert found == _components(texts, 2)
 
 
+def test_pairs_within_a_large_template_group_are_linked(spark):
+    template = [f"t{k}" for k in range(86)]
+    # Any two texts share the template, 75 per cent; the two of a pair also share four words more, 82 per cent.
+    texts = {i: " ".join([*template, *(f"p{i // 2}-{k}" for k in range(4)), *(f"o{i}-{k}" for k in range(10))])
+             for i in range(2000)}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.component_id for r in link_near_duplicates(docs, 1).collect()}
+    assert found == {i: i - i % 2 for i in texts}
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(3, text, None), (1, text, "x"), (2, "other words stand here alone", None), (None, text, None), (4, None, None)]
