@@ -5,7 +5,8 @@ paragraph and names a licence family or ``unknown``.  It is trained on notice
 templates, whole and in part, against paragraphs of the corpus itself.  The
 bar for a family is the highest probability that held-out corpus paragraphs
 reach, and a family is reported only if one of its templates also covers the
-paragraph.
+paragraph.  A paragraph is a line, or a line with those after it over which a
+notice is wrapped.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apportion.llm.common import bounded_sample, staged
 from apportion.sources.tables import read_table
 
 UNKNOWN = "unknown"
+# A notice may be wrapped over so many lines.
+NOTICE_LINES = 8
 
 # Usual notices of each licence family.
 TEMPLATES = {
@@ -89,6 +92,20 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "paragraph", grams(F.col("text")).alias("grams"))
 
 
+def _near_paragraphs(docs: DataFrame, telling: Column, id_col: str, text_col: str) -> DataFrame:
+    """Lines that hold a telling word pair, each alone and ``wrapped``, joined with the lines after it."""
+    lines = F.split(text_col, r"[\r\n]+")
+    joined = F.transform("lines", lambda line, k: F.struct(line.alias("line"), F.array_join(
+        F.slice("lines", k + 1, NOTICE_LINES), " ").alias("joined")))
+    near = (docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), lines.alias("lines"))
+            .select("id", "row", F.posexplode(joined).alias("paragraph", "text"))
+            .where(F.arrays_overlap(grams(F.col("text.line")), telling)))
+    pieces = F.array(F.struct(F.lit(False).alias("wrapped"), F.col("text.line").alias("text")),
+                     F.struct(F.lit(True).alias("wrapped"), F.col("text.joined").alias("text")))
+    return (near.select("id", "row", "paragraph", F.explode(pieces).alias("piece"))
+            .select("id", "row", "paragraph", "piece.wrapped", grams(F.col("piece.text")).alias("grams")))
+
+
 class LicenceModel:
     """A fitted classifier with the bar that each family must pass."""
 
@@ -141,22 +158,31 @@ def find_licences(docs: DataFrame, model: LicenceModel, coverage: float = 0.6, i
                   text_col: str = "text") -> DataFrame:
     """Licence notices of all documents, one row per paragraph that holds one.
 
-    Returns ``id_col``, ``paragraph`` (its place among the text's lines),
+    Returns ``id_col``, ``paragraph`` (the place of its first line in the text),
     ``family``, ``probability`` and ``coverage``, the share of a template's
     words and word pairs that the paragraph holds.  Null and empty texts hold
     no notice.  Rows with a null or repeated id are reported like others.
     Other columns are ignored.
 
     Only paragraphs that share a telling word pair with a template are
-    classified: without one, no template can cover them.
+    classified: without one, no template can cover them.  Of joined lines, a
+    template must also cover the word pairs, since single words of it may be
+    scattered over them; they are reported once, and only if no line does alone.
     """
-    near = _paragraphs(docs, id_col, text_col).where(F.arrays_overlap("grams", _telling(model.templates)))
+    near = _near_paragraphs(docs, _telling(model.templates), id_col, text_col)
     found = model.predict(near).where(F.col("family") != UNKNOWN)
-    covered, bar = F.lit(0.0), F.lit(1.0)
+    covered, in_order, bar = F.lit(0.0), F.lit(0.0), F.lit(1.0)
     for name, known in model.templates.items():
         covered = F.when(F.col("family") == name, _coverage(known)).otherwise(covered)
+        pairs = [[gram for gram in one if " " in gram] for one in known]
+        in_order = F.when(F.col("family") == name, _coverage(pairs)).otherwise(in_order)
         bar = F.when(F.col("family") == name, F.lit(model.bars[name])).otherwise(bar)
-    return (found.withColumn("coverage", covered).where((F.col("probability") >= bar) & (F.col("coverage") >= coverage))
+    notices = found.withColumn("coverage", covered).where(
+        (F.col("probability") >= bar) & (F.col("coverage") >= coverage) & (~F.col("wrapped") | (in_order >= coverage)))
+    place = Window.partitionBy("row", "family").orderBy("paragraph")
+    repeated = F.coalesce(F.max("wrapped").over(place.rangeBetween(1 - NOTICE_LINES, -1)), F.lit(False))
+    alone = ~F.min("wrapped").over(place.rangeBetween(0, NOTICE_LINES - 1))
+    return (notices.withColumn("again", F.col("wrapped") & (repeated | alone)).where("not again")
             .select(F.col("id").alias(id_col), "paragraph", "family", "probability", "coverage"))
 
 

@@ -148,4 +148,17 @@ def test_licences(spark):
     found = licences.find_licences(docs, licences.train_licences(docs))
     assert sorted((str(r.doc_id), r.paragraph, r.family) for r in found.collect()) == [
         ("100", 1, "mit"), ("101", 1, "gpl"), ("102", 1, "creative-commons"), ("None", 0, "mit")]
+    wrapped = """The MIT License (MIT)
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+    commented = "x = 1\n# Redistribution and use in source\n# and binary forms, with or without\n# modification, are permitted\ny = 2"
+    files = spark.createDataFrame([(1, wrapped), (2, commented)], "doc_id long, text string")
+    found = licences.find_licences(files, licences.train_licences(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(1, "mit"), (2, "bsd")]
     assert licences.find_licences(docs.limit(0), licences.train_licences(docs.limit(0))).count() == 0
