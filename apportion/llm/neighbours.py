@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from apportion.sources.tables import read_table
 
-LINES = 64
+LINES = 96
 # Share of the lines on which a vector must collide before it is verified.
 COLLISIONS = 0.6
-GROWTH = 1.25
+GROWTH = 1.15
 BLOCK = 8192
 QUERY_BLOCK = 1024
 
