@@ -59,3 +59,16 @@ def multiset_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("__have"), F.lit(-1)).otherwise(F.lit(1))).alias("__extra"))
     extra = counts.select(*cols, "__extra")
     return current.unionByName(_replicate(extra, "__extra"))
+
+
+def replace_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """``current`` with all rows of each key that ``incoming`` lists replaced by its rows.
+
+    Keys that ``incoming`` doesn't list keep their rows, and so do rows
+    without a key, which replace nothing.  The result holds every distinct row
+    once; loading the same export twice changes nothing.
+    """
+    listed = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+    # Rows without a key may be many; they skip the join, which would put them all in one task.
+    kept = current.where(F.col(key).isNotNull()).join(listed, key, "left_anti").select(*current.columns)
+    return distinct_rows(kept.union(current.where(F.col(key).isNull())).unionByName(incoming.select(*current.columns)))

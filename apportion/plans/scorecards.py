@@ -71,7 +71,8 @@ def scorecard_frame(totals: DataFrame, crosswalk: DataFrame, population_df: Data
     return spread.select(*SCORECARD_COLUMNS)
 
 
-def _denominators(spark: SparkSession, base_dir: str):
+def denominators(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Crosswalk, population and case counts, as :func:`attach_denominators` takes them."""
     crosswalk = code_crosswalk_frame(read_table(spark, base_dir, "codes"))
     cases = prepare_cases_frame(read_table(spark, base_dir, "case_counts"))
     return crosswalk, population(spark, base_dir), cases
@@ -80,7 +81,7 @@ def _denominators(spark: SparkSession, base_dir: str):
 def grant_scorecard_frame(spark: SparkSession, base_dir: str,
                           source: AwardSource | None = None) -> DataFrame:
     """Scorecard of scoped grant dollars per state."""
-    return scorecard_frame(scoped_by_state(spark, base_dir, source), *_denominators(spark, base_dir))
+    return scorecard_frame(scoped_by_state(spark, base_dir, source), *denominators(spark, base_dir))
 
 
 def fund_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def fund_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fund_scorecard_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scorecard of fund dollars of the 50 states and DC."""
-    return scorecard_frame(fund_totals(spark, base_dir), *_denominators(spark, base_dir))
+    return scorecard_frame(fund_totals(spark, base_dir), *denominators(spark, base_dir))
 
 
 def _export(spark: SparkSession, card: DataFrame, job: str) -> DataFrame:

@@ -9,9 +9,10 @@ import os
 import duckdb
 import pytest
 
-from apportion.plans import award_history, awards, grant_reports, map_layers, population, scorecards, supplies
+from apportion.plans import (award_history, award_updates, awards, coverage, grant_reports, map_layers, need, population,
+                             scope_reports, scorecards, supplies)
 
-TABLES = ["awards", "deliveries", "case_counts", "fund", "indicators", "codes", "boundaries"]
+TABLES = ["awards", "award_updates", "deliveries", "case_counts", "fund", "indicators", "codes", "boundaries"]
 
 CASES = [
     (awards.title_headers, awards.TITLE_HEADERS_SQL),
@@ -47,6 +48,12 @@ CASES = [
     (scorecards.hospital_grants_vs_fund, scorecards.HOSPITAL_GRANTS_VS_FUND_SQL),
     (award_history.award_amendment_chains, award_history.AWARD_AMENDMENT_CHAINS_SQL),
     (award_history.late_award_entries, award_history.LATE_AWARD_ENTRIES_SQL),
+    (scope_reports.scope_exclusion_steps, scope_reports.SCOPE_EXCLUSION_STEPS_SQL),
+    (scope_reports.scope_sensitivity, scope_reports.SCOPE_SENSITIVITY_SQL),
+    (award_updates.award_export_changes, award_updates.AWARD_EXPORT_CHANGES_SQL),
+    (award_updates.grant_scorecard_update, award_updates.GRANT_SCORECARD_UPDATE_SQL),
+    (need.need_correlation, need.NEED_CORRELATION_SQL),
+    (coverage.jurisdiction_coverage, coverage.JURISDICTION_COVERAGE_SQL),
 ] + [
     (getattr(grant_reports, name), getattr(grant_reports, name.upper() + "_SQL"))
     for name in ["awards_by_agency", "awards_by_agency_program", "awards_by_agency_title",
