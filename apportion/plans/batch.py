@@ -3,7 +3,8 @@
 A scheduled run parses the raw award export once: it saves the cleaned award
 table, then builds every grant report, scorecard and map layer from that
 staged table, where scope filters are plain column filters pushed into its
-Parquet scan.  Supply, fund and denominator jobs read their own (small)
+Parquet scan.  The count-and-dollar breakdowns add up one saved grouping of
+the awards instead of reading them again.  Supply, fund and denominator jobs read their own (small)
 tables.  Each result is saved as Parquet under one run folder; scorecards are
 also exported as CSV reports.
 """
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from apportion.plans import award_history, grant_reports, map_layers, population, scorecards, supplies
+from apportion.plans import award_history, grant_reports, map_layers, population, report_book, scorecards, supplies
 from apportion.plans.awards import AwardSource, cleaned_awards, jurisdiction_order
 from apportion.plans.loads import awards_from_csv
 from apportion.session import new_run_dir
-from apportion.sources.tables import export_report, read_stage, write_stage
+from apportion.sources.tables import export_report, read_stage, read_table, write_stage
 
 # Reports over the award scopes, in the order an analyst reads them.
 AWARD_REPORTS = (
@@ -56,8 +57,12 @@ def run_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     source = AwardSource(spark, base_dir, cleaned=read_stage(spark, saved["clean_awards"]))
     save("jurisdiction_order", jurisdiction_order(spark, base_dir))
     save("scope_awards", source.scoped())
+    save("award_groups", report_book.award_groups(source.cleaned(), read_table(spark, base_dir, "codes")))
+    save("award_report_book", report_book.report_book_frame(read_stage(spark, saved["award_groups"])))
+    book = read_stage(spark, saved["award_report_book"])
     for name in AWARD_REPORTS:
-        save(name, getattr(grant_reports, name)(spark, base_dir, source=source))
+        save(name, report_book.report_from_book(book, name) if name in report_book.REPORTS
+             else getattr(grant_reports, name)(spark, base_dir, source=source))
 
     save("code_crosswalk", population.code_crosswalk(spark, base_dir))
     save("prepare_population", population.population(spark, base_dir))

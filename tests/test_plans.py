@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from apportion.plans import (award_history, award_updates, awards, coverage, grant_reports, map_layers, need, population,
-                             scope_reports, scorecards, supplies)
+                             report_book, scope_reports, scorecards, supplies)
 
 TABLES = ["awards", "award_updates", "deliveries", "case_counts", "fund", "indicators", "codes", "boundaries"]
 
@@ -54,6 +54,7 @@ CASES = [
     (award_updates.grant_scorecard_update, award_updates.GRANT_SCORECARD_UPDATE_SQL),
     (need.need_correlation, need.NEED_CORRELATION_SQL),
     (coverage.jurisdiction_coverage, coverage.JURISDICTION_COVERAGE_SQL),
+    (report_book.award_report_book, report_book.AWARD_REPORT_BOOK_SQL),
 ] + [
     (getattr(grant_reports, name), getattr(grant_reports, name.upper() + "_SQL"))
     for name in ["awards_by_agency", "awards_by_agency_program", "awards_by_agency_title",

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from apportion.plans.awards import AWARD_COLUMNS
 from apportion.plans.loads import FUND_SCHEMA, awards_from_csv, fund_from_csv, supplies_from_workbooks
 from apportion.sources import export_report, read_csv_text, read_stage, write_stage
+from apportion.sources.csv import read_csv_by_name
 from apportion.sources.workbook import decode_workbooks, read_sheet_rows, read_workbook_sheet
 
 
@@ -122,11 +124,29 @@ def test_award_csv_keeps_values_as_written(spark, scratch_dir):
         writer.writerow(["Award Number", "Award Title", "Award Amount", "Action Date", "State"])
         writer.writerow(["A-1", title, "$-1,250.50", "4/7/2020", " ny\t"])
         writer.writerow(["A-2", "NA", "", "", "OH"])
-    rows = awards_from_csv(spark, scratch_dir).orderBy("award_number").collect()
+    loaded = awards_from_csv(spark, scratch_dir)
+    assert loaded.columns == list(AWARD_COLUMNS) and loaded.where("city is not null or opdiv is not null").count() == 0
+    rows = loaded.select("award_number", "award_title", "award_amount", "action_date", "state").orderBy("award_number").collect()
     assert tuple(rows[0]) == ("A-1", title, Decimal("-1250.50"), date(2020, 4, 7), " ny\t")
     assert tuple(rows[1]) == ("A-2", None, None, None, "OH")
 
 
+def test_award_csvs_of_several_layouts(spark, scratch_dir):
+    # Made-up exports: reordered, missing, added and upper-case columns, a header over two lines, an empty file.
+    files = {"one": [["Award Number", "OPDIV", "State"], ["A-1", "CDC", "OH"]],
+             "two": [["STATE", "Note", "award_number", "opdiv"], ["NY", "x", "A-2", "ACF"], ["TX", "y", "A-3", "CDC"]],
+             "three": [["State", "Award\nNumber"], ["AK", "A-4"]], "empty": []}
+    for name, rows in files.items():
+        with open(os.path.join(scratch_dir, f"{name} file.csv"), "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL).writerows(rows)
+    rows, problems = read_csv_by_name(spark, scratch_dir, ["award_number", "opdiv", "state"])
+    assert {tuple(r) for r in rows.collect()} == {("A-1", "CDC", "OH"), ("A-2", "ACF", "NY"), ("A-3", "CDC", "TX"), ("A-4", None, "AK")}
+    assert {(r.file.rsplit("/", 1)[1], r.column, r.problem) for r in problems.collect()} == {
+        ("two file.csv", "Note", "unknown"), ("three file.csv", "opdiv", "missing")}
+    with pytest.raises(ValueError, match="no known column"):
+        read_csv_by_name(spark, scratch_dir, ["recipient_name"])
+
+
 def test_supplies_from_workbooks(spark):
     deliveries = _xlsx({"combinedstatelocal": [
         ["Name", "State or Local", "Censuspop2010", "Gloves"], ["Ohio", "state", 200000, 9], ["Guam", "state", 10, 1]]})
