@@ -4,18 +4,16 @@ Each document's set of word shingles is hashed once.  The hash range is cut
 into bins, the smallest hash of each bin is the signature, and an empty bin
 borrows from a bin that a fixed random probe order picks (optimal
 densification).  Runs of signature values form bands; documents that agree on
-a band share a bucket.  Every bucket is searched as a star: each member is
-compared only with the bucket's most central member, the one that meets the
-most documents over all buckets, so the pairs grow with the members and not
-with their square.  A pair becomes a link only when the full shingle sets are
-similar enough; linked documents form components.
-
-Two similar documents may both differ from the hub.  Buckets that still hold
-several components are therefore searched again, each around another member
-drawn at random, as long as that settles many of them.  It joins large groups
-cheaply but may miss single pairs, so the members left over are joined on their
-rarest shingles: sets that overlap enough must share one of these, whereas the
-words of a common template are not among them.
+a band share a bucket.  Every bucket is searched as stars: each member is
+compared only with a fixed number of hubs, the member that meets the most
+documents over all buckets and some drawn at random, so the pairs grow with the
+members and not with their square.  A pair becomes a link only when the full
+shingle sets are similar enough; linked documents form components.
+
+Two similar documents may both differ from all hubs.  The members of buckets
+that still hold several components are therefore joined on their rarest
+shingles: sets that overlap enough must share one of these, whereas the words
+of a common template are not among them.
 
 Documents with equal shingle sets are one node from the start, so thousands
 of exact copies cost one comparison.
@@ -34,11 +32,11 @@ from pyspark.sql import functions as F
 from apportion.llm.common import mixed, shingle_set, staged
 from apportion.sources.tables import read_table
 
-BANDS = 32
-BAND_ROWS = 4
-BINS = BANDS * BAND_ROWS
-# Buckets are searched again while a turn leaves at most this share of their members.
-SHRINKING = 0.75
+BINS = 128
+# A pair at the bar shares no bucket with at most this probability.
+MISSED = 1e-6
+# Random draws make the same member a hub in all buckets that a group shares.
+DRAWN_HUBS = 5
 # The low bits of a shingle select the counter of the documents that hold it.
 COUNTER_BITS = 20
 # Pairs whose signatures agree on a share of bins this far below the bar are
@@ -62,16 +60,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One bucket key per band of a signature."""
-    rows = values.reshape(BANDS, BAND_ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for k in range(BAND_ROWS):
+def band_rows(percent: int) -> int:
+    """Signature values in a band: as many as still bring nearly all pairs at the bar together."""
+    equal = percent / 100
+    return next(rows for rows in (8, 4, 2, 1) if rows == 1 or (1 - equal**rows) ** (BINS // rows) <= MISSED)
+
+
+def band_keys(values: np.ndarray, size: int) -> np.ndarray:
+    """One bucket key per band of ``size`` values of a signature."""
+    rows = values.reshape(-1, size)
+    key = np.arange(len(rows), dtype=np.uint64)
+    for k in range(size):
         key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
     return key.view(np.int64)
 
 
-def _fingerprints(words: int):
+def _fingerprints(words: int, percent: int):
+    size = band_rows(percent)
+
     @F.pandas_udf("n_shingles long, content binary, bands array<long>, sketch binary")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -79,7 +85,7 @@ def _fingerprints(words: int):
             shingles = shingle_set(text, words)
             if len(shingles):
                 values = signature(shingles)
-                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(values),
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(values, size),
                              values.astype(np.uint8).tobytes()))
             else:
                 rows.append((0, None, None, None))
@@ -115,37 +121,36 @@ def _similar(words: int, percent: int):
 
 
 def bucket_members(nodes: DataFrame) -> DataFrame:
-    """One row per node and bucket shared with other nodes, each node its own component.
+    """One row per node and bucket shared with other nodes.
 
     ``reach`` is the summed size of the buckets a node lies in.
     """
     buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = staged(buckets.join(sizes, "bucket"), "dedup-buckets")
-    central = shared.groupBy("node").agg(F.sum("size").alias("reach"))
-    return shared.drop("size").join(central, "node").withColumn("component", F.col("node"))
+    return shared.drop("size").join(shared.groupBy("node").agg(F.sum("size").alias("reach")), "node")
 
 
-def star_edges(members: DataFrame, rank: Column, percent: int) -> DataFrame:
-    """Candidate pairs (hub, node): each bucket's member of highest rank with the others.
+def star_edges(members: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (hub, node): the hubs of each bucket with its other members.
 
-    Left out are pairs that are connected already, and those whose numbers of
-    shingles alone rule out the similarity.
+    Left out are pairs whose numbers of shingles alone rule out the similarity.
     """
-    hubs = members.groupBy("bucket").agg(F.max(F.struct(
-        rank.alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component"),
-        F.col("n_shingles").alias("hub_shingles"))).alias("top")).select("bucket", "top.*")
-    return (members.join(hubs, "bucket").where("component != hub_component")
+    ranks = [F.col("reach"), *(F.xxhash64("node", F.lit(draw)) for draw in range(DRAWN_HUBS))]
+    hubs = members.groupBy("bucket").agg(F.array_distinct(F.array(*(
+        F.max_by(F.struct(F.col("node").alias("hub"), F.col("n_shingles").alias("hub_shingles")), F.struct(rank, "node"))
+        for rank in ranks))).alias("hubs")).select("bucket", F.inline("hubs"))
+    return (members.join(hubs, "bucket").where("node != hub")
             .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
             .select("hub", "node").distinct())
 
 
 def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members, with their components renewed, of the buckets that still hold several components."""
-    placed = (members.drop("component", "reach").join(components, "node", "left")
+    """Nodes, with their components, of the buckets that hold several components."""
+    placed = (members.select("node", "bucket").join(components, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(several.where("low != high"), "bucket", "left_semi")
+    return placed.join(several.where("low != high"), "bucket", "left_semi").select("node", "component").distinct()
 
 
 def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
@@ -205,7 +210,7 @@ def rare_shingle_edges(texts: DataFrame, words: int, percent: int) -> DataFrame:
     smaller = rows.where("as_smaller").select("shingle", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
                                               F.col("size").alias("hub_size"), F.col("rest").alias("hub_rest"))
     # The first shingle that both hold leaves room for all the others they share.
-    return (rows.join(smaller, "shingle").where("component != hub_component and hub_size <= size")
+    return (rows.join(smaller, "shingle").where("component != hub_component and (hub_size < size or hub_size = size and hub < node)")
             .where((100 + percent) * F.least("rest", "hub_rest") >= percent * (F.col("size") + F.col("hub_size")))
             .select("hub", "node").distinct())
 
@@ -246,7 +251,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     kept.  Rows that repeat an id share one fate.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    prints = staged(rows.select("id", _fingerprints(words)("text").alias("p")).select("id", "p.*"), "dedup-prints")
+    prints = staged(rows.select("id", _fingerprints(words, percent)("text").alias("p")).select("id", "p.*"), "dedup-prints")
     known = prints.where("content is not null and id is not null")
     nodes = known.groupBy("content").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
                                          F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
@@ -264,20 +269,10 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             F.col("hub").alias("a"), F.col("node").alias("b"))
 
     members = staged(bucket_members(nodes), "dedup-members")
-    components = connected_components(similar_pairs(star_edges(members, F.col("reach"), percent)))
-    members = staged(unsettled(members, components), "dedup-members")
-    turn, before, left_over = 0, float("inf"), members.count()
-    while 0 < left_over <= SHRINKING * before:
-        turn += 1
-        drawn = star_edges(members, F.xxhash64("bucket", "node", F.lit(turn)), percent)
-        components = connected_components(similar_pairs(drawn).union(components))
-        members = staged(unsettled(members, components), "dedup-members")
-        before, left_over = left_over, members.count()
-    if left_over:
-        left = members.select("node", "component").distinct()
-        left_texts = staged(texts.withColumnRenamed("id", "node").join(left, "node"), "dedup-texts")
-        links = similar_pairs(rare_shingle_edges(left_texts, words, percent))
-        components = connected_components(links.union(components))
+    links = staged(similar_pairs(star_edges(members, percent)), "dedup-links")
+    left = unsettled(members, connected_components(links))
+    left_texts = staged(texts.withColumnRenamed("id", "node").join(left, "node"), "dedup-texts")
+    components = connected_components(links.union(similar_pairs(rare_shingle_edges(left_texts, words, percent))))
     classes = (known.groupBy("content").agg(F.min("id").alias("node")).join(components, "node", "left")
                .select("content", F.coalesce("component", "node").alias("component")))
     found = prints.join(classes, "content", "left")

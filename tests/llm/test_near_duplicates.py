@@ -8,7 +8,7 @@ from apportion.llm.near_duplicates import connected_components, drop_near_duplic
 SCHEMA = "doc_id long, text string, node string"
 
 
-def _components(texts, words):
+def _components(texts, words, percent=80):
     """Brute force: every pair of shingle sets compared."""
     sets, parent = {}, {}
     for i, text in texts.items():
@@ -23,14 +23,14 @@ def _components(texts, words):
         return i
 
     for a, b in combinations(sorted(texts), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     return {i: (len(sets[i]), root(i)) for i in texts}
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_components_equal_brute_force(spark, words):
+@pytest.mark.parametrize("words,percent", [(2, 80), (5, 80), (2, 50)])
+def test_components_equal_brute_force(spark, words, percent):
     rng = random.Random(words)
     word = lambda: "".join(rng.choices("abcdefgh", k=4))
     texts = {}
@@ -43,8 +43,8 @@ def test_components_equal_brute_force(spark, words):
             texts[len(texts) * 7 % 1009] = " ".join(edited).upper() if copy % 2 else "\t".join(edited)
     texts |= {2001: "", 2002: None, 2003: " \n ", 2004: "one", 2005: "ONE", 2006: "long " * 30_000}
     docs = spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], SCHEMA)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(docs, words).collect()}
-    assert found == _components(texts, words)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(docs, words, percent).collect()}
+    assert found == _components(texts, words, percent)
 
 
 def test_texts_unlike_the_centre_of_their_group_are_linked(spark):
