@@ -164,9 +164,9 @@ def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
         yield pd.DataFrame({"counter": filled, "texts": counts[filled]})
 
     summed = (texts.select("text").mapInPandas(count, "counter int, texts long")
-              .groupBy("counter").agg(F.sum("texts").alias("texts")).toPandas())
+              .groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow())
     counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[summed["counter"].to_numpy(int)] = summed["texts"].to_numpy(np.int64)
+    counts[summed["counter"].to_numpy()] = summed["texts"].to_numpy()
     return counts
 
 
