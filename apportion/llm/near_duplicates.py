@@ -39,6 +39,8 @@ MISSED = 1e-6
 DRAWN_HUBS = 5
 # The low bits of a shingle select the counter of the documents that hold it.
 COUNTER_BITS = 20
+# Slots of 64 marks in the bitmap of the ids whose texts are needed; a few megabytes.
+ID_SLOTS = 1 << 18
 # Pairs whose signatures agree on a share of bins this far below the bar are
 # not compared in full; it is five standard deviations of that share.
 SLACK_PERCENT = 25
@@ -153,6 +155,19 @@ def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(several.where("low != high"), "bucket", "left_semi").select("node", "component").distinct()
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` (id, text) without most rows whose id is not among the first column of ``ids``.
+
+    A bitmap of fixed size, marked by the hashes of the ids, goes to every
+    task, so only texts that a following join needs are shuffled.  It never
+    leaves out an id that is needed.
+    """
+    slot, bit = (f"pmod(xxhash64(id), {ID_SLOTS})", "cast(pmod(xxhash64(id, 1), 64) as int)")
+    marked = ids.toDF("id").selectExpr(f"{slot} as slot", f"shiftleft(1L, {bit}) as mark").groupBy("slot").agg(F.bit_or("mark").alias("marks"))
+    return (texts.withColumn("slot", F.expr(slot)).join(F.broadcast(marked), "slot")
+            .where(F.expr(f"getbit(marks, {bit}) = 1")).select("id", "text"))
+
+
 def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     """Counters of fixed number: how many texts hold a shingle, or more where shingles share a counter."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,16 +277,15 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         # Saved, so that its size is known and only the texts it needs are shuffled.
         likely = staged(edges.join(sketches, "node").join(sketches.toDF("hub", "hub_sketch"), "hub")
                         .where(_promising(percent)("hub_sketch", "sketch")).select("hub", "node").distinct(), "dedup-pairs")
-        pairs = (likely.join(texts.select(F.col("id").alias("node"), F.col("text").alias("member_text")), "node")
-                 .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
-                       .join(likely.select("hub"), "hub", "left_semi"), "hub"))
+        pairs = (likely.join(texts_of(texts, likely.select("node")).toDF("node", "member_text"), "node")
+                 .join(texts_of(texts, likely.select("hub")).toDF("hub", "hub_text"), "hub"))
         return pairs.where(_similar(words, percent)("hub_text", "member_text")).select(
             F.col("hub").alias("a"), F.col("node").alias("b"))
 
     members = staged(bucket_members(nodes), "dedup-members")
     links = staged(similar_pairs(star_edges(members, percent)), "dedup-links")
-    left = unsettled(members, connected_components(links))
-    left_texts = staged(texts.withColumnRenamed("id", "node").join(left, "node"), "dedup-texts")
+    left = staged(unsettled(members, connected_components(links)), "dedup-left")
+    left_texts = staged(texts_of(texts, left.select("node")).toDF("node", "text").join(left, "node"), "dedup-texts")
     components = connected_components(links.union(similar_pairs(rare_shingle_edges(left_texts, words, percent))))
     classes = (known.groupBy("content").agg(F.min("id").alias("node")).join(components, "node", "left")
                .select("content", F.coalesce("component", "node").alias("component")))
