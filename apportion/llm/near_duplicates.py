@@ -41,9 +41,11 @@ DRAWN_HUBS = 5
 COUNTER_BITS = 20
 # Slots of 64 marks in the bitmap of the ids whose texts are needed; a few megabytes.
 ID_SLOTS = 1 << 18
-# Pairs whose signatures agree on a share of bins this far below the bar are
-# not compared in full; it is five standard deviations of that share.
+# Pairs from the stars whose signatures agree on a share of bins this far below
+# the bar are left to the join on rare shingles.
 SLACK_PERCENT = 25
+# Bytes of the parity bitmap of a shingle set.
+PARITY_BYTES = 256
 
 # Start of each bin in the 64-bit hash range, and for each bin the order in
 # which it probes the others when it is empty.
@@ -77,10 +79,20 @@ def band_keys(values: np.ndarray, size: int) -> np.ndarray:
     return key.view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """Bitmap with each bit flipped once by every shingle that falls on it.
+
+    Shingles that two sets share cancel out, so their bitmaps never differ in
+    more bits than the sets differ in shingles.
+    """
+    bits = np.bincount((mixed(shingles) % np.uint64(8 * PARITY_BYTES)).astype(np.int64), minlength=8 * PARITY_BYTES)
+    return np.packbits((bits & 1).astype(np.uint8)).tobytes()
+
+
 def _fingerprints(words: int, percent: int):
     size = band_rows(percent)
 
-    @F.pandas_udf("n_shingles long, content binary, bands array<long>, sketch binary")
+    @F.pandas_udf("n_shingles long, content binary, bands array<long>, sketch binary, parity binary")
     def fingerprint(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -88,10 +100,10 @@ def _fingerprints(words: int, percent: int):
             if len(shingles):
                 values = signature(shingles)
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(values, size),
-                             values.astype(np.uint8).tobytes()))
+                             values.astype(np.uint8).tobytes(), parity(shingles)))
             else:
-                rows.append((0, None, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "sketch"])
+                rows.append((0, None, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "content", "bands", "sketch", "parity"])
 
     return fingerprint
 
@@ -105,6 +117,17 @@ def _promising(percent: int):
     return promising
 
 
+def _possible(percent: int):
+    """Whether two sets can be similar enough by their sizes and parity bitmaps; never wrong about a similar pair."""
+    @F.pandas_udf("boolean")
+    def possible(hubs: pd.Series, members: pd.Series, sizes: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, PARITY_BYTES) for side in (hubs, members))
+        differing = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        return pd.Series((100 + percent) * differing <= (100 - percent) * sizes.to_numpy())
+
+    return possible
+
+
 def _similar(words: int, percent: int):
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -269,24 +292,28 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     prints = staged(rows.select("id", _fingerprints(words, percent)("text").alias("p")).select("id", "p.*"), "dedup-prints")
     known = prints.where("content is not null and id is not null")
     nodes = known.groupBy("content").agg(F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
-                                         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-    sketches = staged(nodes.select("node", "sketch"), "dedup-sketches")
+                                         F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+                                         F.first("parity").alias("parity"))
+    sketches = staged(nodes.select("node", "n_shingles", "sketch", "parity"), "dedup-sketches")
     texts = rows.where("id is not null")
 
-    def similar_pairs(edges: DataFrame) -> DataFrame:
+    def similar_pairs(edges: DataFrame, likely: Column, sketch: str) -> DataFrame:
+        own = sketches.select("node", F.col("n_shingles").alias("own_size"), F.col(sketch).alias("own"))
+        other = sketches.select(F.col("node").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col(sketch).alias("other"))
         # Saved, so that its size is known and only the texts it needs are shuffled.
-        likely = staged(edges.join(sketches, "node").join(sketches.toDF("hub", "hub_sketch"), "hub")
-                        .where(_promising(percent)("hub_sketch", "sketch")).select("hub", "node").distinct(), "dedup-pairs")
-        pairs = (likely.join(texts_of(texts, likely.select("node")).toDF("node", "member_text"), "node")
-                 .join(texts_of(texts, likely.select("hub")).toDF("hub", "hub_text"), "hub"))
+        chosen = staged(edges.join(own, "node").join(other, "hub").where(likely).select("hub", "node"), "dedup-pairs")
+        pairs = (chosen.join(texts_of(texts, chosen.select("node")).toDF("node", "member_text"), "node")
+                 .join(texts_of(texts, chosen.select("hub")).toDF("hub", "hub_text"), "hub"))
         return pairs.where(_similar(words, percent)("hub_text", "member_text")).select(
             F.col("hub").alias("a"), F.col("node").alias("b"))
 
     members = staged(bucket_members(nodes), "dedup-members")
-    links = staged(similar_pairs(star_edges(members, percent)), "dedup-links")
+    links = staged(similar_pairs(star_edges(members, percent), _promising(percent)("other", "own"), "sketch"), "dedup-links")
     left = staged(unsettled(members, connected_components(links)), "dedup-left")
     left_texts = staged(texts_of(texts, left.select("node")).toDF("node", "text").join(left, "node"), "dedup-texts")
-    components = connected_components(links.union(similar_pairs(rare_shingle_edges(left_texts, words, percent))))
+    rest = similar_pairs(rare_shingle_edges(left_texts, words, percent),
+                         _possible(percent)("other", "own", F.col("own_size") + F.col("hub_size")), "parity")
+    components = connected_components(links.union(rest))
     classes = (known.groupBy("content").agg(F.min("id").alias("node")).join(components, "node", "left")
                .select("content", F.coalesce("component", "node").alias("component")))
     found = prints.join(classes, "content", "left")

@@ -1,9 +1,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from apportion.llm.near_duplicates import connected_components, drop_near_duplicates, link_near_duplicates
+from apportion.llm.near_duplicates import connected_components, drop_near_duplicates, link_near_duplicates, parity
 
 SCHEMA = "doc_id long, text string, node string"
 
@@ -70,6 +71,16 @@ def test_pairs_within_a_large_template_group_are_linked(spark):
     assert found == {i: i - i % 2 for i in texts}
 
 
+def test_bitmaps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    for size in (1, 30, 400, 6000):
+        pool = np.unique(rng.integers(0, 2**63, size + 9, dtype=np.uint64))
+        for share in (0.0, 0.1, 0.5):
+            a, b = (pool[rng.random(len(pool)) >= share] for _ in range(2))
+            bits = np.unpackbits(np.frombuffer(parity(a), np.uint8) ^ np.frombuffer(parity(b), np.uint8))
+            assert bits.sum() <= len(np.setxor1d(a, b))
+
+
 def test_one_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(3, text, None), (1, text, "x"), (2, "other words stand here alone", None), (None, text, None), (4, None, None)]
