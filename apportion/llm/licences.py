@@ -5,7 +5,7 @@ paragraph and names a licence family or ``unknown``.  It is trained on notice
 templates, whole and in part, against paragraphs of the corpus itself.  The
 bar for a family is the highest probability that held-out corpus paragraphs
 reach, and a family is reported only if one of its templates also covers the
-paragraph.  A paragraph is a line, or a line with those after it over which a
+paragraph, its name included if the template states it.  A paragraph is a line, or a line with those after it over which a
 notice is wrapped.
 """
 
@@ -26,25 +26,40 @@ NOTICE_LINES = 8
 
 # Usual notices of each licence family.
 TEMPLATES = {
-    "apache": ["Licensed under the Apache License, Version 2.0",
+    "apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache",
                "you may not use this file except in compliance with the License",
                "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"],
-    "mit": ["Released under the MIT License", "This project is licensed under the terms of the MIT license",
+    "mit": ["Released under the MIT License", "SPDX-License-Identifier: MIT", "This project is licensed under the terms of the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Use of this source code is governed by a BSD-style license", "Licensed under the BSD 3-Clause License"],
+            "Use of this source code is governed by a BSD-style license", "Licensed under the BSD 3-Clause License",
+            "SPDX-License-Identifier: BSD"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "it under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "Licensed under the GNU Lesser General Public License", "Released under the GNU Affero General Public License"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+            "Licensed under the GNU Lesser General Public License", "Released under the GNU Affero General Public License",
+            "SPDX-License-Identifier: GPL", "SPDX-License-Identifier: LGPL", "SPDX-License-Identifier: AGPL"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "SPDX-License-Identifier: MPL"],
+    "eclipse": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+                "Licensed under the Eclipse Public License", "SPDX-License-Identifier: EPL"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Licensed under the ISC License", "SPDX-License-Identifier: ISC"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL"],
     "creative-commons": ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0",
+                         "SPDX-License-Identifier: CC",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "public-domain": ["This is free and unencumbered software released into the public domain",
                       "To the extent possible under law, the author has waived all copyright and related rights"],
     "proprietary": ["All rights reserved", "Unauthorized copying of this file, via any medium, is strictly prohibited"],
 }
 
+# Words that name a family.  A template with such a word covers only paragraphs that name the family too.
+NAMES = {"apache": "apache", "mit": "mit", "bsd": "bsd", "gpl": "gnu gpl lgpl agpl", "mpl": "mozilla mpl",
+         "eclipse": "eclipse epl", "isc": "isc", "boost": "boost bsl", "creative-commons": "cc creative"}
+# Formulas of this family also stand in the headers of others.
+RESERVED = "proprietary"
+
 
 def grams(text: Column) -> Column:
     """Distinct lower-case words and word pairs of a text."""
@@ -84,7 +99,22 @@ def _telling(templates: dict[str, list[list[str]]]) -> Column:
 
 def _coverage(templates: list[list[str]]) -> Column:
     """Largest share of one of the templates that a paragraph's grams hold."""
-    return F.greatest(F.lit(0.0), *[F.size(F.array_intersect("grams", _strings(one))) / F.lit(len(one)) for one in templates])
+    return F.greatest(F.lit(0.0), F.lit(0.0), *[F.size(F.array_intersect("grams", _strings(one))) / F.lit(len(one)) for one in templates])
+
+
+def _named(family: str, known: list[str]) -> bool:
+    """Whether the grams hold a name of the family."""
+    return not set(NAMES.get(family, "").split()).isdisjoint(word for gram in known for word in gram.split())
+
+
+def _family_coverage(family: str, templates: list[list[str]], pairs_only: bool) -> Column:
+    """Coverage by the templates of a family; those that name it count only where the paragraph does."""
+    def part(named: bool) -> Column:
+        chosen = [one for one in templates if _named(family, one) == named]
+        return _coverage([[gram for gram in one if " " in gram] for one in chosen] if pairs_only else chosen)
+
+    names = _strings(NAMES.get(family, "").split())
+    return F.greatest(part(False), F.when(F.arrays_overlap("grams", names), part(True)).otherwise(F.lit(0.0)))
 
 
 def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -124,7 +154,8 @@ class LicenceModel:
 def train_licences(docs: DataFrame, sample: int = 400, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
     """Fit the classifier on the templates and the paragraphs of at most ``sample`` documents.
 
-    Every template teaches its family as a whole and by each half.  Corpus
+    Every template teaches its family as a whole and by each half, but not by a
+    half that lacks the family's name if the whole states it.  Corpus
     paragraphs that hold less than a third of any template teach ``unknown``;
     half of them are kept back to set the bars.
     """
@@ -132,7 +163,7 @@ def train_licences(docs: DataFrame, sample: int = 400, id_col: str = "doc_id", t
     templates = template_grams(spark)
     names = [UNKNOWN, *templates]
     examples = [(float(names.index(family)), part) for family, known in templates.items() for one in known
-                for part in (one, one[:len(one) // 2], one[len(one) // 2:])]
+                for part in (one, one[:len(one) // 2], one[len(one) // 2:]) if _named(family, part) == _named(family, one)]
     chosen = bounded_sample(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_chosen_id")), "_chosen_id", sample)
     # Only the chosen documents are split into paragraphs.
     sampled = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_chosen_id"), "left_semi")
@@ -168,21 +199,25 @@ def find_licences(docs: DataFrame, model: LicenceModel, coverage: float = 0.6, i
     classified: without one, no template can cover them.  Of joined lines, a
     template must also cover the word pairs, since single words of it may be
     scattered over them; they are reported once, and only if no line does alone.
+    A reservation of rights within a few lines of a licence belongs to that
+    licence and is not reported.
     """
     near = _near_paragraphs(docs, _telling(model.templates), id_col, text_col)
     found = model.predict(near).where(F.col("family") != UNKNOWN)
     covered, in_order, bar = F.lit(0.0), F.lit(0.0), F.lit(1.0)
     for name, known in model.templates.items():
-        covered = F.when(F.col("family") == name, _coverage(known)).otherwise(covered)
-        pairs = [[gram for gram in one if " " in gram] for one in known]
-        in_order = F.when(F.col("family") == name, _coverage(pairs)).otherwise(in_order)
+        covered = F.when(F.col("family") == name, _family_coverage(name, known, pairs_only=False)).otherwise(covered)
+        in_order = F.when(F.col("family") == name, _family_coverage(name, known, pairs_only=True)).otherwise(in_order)
         bar = F.when(F.col("family") == name, F.lit(model.bars[name])).otherwise(bar)
     notices = found.withColumn("coverage", covered).where(
         (F.col("probability") >= bar) & (F.col("coverage") >= coverage) & (~F.col("wrapped") | (in_order >= coverage)))
     place = Window.partitionBy("row", "family").orderBy("paragraph")
     repeated = F.coalesce(F.max("wrapped").over(place.rangeBetween(1 - NOTICE_LINES, -1)), F.lit(False))
     alone = ~F.min("wrapped").over(place.rangeBetween(0, NOTICE_LINES - 1))
+    around = Window.partitionBy("row").orderBy("paragraph").rangeBetween(-NOTICE_LINES, NOTICE_LINES)
+    licensed = F.max(F.col("family") != RESERVED).over(around)
     return (notices.withColumn("again", F.col("wrapped") & (repeated | alone)).where("not again")
+            .withColumn("licensed", licensed).where((F.col("family") != RESERVED) | ~F.col("licensed"))
             .select(F.col("id").alias(id_col), "paragraph", "family", "probability", "coverage"))
 
 
