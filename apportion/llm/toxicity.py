@@ -30,6 +30,7 @@ LEAST_SEVERITY = 2.0
 CONTEXT = 6
 _WORD = re.compile(r"\w+")
 _QUOTES = "\"'“”„«»‘’"
+_PUNCTUATION = ".,;:!?()"
 # Verbs that introduce someone else's words.
 REPORTING = frozenset("said says wrote writes called calls quoted quotes replied told shouted dit disait "
                       "sagte sagt schrieb dijo dice escribió".split())
@@ -130,12 +131,29 @@ class TokenMatches(dict):
         return best
 
 
+def _facing_mark(words: list[str], away: str) -> bool:
+    """Whether the first quotation mark found encloses the place where the search starts.
+
+    ``words`` lead away from that place, each spelled towards it.  A mark at the
+    near end of a word belongs to another quotation.  A mark that stands alone
+    encloses the place unless it is ``away``, which never does on this side.
+    """
+    for word in words:
+        if len(word) == 1 and word in _QUOTES:
+            return word != away
+        if word and (word[-1] in _QUOTES or word[0] in _QUOTES):
+            return word[-1] not in _QUOTES
+    return False
+
+
 def is_quoted(tokens: list[str], at: int) -> bool:
-    """Whether the token stands between quotation marks or near a reporting verb."""
-    before, after = tokens[max(at - CONTEXT, 0):at + 1], tokens[at:at + CONTEXT + 1]
-    opened = any(t[0] in _QUOTES for t in before)
-    closed = any(t.rstrip(".,;:!?")[-1:] in _QUOTES and t.rstrip(".,;:!?") for t in after)
-    return opened and closed or any(t.lower().strip(".,;:!?" + _QUOTES) in REPORTING for t in before)
+    """Whether the token stands inside one pair of quotation marks or near a reporting verb."""
+    first = max(at - CONTEXT, 0)
+    near = [t.strip(_PUNCTUATION) for t in tokens[first:at + CONTEXT + 1]]
+    before, own, after = near[:at - first], near[at - first], near[at - first + 1:]
+    opened = own[:1] != "" and own[:1] in _QUOTES or _facing_mark(before[::-1], "»")
+    closed = own[-1:] != "" and own[-1:] in _QUOTES or _facing_mark([t[::-1] for t in after], "«")
+    return opened and closed or any(t.lower().strip(_PUNCTUATION + _QUOTES) in REPORTING for t in [*before, own])
 
 
 def hit_features(text: str | None, matches: TokenMatches) -> list[float]:

@@ -138,6 +138,16 @@ def test_quoted_insults_weigh_less():
     assert abuse > misspelled > quoted
 
 
+@pytest.mark.parametrize("text,quoted", [
+    ('"Hello," he went, you zorkface, go "home" now', False), ('he went "you zorkface" and left', True),
+    ('the "zorkface" left', True), ("the « zorkface » left", True), ('a " zorkface " left', True),
+    ('"yes" zorkface, go', False), ('„Du zorkface!“ rief er', True), ("« oui » zorkface « non »", False),
+    ("she called him a zorkface", True), ("zorkface", False)])
+def test_only_paired_marks_quote(text, quoted):
+    tokens = text.split()
+    assert toxicity.is_quoted(tokens, next(k for k, t in enumerate(tokens) if "zorkface" in t)) == quoted
+
+
 def test_licences(spark):
     notices = ["Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3.",
                "Licensed under CC BY-NC 4.0."]
@@ -161,4 +171,15 @@ copies of the Software."""
     files = spark.createDataFrame([(1, wrapped), (2, commented)], "doc_id long, text string")
     found = licences.find_licences(files, licences.train_licences(docs)).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [(1, "mit"), (2, "bsd")]
+    headers = {
+        1: "Copyright (c) 2020, Some Body\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or\n"
+           "without modification, are permitted provided that the following conditions are met:",
+        2: "Licensed under the Academic Free License, Version 3.0", 3: "// SPDX-License-Identifier: MIT",
+        4: "/* SPDX-License-Identifier: GPL-2.0-only */", 5: "# SPDX-License-Identifier: Apache-2.0",
+        6: "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0",
+        7: "Copyright 2021 Some Body. All rights reserved.", 8: "Distributed under the Boost Software License, Version 1.0."}
+    found = licences.find_licences(spark.createDataFrame(list(headers.items()), "doc_id long, text string"),
+                                   licences.train_licences(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [
+        (1, "bsd"), (3, "mit"), (4, "gpl"), (5, "apache"), (6, "eclipse"), (7, "proprietary"), (8, "boost")]
     assert licences.find_licences(docs.limit(0), licences.train_licences(docs.limit(0))).count() == 0
