@@ -119,9 +119,8 @@ def best_copy(place: np.ndarray, item_place: np.ndarray, new: np.ndarray, old: n
             continue
         held = old[chosen] != 0
         pairs = set(zip(old[chosen][held].tolist(), new[chosen][held].tolist()))
-        slots = len({a for a, _ in pairs})
-        if 5 * (len(pairs) - slots) <= slots:
-            rank = (len(chosen), -sum(a != b for a, b in pairs), slots)
+        if len(pairs) == len({a for a, _ in pairs}):
+            rank = (len(chosen), -sum(a != b for a, b in pairs), len(pairs))
             best = rank if best is None else max(best, rank)
     return best and (best[0], best[2], -best[1])
 
@@ -175,8 +174,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
     Returns ``id_col``, ``item_id``, the item's ``windows``, those ``matched``,
     ``slots`` (distinct slot values compared) and ``changed`` (those with a new
     value; 0 for an unchanged copy), all of the truest copy.  An item counts as
-    found when at least ``coverage`` of its windows occur and no more than a fifth
-    of its slot values map to several new ones.  Items made mostly of numbers,
+    found when at least ``coverage`` of its windows occur and each of its slot
+    values has one counterpart throughout.  Items made mostly of numbers,
     units and names are found with their original words only.
 
     Items of fewer than five words are too common to be evidence and are
