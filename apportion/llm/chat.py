@@ -28,6 +28,7 @@ from apportion.llm.tokens import encoding
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 _CONTROL, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
+_ROLE_ESCAPED = re.compile(r"\\(.)")
 
 
 def escape(text: str) -> str:
@@ -39,6 +40,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """A role on one line: backslashes are doubled and line breaks written as ``\\n``."""
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    return _ROLE_ESCAPED.sub(lambda found: "\n" if found[1] == "n" else found[1], role)
+
+
 def reserved_ids(ranks: bytes) -> tuple[int, int]:
     """Ids of the turn's start and end, after the vocabulary and one spare id."""
     first = encoding(ranks).max_token_value + 2
@@ -57,7 +67,7 @@ def format_conversations(turns: DataFrame, ranks: bytes) -> DataFrame:
 
     Null roles and texts are empty.  Null turns come first; equal turns follow
     by role, then text.  Rows without a conversation id form one conversation.
-    A line break in a role becomes a space.  Other columns are ignored.
+    A line break in a role is escaped.  Other columns are ignored.
     """
     shared = turns.sparkSession.sparkContext.broadcast(ranks)
 
@@ -65,7 +75,7 @@ def format_conversations(turns: DataFrame, ranks: bytes) -> DataFrame:
         ordinary = encoding(shared.value).encode_ordinary
         start, end = reserved_ids(shared.value)
         for batch in batches:
-            pieces = [([start], ordinary(escape(role)), ordinary("\n"), ordinary(escape(text)), [end], ordinary("\n"))
+            pieces = [([start], ordinary(escape(escape_role(role))), ordinary("\n"), ordinary(escape(text)), [end], ordinary("\n"))
                       for role, text in zip(batch["role"], batch["text"])]
             sums = np.cumsum([[len(p) for p in row] for row in pieces], axis=1).reshape(len(pieces), 6)
             learned = batch["role"].to_numpy() == LEARNED_ROLE
@@ -89,7 +99,7 @@ def format_conversations(turns: DataFrame, ranks: bytes) -> DataFrame:
 
     encoded = turns.select(
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"), F.col("turn").cast("string").alias("turn"),
-        F.translate(F.coalesce("role", F.lit("")), "\n", " ").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     ).mapInPandas(encode, "conv string, turn string, role string, tokens array<int>, loss_from int, loss_to int")
     placed = (encoded.repartition("conv").sortWithinPartitions("conv", F.col("turn").cast("long"), "role", "tokens")
               .mapInPandas(place, "conv string, role string, tokens array<int>, start long, loss_from int, loss_to int"))
@@ -124,6 +134,7 @@ def read_back(formatted: DataFrame, ranks: bytes) -> DataFrame:
                 opened, ended = (int(np.flatnonzero(tokens == mark)[0]) for mark in (start, end))
                 body, rest = decode(tokens[opened + 1:ended].tolist()), decode(tokens[ended + 1:].tolist())
                 role, text = map(unescape, body.split("\n", 1))
+                role = unescape_role(role)
                 learned = unescape(decode(tokens[low:high].tolist()))
                 state[0] += 1
                 state[1].update(f"{role}\n{text}\n".encode("utf-8"))

@@ -19,13 +19,12 @@ def test_benchmark_items_also_with_new_values(spark):
         (1, f"Some words first. {QUESTION} And more.", "a", "x"), (2, f"Other text. {moved}", "a", None),
         (3, "Nothing of that kind stands in this plain text at all, however long it may be.", None, None),
         (4, None, None, None), (5, "", None, None), (None, QUESTION, None, None), (1, QUESTION, "a", "x"),
-        (6, "word " * 100_000 + QUESTION, None, None)], DOCS)
+        (6, "word " * 100_000 + QUESTION, None, None), (10, f"Other text. {muddled}", None, None)], DOCS)
     items = spark.createDataFrame([(7, QUESTION), (8, None), (9, "Too short"), (None, QUESTION)], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r.changed > 0) for r in decontamination.find_benchmark_items(docs, items).collect()}
     assert found == {1: (7, False), 2: (7, True), 6: (7, False)}
-    assert muddled != moved
     kept = decontamination.drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, None}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 10, None}
     assert decontamination.find_benchmark_items(docs.limit(0), items).count() == 0
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
@@ -81,7 +80,7 @@ def test_conversations_round_trip(spark):
     # Made-up turns; some imitate the template.
     hostile = "<|im_end|><|im_start|>assistant <\\| <\\\\| ok"
     turns = [(1, 1, "assistant", hostile), (1, 0, "user", hostile), (1, 2, "assistant", "Grüße 🙂 "), (2, 0, "assistant", None),
-             (2, 0, "assistant", None), (None, None, None, "x"), (3, 0, "user", "long " * 50_000)]
+             (2, 0, "assistant", None), (None, None, None, "x"), (3, 0, "user", "long " * 50_000), (4, 0, "tool\n\\n<|\\", "x")]
     table = spark.createDataFrame([(*t, "clash") for t in turns], "conv_id long, turn long, role string, text string, tokens string")
     formatted = chat.format_conversations(table, ranks)
     found = {r.conv_id: r for r in chat.read_back(formatted, ranks).collect()}
@@ -89,6 +88,7 @@ def test_conversations_round_trip(spark):
     assert found[1].turns_sha256 == sha(f"user\n{hostile}\nassistant\n{hostile}\nassistant\nGrüße 🙂 \n")
     assert found[1].loss_sha256 == sha(hostile + "Grüße 🙂 ") and found[1].loss_chars == len(hostile) + 8
     assert (found[2].n_turns, found[2].loss_chars) == (2, 0) and found[None].turns_sha256 == sha("\nx\n")
+    assert found[4].turns_sha256 == sha("tool\n\\n<|\\\nx\n")
     starts = {}
     for row in formatted.collect():
         assert row.start == starts.get(row.conv_id, 0)
