@@ -38,6 +38,8 @@ cloudpickle.register_pickle_by_value(apportion)
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# A character by its four hexadecimal digits; halves of surrogate pairs stay as written.
+_CODED = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
 def _column_index(ref: str) -> int:
@@ -49,7 +51,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a cell; characters that workbooks store as codes, such as ``_x000D_``, are restored."""
+    text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    return _CODED.sub(lambda found: chr(int(found[1], 16)), text)
 
 
 def _sheet_part(book: zipfile.ZipFile, sheet: str) -> str | None:

@@ -81,16 +81,21 @@ def start_state_totals(spark: SparkSession, source: str, codes: DataFrame, check
     return writer.start()
 
 
+def _newest_snapshot(spark: SparkSession, output: str) -> str:
+    """Folder of the newest finished snapshot; replays of one batch wrote identical rows."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((status.getPath().getName() for status in fs.listStatus(root)), reverse=True)
+    for name in names:
+        if name.startswith(f"{BATCH_COLUMN}=") and fs.exists(path(f"{output}/{name}/_SUCCESS")):
+            return f"{output}/{name}"
+    raise ValueError(f"no finished snapshot in {output}")
+
+
 def read_latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The totals of the latest completed batch."""
-    snapshots = spark.read.option("basePath", output).parquet(output)
-    batch_no = F.substring_index(F.col(BATCH_COLUMN).cast("string"), "-", 1)
-    tagged = snapshots.withColumn("__batch", batch_no)
-    latest = tagged.select(F.max("__batch")).scalar()
-    # Replays of one batch wrote identical rows; keep one snapshot of it.
-    first = tagged.where(F.col("__batch") == latest).select(F.min(BATCH_COLUMN)).scalar()
-    return (tagged.where(F.col(BATCH_COLUMN) == first)
-            .select("state", "num_records", "total_dollars"))
+    """The totals of the latest finished batch; older snapshots are not read."""
+    return spark.read.parquet(_newest_snapshot(spark, output)).select("state", "num_records", "total_dollars")
 
 
 def scoped_awards_stream_by_state(spark: SparkSession, base_dir: str) -> DataFrame:

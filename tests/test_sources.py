@@ -98,6 +98,11 @@ def test_workbook_sheet_by_name(spark, scratch_dir):
     assert df.where(F.col("name") == "Ohio").count() == 1
 
 
+def test_workbook_codes_become_characters():
+    book = _xlsx({"s": [["two_x000D_lines", "_x005F_x000D_", "_xD83D_ my_x_y"]]})
+    assert read_sheet_rows(book, "s") == [["two\rlines", "_x000D_", "_xD83D_ my_x_y"]]
+
+
 def test_workbook_problems_are_reported(spark, scratch_dir):
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("gloves", T.LongType())])
     files = spark.createDataFrame([

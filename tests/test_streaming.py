@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from apportion.operators.aggregate import breakdown
 from apportion.plans.awards import clean_award_frame, no_research_frame, scoped_frame, state_award_frame
 from apportion.sources.tables import read_table
@@ -29,3 +31,18 @@ def test_stream_resumes_without_double_counting(spark, data_dir, scratch_dir):
                          ["state"])
     assert got == sorted(map(tuple, expected.collect()))
     assert sum(r[1] for r in got) == expected.groupBy().sum("num_records").collect()[0][0]
+
+
+def test_only_the_newest_finished_snapshot_is_read(spark, scratch_dir):
+    output = os.path.join(scratch_dir, "totals")
+    os.makedirs(output)
+    with pytest.raises(ValueError):
+        read_latest_totals(spark, output)
+    for batch, records in ((9, 5), (10, 7), (11, 8)):
+        rows = spark.createDataFrame([("TX", records, 1.0)], "state string, num_records long, total_dollars double")
+        # Snapshot 11 lacks the mark of a finished write, and snapshot 9 is damaged.
+        finished = str(batch < 11).lower()
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished).parquet(f"{output}/batch={batch:012d}-ab")
+    with open(f"{output}/batch={9:012d}-ab/part-broken.parquet", "w") as broken:
+        broken.write("made up for the test")
+    assert [tuple(r) for r in read_latest_totals(spark, output).collect()] == [("TX", 7, 1.0)]
