@@ -24,28 +24,43 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose quality score reaches LEAST_QUALITY."""
+    """Documents whose quality score reaches LEAST_QUALITY.
+
+    Null and empty texts are scored like others; repeated rows share one fate.
+    """
     model = train_quality(docs, read_table(spark, base_dir, "labels"))
     return score_quality(docs, model, out_col="_quality").where(f"_quality >= {LEAST_QUALITY}").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that shares 80 per cent of its five-word shingles."""
+    """One document of each group that shares 80 per cent of its five-word shingles.
+
+    Null and empty texts and rows without an id stay; rows that repeat an id share one fate.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.
+
+    Null and empty texts and rows without an id stay; if one of the rows that repeat an id holds an item, all go.
+    """
     return drop_contaminated(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, with live-looking secrets masked in their texts."""
+    """All documents, with live-looking secrets masked in their texts.
+
+    Null texts stay null; every row is judged by its own text.
+    """
     return mask_secrets(docs)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token sequences of all documents, dealt into padded batches."""
+    """Token sequences of all documents, dealt into padded batches.
+
+    Null and empty texts have no tokens and no row; repeated rows are packed each.
+    """
     return pack(docs, read_ranks())
 
 
