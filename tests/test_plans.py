@@ -9,6 +9,7 @@ import os
 import duckdb
 import pytest
 
+from apportion.operators.aggregate import share_breakdown
 from apportion.plans import (award_history, award_updates, awards, coverage, grant_reports, map_layers, need, population,
                              report_book, scope_reports, scorecards, supplies)
 
@@ -123,10 +124,10 @@ def test_report_order(spark, data_dir):
     assert totals[:len(known)] == known
 
 
-def test_shares_sum_to_hundred(spark, data_dir):
-    rows = grant_reports.program_set_state_share(spark, os.path.join(data_dir, "sf0.01")).collect()
-    if all(r.pct is not None for r in rows):
-        assert abs(sum(r.pct for r in rows) - 100.0) < 1e-6
+def test_shares_sum_to_hundred(spark):
+    rows = spark.sql("select state, cast(amount as decimal(18,2)) as award_amount from values ('OH', 1), ('OH', 2), ('NY', 5), (null, 4) as t(state, amount)")
+    shares = {r.state: r.pct for r in share_breakdown(rows, ["state"]).collect()}
+    assert shares == {"OH": 25.0, "NY": pytest.approx(500 / 12), None: pytest.approx(400 / 12)} and sum(shares.values()) == pytest.approx(100)
 
 
 def _plan(df):
