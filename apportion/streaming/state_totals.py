@@ -51,6 +51,16 @@ def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return path.getParent().toString(), path.getName()
 
 
+def write_snapshot(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Save the full current totals, at most one row per jurisdiction, as one file.
+
+    The rows are shuffled into that file.  Merging partitions instead would run
+    the aggregation of every partition in one task, all holding memory at once.
+    """
+    folder = f"{output}/{BATCH_COLUMN}={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    batch.repartition(1).write.mode("errorifexists").parquet(folder)
+
+
 def start_state_totals(spark: SparkSession, source: str, codes: DataFrame, checkpoint: str,
                        output: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -69,14 +79,9 @@ def start_state_totals(spark: SparkSession, source: str, codes: DataFrame, check
         reader = reader.option("pathGlobFilter", file_name)
     totals = scoped_state_totals(reader.parquet(folder), codes)
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        # Full current totals; bounded by the number of jurisdictions.
-        folder = f"{output}/{BATCH_COLUMN}={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        batch.coalesce(1).write.mode("errorifexists").parquet(folder)
-
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(write_snapshot))
+              .foreachBatch(lambda batch, batch_id: write_snapshot(batch, batch_id, output)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -1,11 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from apportion.operators.aggregate import breakdown
 from apportion.plans.awards import clean_award_frame, no_research_frame, scoped_frame, state_award_frame
 from apportion.sources.tables import read_table
-from apportion.streaming.state_totals import read_latest_totals, start_state_totals
+from apportion.streaming.state_totals import read_latest_totals, start_state_totals, write_snapshot
 
 
 def test_stream_resumes_without_double_counting(spark, data_dir, scratch_dir):
@@ -46,3 +47,11 @@ def test_only_the_newest_finished_snapshot_is_read(spark, scratch_dir):
     with open(f"{output}/batch={9:012d}-ab/part-broken.parquet", "w") as broken:
         broken.write("made up for the test")
     assert [tuple(r) for r in read_latest_totals(spark, output).collect()] == [("TX", 7, 1.0)]
+
+
+def test_a_snapshot_is_one_file_of_totals_computed_in_their_own_tasks(spark, scratch_dir):
+    totals = spark.range(0, 8, numPartitions=4).select(F.spark_partition_id().alias("task"))
+    write_snapshot(totals, 3, scratch_dir)
+    (snapshot,) = os.listdir(scratch_dir)
+    assert len([f for f in os.listdir(f"{scratch_dir}/{snapshot}") if f.startswith("part-")]) == 1
+    assert {r.task for r in spark.read.parquet(f"{scratch_dir}/{snapshot}").collect()} == {0, 1, 2, 3}
