@@ -9,7 +9,9 @@ times is counted on the map side and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Copies of one row that a merge generates in one place.
@@ -27,6 +29,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes of SHA-256 that tell rows apart by ``columns``, nulls equal to nulls.
+
+    Stands for a wide row where only equality matters, so that a shuffle needn't
+    carry its text.  Every value is preceded by its length: no two rows read alike.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+
+
 def _replicate(df: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit each row ``copies`` times.
 
@@ -71,4 +84,7 @@ def replace_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFra
     listed = incoming.select(key).where(F.col(key).isNotNull()).distinct()
     # Rows without a key may be many; they skip the join, which would put them all in one task.
     kept = current.where(F.col(key).isNotNull()).join(listed, key, "left_anti").select(*current.columns)
-    return distinct_rows(kept.union(current.where(F.col(key).isNull())).unionByName(incoming.select(*current.columns)))
+    others = current.where(F.col(key).isNull()).unionByName(incoming.select(*current.columns))
+    # No kept row equals one of the others.  The join has already brought equal
+    # rows together, so on their own they lose repeats without another shuffle.
+    return distinct_rows(kept).union(distinct_rows(others))

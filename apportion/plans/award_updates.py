@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from apportion.functions.arith import ratio
 from apportion.operators.aggregate import breakdown
-from apportion.operators.duplicates import replace_by_key
+from apportion.operators.duplicates import replace_by_key, row_digest
 from apportion.operators.joins import join_on
 from apportion.operators.ranking import rank_descending
 from apportion.plans.awards import CLEANED_AWARDS_SQL, SCOPE_CTES_SQL, AwardSource, clean_award_frame, cleaned_awards
@@ -74,6 +74,12 @@ def scorecard_update_frame(totals_before: DataFrame, totals_after: DataFrame, cr
     return ranked.select(*columns)
 
 
+def distinct_state_totals(rows: DataFrame) -> DataFrame:
+    """Records and known dollars per state, exact repeats of a row counted once."""
+    distinct = rows.select("state", "award_amount", row_digest(rows.columns).alias("row")).distinct()
+    return breakdown(distinct, ["state"], skip_nulls=True, sort=False)
+
+
 def grant_scorecard_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """State scorecard before and after the later export, with the moves in rank.
 
@@ -83,10 +89,9 @@ def grant_scorecard_update(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "grant_scorecard_update")
     updated = read_stage(spark, write_stage(
         replace_by_key(cleaned_awards(spark, base_dir), cleaned_updates(spark, base_dir), "award_number"), f"{run}/awards"))
-    before = AwardSource(spark, base_dir).scoped().distinct()
-    after = AwardSource(spark, base_dir, cleaned=updated).scoped()
-    totals = [breakdown(rows, ["state"], skip_nulls=True, sort=False) for rows in (before, after)]
-    card = read_stage(spark, write_stage(scorecard_update_frame(*totals, *denominators(spark, base_dir)), f"{run}/table"))
+    before = distinct_state_totals(AwardSource(spark, base_dir).scoped())
+    after = breakdown(AwardSource(spark, base_dir, cleaned=updated).scoped(), ["state"], skip_nulls=True, sort=False)
+    card = read_stage(spark, write_stage(scorecard_update_frame(before, after, *denominators(spark, base_dir)), f"{run}/table"))
     export_report(card, f"{run}/report", single_file=True)
     return card
 

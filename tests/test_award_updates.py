@@ -5,9 +5,9 @@ from itertools import product
 
 import pytest
 
-from apportion.operators.duplicates import replace_by_key
+from apportion.operators.duplicates import replace_by_key, row_digest
 from apportion.operators.ranking import rank_correlations
-from apportion.plans.award_updates import export_changes_frame, scorecard_update_frame
+from apportion.plans.award_updates import distinct_state_totals, export_changes_frame, scorecard_update_frame
 from apportion.plans.coverage import jurisdiction_coverage
 from apportion.plans.scope_reports import exclusion_steps_frame, scope_sensitivity, sensitivity_totals
 from apportion.plans.scorecards import scorecard_frame
@@ -66,6 +66,32 @@ def test_later_rows_replace_those_of_their_number(spark):
     assert again.exceptAll(updated).count() == updated.exceptAll(again).count() == 0
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+
+
+def test_kept_rows_are_shuffled_once(spark):
+    earlier, later = (awards(spark, SCOPE_ROWS).hint("merge") for _ in range(2))
+    above_join, join, _ = physical_plan(replace_by_key(earlier, later, "award_number")).partition("SortMergeJoin")
+    assert join and "Exchange" not in above_join
+
+
+def test_state_totals_dont_shuffle_the_text_of_awards(spark):
+    shuffles = [line for line in physical_plan(distinct_state_totals(awards(spark, SCOPE_ROWS))).splitlines() if "Exchange" in line]
+    assert shuffles and not any("recipient_name" in line for line in shuffles)
+
+
+def test_digests_tell_rows_apart(spark):
+    rows = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", ""), ("", "abc"), ("-", None), (None, "-"), (None, None), ("1:a", "é")]
+    found = spark.createDataFrame(rows + rows, "x string, y string").select("x", "y", row_digest(["x", "y"]).alias("row")).distinct().collect()
+    assert len({bytes(r.row) for r in found}) == len(found) == len(rows)
+
+
+def test_repeats_of_an_award_count_once_in_state_totals(spark):
+    found = {r.state: (r.num_records, r.total_dollars) for r in distinct_state_totals(awards(spark, SCOPE_ROWS)).collect()}
+    assert found == {"OH": (5, 138), "NY": (4, 55), "ZZ": (1, 7), None: (1, 5), "TX": (1, 17)}
+
+
 def denominators(spark):
     population = spark.createDataFrame([("39", "ohio", 10), ("36", "new york", 20), ("48", "texas", 0)], "geoid string, name string, censuspop2018 long")
     # New York's cases are listed twice, so its rows double.
