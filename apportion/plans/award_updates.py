@@ -34,12 +34,13 @@ def export_changes_frame(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     Both are cleaned awards.  All rows are compared in one grouping over the
     two exports, so a number or row that repeats very often reaches the shuffle
-    once per task.  Rows without an award number are left out.
+    once per task.  A digest stands for the text of a row there.  Rows without an
+    award number are left out.
     """
-    columns = earlier.columns
+    columns = ["award_number", "award_amount", row_digest(earlier.columns).alias("row")]
     both = (earlier.select(*columns, F.lit(True).alias("in_before"))
             .unionByName(later.select(*columns, F.lit(False).alias("in_before"))).where("award_number is not null"))
-    rows = both.groupBy(*columns).agg(F.max("in_before").alias("before"), F.max(~F.col("in_before")).alias("after"))
+    rows = both.groupBy("award_number", "award_amount", "row").agg(F.max("in_before").alias("before"), F.max(~F.col("in_before")).alias("after"))
     numbers = rows.groupBy("award_number").agg(
         F.bool_or(F.col("before") != F.col("after")).alias("differs"),
         *(F.count_if(when).alias(f"records_{when}") for when in WHEN),

@@ -81,6 +81,12 @@ def test_state_totals_dont_shuffle_the_text_of_awards(spark):
     assert shuffles and not any("recipient_name" in line for line in shuffles)
 
 
+def test_exports_are_compared_without_shuffling_their_text(spark):
+    rows = awards(spark, SCOPE_ROWS)
+    shuffles = [line for line in physical_plan(export_changes_frame(rows, rows)).splitlines() if "Exchange" in line]
+    assert shuffles and not any("recipient_name" in line for line in shuffles)
+
+
 def test_digests_tell_rows_apart(spark):
     rows = [("a", "bc"), ("ab", "c"), ("abc", None), (None, "abc"), ("abc", ""), ("", "abc"), ("-", None), (None, "-"), (None, None), ("1:a", "é")]
     found = spark.createDataFrame(rows + rows, "x string, y string").select("x", "y", row_digest(["x", "y"]).alias("row")).distinct().collect()
