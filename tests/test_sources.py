@@ -152,6 +152,26 @@ def test_award_csvs_of_several_layouts(spark, scratch_dir):
         read_csv_by_name(spark, scratch_dir, ["recipient_name"])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_csv_is_read_in_parts(spark, scratch_dir, line_end):
+    # Made-up values: line breaks, also some longer than a part of the file, and a lone inch mark without quotes.
+    values = [(f"A-{i}", f'first, "{i}"\n\nlast' if i % 3 else f"long {i}" + "\nline" * 60, '12" pipe') for i in range(60)]
+    with open(os.path.join(scratch_dir, "large.csv"), "w", newline="", encoding="utf-8") as file:
+        file.write(f'Award Number,"Award{line_end}Title",Note{line_end}')
+        for number, title, note in values:
+            quoted = title.replace('"', '""')
+            file.write(f'{number},"{quoted}",{note}{line_end}')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        rows, _ = read_csv_by_name(spark, scratch_dir, ["award_number", "award_title", "note"])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")  # parts stay as they were found
+        assert rows.rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, rows.collect())) == sorted(values)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_supplies_from_workbooks(spark):
     deliveries = _xlsx({"combinedstatelocal": [
         ["Name", "State or Local", "Censuspop2010", "Gloves"], ["Ohio", "state", 200000, 9], ["Guam", "state", 10, 1]]})
