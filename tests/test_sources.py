@@ -172,6 +172,13 @@ def test_large_csv_is_read_in_parts(spark, scratch_dir, line_end):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_csv_bytes_that_are_no_utf8_do_not_stop_the_load(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "latin.csv"), "wb") as file:
+        file.write('Award Number,State\nA-1,"Made-up \xe9"\nA-2,OH\n'.encode("latin-1"))
+    rows, _ = read_csv_by_name(spark, scratch_dir, ["award_number", "state"])
+    assert sorted(map(tuple, rows.collect())) == [("A-1", "Made-up \ufffd"), ("A-2", "OH")]
+
+
 def test_supplies_from_workbooks(spark):
     deliveries = _xlsx({"combinedstatelocal": [
         ["Name", "State or Local", "Censuspop2010", "Gloves"], ["Ohio", "state", 200000, 9], ["Guam", "state", 10, 1]]})
